@@ -426,9 +426,10 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _SESSION_FLAGS = """
-WITH o AS (SELECT *, lag(ts_ms) OVER (PARTITION BY {part} ORDER BY ts_ms) AS prev FROM user_actions),
+WITH o AS (SELECT *, lag(ts_ms) OVER w AS prev, row_number() OVER w AS rn FROM user_actions
+           WINDOW w AS (PARTITION BY {part} ORDER BY ts_ms)),
 g AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms - prev > 5000 THEN 1 ELSE 0 END)
-  OVER (PARTITION BY {part} ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+  OVER (PARTITION BY {part} ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 """
 
 USER_SESSIONS_SQL = _SESSION_FLAGS.format(part="user_id") + """
@@ -472,9 +473,10 @@ def action_dynamic_sessions(spark: SparkSession, folder: str) -> DataFrame:
 ACTION_DYNAMIC_SESSIONS_SQL = f"""
 WITH r AS (SELECT user_id, ts_ms, ts_ms + CASE {_ACTION} WHEN 'view' THEN 5000 WHEN 'pay' THEN 30000 ELSE 10000 END AS reach
            FROM user_actions),
-o AS (SELECT *, max(reach) OVER (PARTITION BY user_id ORDER BY ts_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM r),
+o AS (SELECT *, max(reach) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+             row_number() OVER w AS rn FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms)),
 g AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts_ms > prev THEN 1 ELSE 0 END)
-  OVER (PARTITION BY user_id ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+  OVER (PARTITION BY user_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT user_id, min(ts_ms) AS session_start_ms, max(reach) AS session_end_ms, count(*) AS events
 FROM g GROUP BY user_id, sid
 """
