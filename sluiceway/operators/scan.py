@@ -19,12 +19,14 @@ prefix scan:
 
 Only associative measures are supported: sums, counts, maxima and minima (also of
 structs, which gives arg-max and first-row lookups), and "last n values".
+:func:`chained_scan` runs a second scan over values derived from a first one (a
+restart flag, a session start) without reading the input again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,9 @@ DEFAULT_TIME_CHUNK_MS = 60_000
 SEQ_CHUNK_CONF = "sluiceway.scan.seqChunkSize"
 TIME_CHUNK_CONF = "sluiceway.scan.timeChunkMs"
 
+_CHUNK = "__scan_chunk"
+_RN = "__scan_rn"
+
 
 def seq_chunk_size(spark) -> int:
     """Chunk size along arrival offsets, from the session or the default."""
@@ -86,19 +91,7 @@ def chunk_of(col: Column | str, size: int) -> Column:
     return F.floor(c / F.lit(size)).cast("bigint")
 
 
-def _local_agg(m: Measure, w) -> Column:
-    if m.kind == "sum":
-        return F.sum(m.expr).over(w)
-    if m.kind == "count":
-        return (F.count(m.expr) if m.expr is not None else F.count(F.lit(1))).over(w)
-    if m.kind == "max":
-        return F.max(m.expr).over(w)
-    if m.kind == "min":
-        return F.min(m.expr).over(w)
-    raise ValueError(m.kind)
-
-
-def _chunk_total(m: Measure) -> Column:
+def _agg(m: Measure) -> Column:
     if m.kind == "sum":
         return F.sum(m.expr)
     if m.kind == "count":
@@ -110,13 +103,13 @@ def _chunk_total(m: Measure) -> Column:
     raise ValueError(m.kind)
 
 
-def _carry_agg(m: Measure, col: str, w) -> Column:
+def _carry_agg(m: Measure, col: str) -> Column:
     if m.kind in ("sum", "count"):
-        return F.sum(col).over(w)
+        return F.sum(col)
     if m.kind == "max":
-        return F.max(col).over(w)
+        return F.max(col)
     if m.kind == "min":
-        return F.min(col).over(w)
+        return F.min(col)
     raise ValueError(m.kind)
 
 
@@ -130,9 +123,71 @@ def _combine(m: Measure, carry: Column, local: Column) -> Column:
         return F.greatest(carry, local)
     if m.kind == "min":
         return F.least(carry, local)
+    if m.kind == "last_n":
+        both = F.concat(F.coalesce(carry, F.slice(local, 1, 0)), local)
+        return F.slice(both, F.greatest(F.size(both) - m.n + 1, F.lit(1)), m.n)
     raise ValueError(m.kind)
 
 
+def _window(part: list[str], order: list[Column], frame: str, include_current: bool):
+    w = Window.partitionBy(*part).orderBy(*order)
+    if frame == "rows":
+        return w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    if include_current:
+        return w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return w.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _stage(base: DataFrame, keys: list[str], order: list[Column], measures: dict[str, Measure],
+           frame: str, include_current: bool) -> DataFrame:
+    """One scan over ``base`` (which already holds the chunk column).
+
+    Returns ``base`` plus one column per measure.
+    """
+    part = keys + [_CHUNK]
+    w = _window(part, order, frame, include_current)
+    plain = {k: m for k, m in measures.items() if m.kind != "last_n"}
+    lastn = {k: m for k, m in measures.items() if m.kind == "last_n"}
+    if lastn and not include_current:
+        raise ValueError("last_n measures always include the current row")
+
+    local_cols = [_agg(m).over(w).alias(f"__scan_local_{k}") for k, m in plain.items()]
+    if lastn:
+        local_cols.append(F.row_number().over(Window.partitionBy(*part).orderBy(*order)).alias(_RN))
+        for k, m in lastn.items():
+            wl = Window.partitionBy(*part).orderBy(*order).rowsBetween(-(m.n - 1), 0)
+            local_cols.append(F.collect_list(m.expr).over(wl).alias(f"__scan_local_{k}"))
+    local = base.select("*", *local_cols)
+
+    summaries = []
+    if plain:
+        summaries.append(base.groupBy(*part).agg(
+            *[_agg(m).alias(f"__scan_total_{k}") for k, m in plain.items()]))
+    if lastn:
+        # The chunk's last n values are the windowed list of its last row; the
+        # windowed rows are already partitioned by (key, chunk), so this
+        # aggregate needs no shuffle.
+        summaries.append(local.groupBy(*part).agg(
+            *[F.max_by(f"__scan_local_{k}", _RN).alias(f"__scan_total_{k}") for k in lastn]))
+    summary = summaries[0] if len(summaries) == 1 else summaries[0].join(summaries[1], on=part)
+
+    wc = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [_carry_agg(m, f"__scan_total_{k}").over(wc).alias(f"__scan_carry_{k}")
+                  for k, m in plain.items()]
+    for k, m in lastn.items():
+        # n earlier non-empty chunks always hold at least n values.
+        wn = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(-m.n, -1)
+        prev = F.flatten(F.collect_list(f"__scan_total_{k}").over(wn))
+        carry_cols.append(F.slice(prev, F.greatest(F.size(prev) - m.n + 1, F.lit(1)), m.n)
+                          .alias(f"__scan_carry_{k}"))
+    carry = summary.select(*part, *carry_cols)
+
+    joined = local.join(carry, on=part, how="left")
+    combined = [_combine(m, F.col(f"__scan_carry_{k}"), F.col(f"__scan_local_{k}")).alias(k)
+                for k, m in measures.items()]
+    return joined.select(*base.columns, *combined)
+
+
 def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                 chunk: Column, measures: dict[str, Measure], *,
                 frame: str = "rows", include_current: bool = True) -> DataFrame:
@@ -145,65 +200,24 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     ``include_current`` is false).  With ``include_current=False`` the current row
     (``rows``) or all rows with an equal order value (``range``) are left out.
     """
-    keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    tmp_chunk = "__scan_chunk"
-    base = df.withColumn(tmp_chunk, chunk)
-    part = keys + [tmp_chunk]
+    base = df.select("*", chunk.alias(_CHUNK))
+    return _stage(base, list(keys), order_cols, measures, frame, include_current).drop(_CHUNK)
 
-    w = Window.partitionBy(*part).orderBy(*order_cols)
-    if frame == "rows":
-        w = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    elif include_current:
-        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        w = w.rangeBetween(Window.unboundedPreceding, -1)
 
-    plain = {k: m for k, m in measures.items() if m.kind != "last_n"}
-    lastn = {k: m for k, m in measures.items() if m.kind == "last_n"}
+def chained_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
+                 first: dict[str, Measure], derive: Callable[[DataFrame], DataFrame],
+                 second: dict[str, Measure], *, first_include_current: bool = False) -> DataFrame:
+    """Two running scans where the second runs over columns derived from the first.
 
-    local = base
-    for name, m in plain.items():
-        local = local.withColumn(f"__scan_local_{name}", _local_agg(m, w))
-    if lastn:
-        if not include_current:
-            raise ValueError("last_n measures always include the current row")
-        local = local.withColumn("__scan_rn", F.row_number().over(Window.partitionBy(*part).orderBy(*order_cols)))
-    for name, m in lastn.items():
-        wl = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(-(m.n - 1), 0)
-        local = local.withColumn(f"__scan_local_{name}", F.collect_list(m.expr).over(wl))
-
-    # Per-chunk summaries, then the carry from all earlier chunks of the key.
-    totals = []
-    for name, m in plain.items():
-        totals.append(_chunk_total(m).alias(f"__scan_total_{name}"))
-    summary = base.groupBy(*part).agg(*totals) if totals else None
-    if lastn:
-        # The chunk's last n values are the windowed list of its last row; the
-        # windowed rows are already partitioned by (key, chunk), so this
-        # aggregate needs no shuffle.
-        tails = local.groupBy(*part).agg(*[
-            F.max_by(f"__scan_local_{name}", "__scan_rn").alias(f"__scan_total_{name}") for name in lastn])
-        summary = tails if summary is None else summary.join(tails, on=part)
-    wc = Window.partitionBy(*keys).orderBy(tmp_chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for name, m in plain.items():
-        carry_cols.append(_carry_agg(m, f"__scan_total_{name}", wc).alias(f"__scan_carry_{name}"))
-    for name, m in lastn.items():
-        # n earlier non-empty chunks always hold at least n values.
-        wn = Window.partitionBy(*keys).orderBy(tmp_chunk).rowsBetween(-m.n, -1)
-        prev = F.flatten(F.collect_list(f"__scan_total_{name}").over(wn))
-        carry_cols.append(F.slice(prev, F.greatest(F.size(prev) - m.n + 1, F.lit(1)), m.n)
-                          .alias(f"__scan_carry_{name}"))
-    carry = summary.select(*part, *carry_cols)
-
-    out = local.join(carry, on=part, how="left")
-    for name, m in plain.items():
-        out = out.withColumn(name, _combine(m, F.col(f"__scan_carry_{name}"), F.col(f"__scan_local_{name}")))
-    for name, m in lastn.items():
-        local_list = F.col(f"__scan_local_{name}")
-        both = F.concat(F.coalesce(F.col(f"__scan_carry_{name}"), F.slice(local_list, 1, 0)), local_list)
-        out = out.withColumn(name, F.slice(both, F.greatest(F.size(both) - m.n + 1, F.lit(1)), m.n))
-    internal = ("__scan_local_", "__scan_total_", "__scan_carry_")
-    drop = [c for c in out.columns if c.startswith(internal) or c in (tmp_chunk, "__scan_rn")]
-    return out.drop(*drop)
+    ``first`` measures (row frame, by default excluding the current row) are
+    added, ``derive`` adds columns from them (such as a restart marker), and
+    ``second`` measures (row frame, inclusive) run over the derived columns.  The
+    second scan reads the first one's output, which is already partitioned by
+    (key, chunk), so the input itself is read only by the first scan.
+    """
+    keys = list(keys)
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    base = df.select("*", chunk.alias(_CHUNK))
+    stage1 = derive(_stage(base, keys, order_cols, first, "rows", first_include_current))
+    return _stage(stage1, keys, order_cols, second, "rows", True).drop(_CHUNK)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.scan import (
     DEFAULT_TIME_CHUNK_MS,
+    chained_scan,
     chunk_of,
     prefix_scan,
     running_max,
@@ -46,13 +47,15 @@ def assign_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: Column | i
     """
     gap_col = F.lit(gap) if isinstance(gap, int) else gap
     rows = df.withColumn("session_reach", F.col(ts) + gap_col)
-    chunk = chunk_of(ts, chunk_ms)
-    reach = prefix_scan(rows, keys, [ts], chunk, {"__prev_reach": running_max(F.col("session_reach"))},
-                        include_current=False)
-    flagged = reach.withColumn(
-        "__start", F.when(F.col("__prev_reach").isNull() | (F.col(ts) > F.col("__prev_reach")), F.col(ts)))
-    started = prefix_scan(flagged, keys, [ts], chunk, {"session_start": running_max(F.col("__start"))})
-    return started.drop("__prev_reach", "__start")
+
+    def flag_starts(scanned: DataFrame) -> DataFrame:
+        starts = F.col("__prev_reach").isNull() | (F.col(ts) > F.col("__prev_reach"))
+        return scanned.select("*", F.when(starts, F.col(ts)).alias("__start"))
+
+    out = chained_scan(rows, keys, [ts], chunk_of(ts, chunk_ms),
+                       {"__prev_reach": running_max(F.col("session_reach"))}, flag_starts,
+                       {"session_start": running_max(F.col("__start"))})
+    return out.drop("__prev_reach", "__start")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -84,12 +87,15 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, value: str,
     default); negative gaps never do.  Output: key, start, end (largest end),
     intervals, and the sum of ``value``.
     """
-    with_prev = previous_row(df, [key], [start, end], end, chunk, out="__prev_end")
-    gap = F.unix_millis(F.col(start)) - F.unix_millis(F.col("__prev_end"))
-    new_group = (~F.col("__prev_end_exists")) | (gap >= gap_ms if inclusive else gap > gap_ms)
-    flagged = with_prev.withColumn("__gstart", F.when(new_group, F.col(start)))
-    grouped = prefix_scan(flagged, [key], [start, end], chunk,
-                          {"__group": running_max(F.col("__gstart"))})
+    last = F.struct(F.col(start).alias("s"), F.col(end).alias("e"))
+
+    def flag_groups(scanned: DataFrame) -> DataFrame:
+        gap = F.unix_millis(F.col(start)) - F.unix_millis(F.col("__prev.e"))
+        new_group = F.col("__prev").isNull() | (gap >= gap_ms if inclusive else gap > gap_ms)
+        return scanned.select("*", F.when(new_group, F.col(start)).alias("__gstart"))
+
+    grouped = chained_scan(df, [key], [start, end], chunk, {"__prev": running_max(last)}, flag_groups,
+                           {"__group": running_max(F.col("__gstart"))})
     return (grouped.groupBy(key, "__group")
             .agg(F.max(end).alias(end), F.count(F.lit(1)).alias("intervals"),
                  F.sum(value).alias(value))

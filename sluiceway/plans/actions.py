@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions import date_of_ms, normalized, split_drop_trailing
 from sluiceway.operators.scan import (
+    chained_scan,
     chunk_of,
     last_values,
     prefix_scan,
@@ -291,15 +292,17 @@ def user_expiring_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running action count per user that restarts after 60 s or more of idle time."""
     rows = _actions(spark, folder).select("seq", "user_id", "ts_ms")
     prev = F.struct(F.col("seq").alias("s"), F.col("ts_ms").alias("t"))
-    first = prefix_scan(rows, ["user_id"], ["seq"], _seq_chunk(spark),
-                        {"__prev": running_max(prev), "__before": running_count()}, include_current=False)
-    rn = F.col("__before") + 1
-    restart = F.col("__prev").isNull() | (F.col("ts_ms") - F.col("__prev.t") >= 60000)
-    marked = first.withColumn("__rn", rn).withColumn("__mark", F.when(restart, rn))
-    second = prefix_scan(marked, ["user_id"], ["seq", "__rn"], _seq_chunk(spark),
-                         {"__last_restart": running_max(F.col("__mark"))})
-    return second.select("seq", "user_id", "ts_ms",
-                         (F.col("__rn") - F.col("__last_restart") + 1).cast("bigint").alias("count"))
+
+    def mark_restarts(scanned: DataFrame) -> DataFrame:
+        rn = F.col("__before") + 1
+        restart = F.col("__prev").isNull() | (F.col("ts_ms") - F.col("__prev.t") >= 60000)
+        return scanned.select("*", rn.alias("__rn"), F.when(restart, rn).alias("__mark"))
+
+    out = chained_scan(rows, ["user_id"], ["seq"], _seq_chunk(spark),
+                       {"__prev": running_max(prev), "__before": running_count()}, mark_restarts,
+                       {"__last_restart": running_max(F.col("__mark"))})
+    return out.select("seq", "user_id", "ts_ms",
+                      (F.col("__rn") - F.col("__last_restart") + 1).cast("bigint").alias("count"))
 
 
 USER_EXPIRING_COUNT_SQL = """

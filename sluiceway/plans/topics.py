@@ -63,14 +63,15 @@ def route_persons(df: DataFrame) -> DataFrame:
     are trimmed; a valid line has three pieces and an integer age from 0 to 100.
     Invalid lines are dropped.  Adds route, name, gender, age and raw.
     """
-    pieces = F.transform(split_drop_trailing("value", ","), lambda p: strip_ws(p))
-    age = parse_long(F.try_element_at(pieces, F.lit(3)))
-    valid = (F.col("value") != "") & (F.size(pieces) == 3) & age.between(0, 100)
-    return (df.withColumn("__p", pieces).where(valid)
+    # Pieces are computed once; later expressions refer to the column.
+    split = df.select("*", F.transform(split_drop_trailing("value", ","), lambda p: strip_ws(p)).alias("__p"))
+    age_col = split.select("*", parse_long(F.try_element_at("__p", F.lit(3))).alias("__age"))
+    valid = (F.col("value") != "") & (F.size("__p") == 3) & F.col("__age").between(0, 100)
+    return (age_col.where(valid)
             .select("partition", "offset",
-                    F.when(age >= 18, F.lit("adult")).otherwise(F.lit("minor")).alias("route"),
+                    F.when(F.col("__age") >= 18, F.lit("adult")).otherwise(F.lit("minor")).alias("route"),
                     F.try_element_at("__p", F.lit(1)).alias("name"), F.try_element_at("__p", F.lit(2)).alias("gender"),
-                    age.cast("int").alias("age"), F.col("value").alias("raw")))
+                    F.col("__age").cast("int").alias("age"), F.col("value").alias("raw")))
 
 
 def person_route(spark: SparkSession, folder: str) -> DataFrame:
