@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.plans.topics import TOPIC_DECODE_SQL as BATCH_TOPIC_DECODE_SQL
+from sluiceway.plans.topics import WORD_COUNT_SQL
 from sluiceway.session import scratch_path
 from sluiceway.sinks.hash_store import hash_read
 from sluiceway.sources.tables import stream_table
@@ -67,3 +69,9 @@ def topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "topic_decode")
     topic_decode_stream(_records(spark, folder), f"{path}/out", f"{path}/checkpoint")
     return spark.read.parquet(f"{path}/out").select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+# The streamed results equal the batch results over the whole table.
+STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
+RESUMABLE_WORD_COUNT_SQL = WORD_COUNT_SQL
+TOPIC_DECODE_SQL = BATCH_TOPIC_DECODE_SQL

@@ -36,6 +36,7 @@ def build_session(master: str = "local[*]", app: str = "sluiceway",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     checkpoint_root(spark)
+    ship_package(spark)
     return spark
 
 
@@ -69,3 +70,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package's functions runnable in Python workers.
+
+    Operators that run Python on executors (data sources, pandas functions) are
+    pickled with their code instead of by module reference, so workers need no
+    installed copy of the package.
+    """
+    import sluiceway
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sluiceway)
