@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.operators.scan import DEFAULT_SEQ_CHUNK, chunk_of, prefix_scan, running_count, running_max
@@ -119,3 +119,34 @@ def flag_late(df: DataFrame, order: str, ts_ms: str, size_ms: int,
     return (scanned.withColumn("window_start_ms", start)
             .withColumn("late", F.coalesce(F.col("window_start_ms") + size_ms <= F.col("__high"), F.lit(False)))
             .drop("__high"))
+
+
+def _top(arr: Column, n: int) -> Column:
+    return F.slice(F.sort_array(arr, asc=False), 1, n)
+
+
+def running_top_n_per_period(df: DataFrame, key: str, ts_ms: str, value: str, period_ms: int, n: int,
+                             chunk_periods: int = 360) -> DataFrame:
+    """At the end of every period with rows, the ``n`` largest values of all history so far.
+
+    Output: key, period_start_ms, rank (1 for the largest), value.  Each period
+    first keeps only its own top ``n`` (pre-aggregated), so the running merge
+    works on at most ``n`` values per period: a window over chunks of
+    ``chunk_periods`` periods, plus a carry of the earlier chunks' top ``n``.
+    """
+    period = (F.floor(F.col(ts_ms) / period_ms) * period_ms).cast("bigint")
+    rows = df.where(F.col(value).isNotNull()).select(key, period.alias("period_start_ms"), value)
+    w_top = Window.partitionBy(key, "period_start_ms").orderBy(F.col(value).desc())
+    tops = (rows.withColumn("__r", F.row_number().over(w_top)).where(F.col("__r") <= n)
+            .groupBy(key, "period_start_ms").agg(_top(F.collect_list(value), n).alias("__top"))
+            .withColumn("__chunk", F.floor(F.col("period_start_ms") / (period_ms * chunk_periods)).cast("bigint")))
+    w_local = (Window.partitionBy(key, "__chunk").orderBy("period_start_ms")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    local = tops.withColumn("__local", _top(F.flatten(F.collect_list("__top").over(w_local)), n))
+    chunk_tops = tops.groupBy(key, "__chunk").agg(_top(F.flatten(F.collect_list("__top")), n).alias("__ct"))
+    w_carry = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunk_tops.select(key, "__chunk", _top(F.flatten(F.collect_list("__ct").over(w_carry)), n).alias("__carry"))
+    merged = local.join(carry, [key, "__chunk"], "left").withColumn(
+        "__all", _top(F.concat(F.coalesce("__carry", F.slice("__local", 1, 0)), F.col("__local")), n))
+    return merged.select(key, "period_start_ms", F.posexplode("__all").alias("__pos", value)).select(
+        key, "period_start_ms", (F.col("__pos") + 1).cast("int").alias("rank"), value)

@@ -26,7 +26,13 @@ from sluiceway.operators.scan import (
     time_chunk_ms,
 )
 from sluiceway.operators.sequences import assign_sessions, consecutive_days
-from sluiceway.operators.windows import count_windows, flag_late, sliding_count_windows, time_windows
+from sluiceway.operators.windows import (
+    count_windows,
+    flag_late,
+    running_top_n_per_period,
+    sliding_count_windows,
+    time_windows,
+)
 from sluiceway.sources.tables import read_table
 
 # Trimmed, lower-cased action in DuckDB (white space as in Java: space, \t, \n, \v, \f, \r).
@@ -524,3 +530,20 @@ SELECT {_ACTION} AS action, CAST(floor(ts_ms / 5000.0) AS BIGINT) * 5000 AS wind
        list_sort(list(DISTINCT user_id)) AS users, sum(amount) AS amount
 FROM user_actions WHERE action IS NOT NULL GROUP BY 1, 2
 """
+
+
+def action_period_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """Per action, at the end of each 10-second period with rows, the 3 largest amounts so far."""
+    rows = _typed_actions(spark, folder).where(F.col("amount").isNotNull())
+    out = running_top_n_per_period(rows, "action", "ts_ms", "amount", 10_000, 3)
+    return out.select("action", "period_start_ms", "rank", "amount")
+
+
+ACTION_PERIOD_TOP_N_SQL = f"""
+WITH r AS (SELECT {_ACTION} AS a, ts_ms, amount, CAST(floor(ts_ms / 10000.0) AS BIGINT) * 10000 AS p
+           FROM user_actions WHERE action IS NOT NULL AND amount IS NOT NULL),
+ps AS (SELECT DISTINCT a, p FROM r),
+j AS (SELECT ps.a, ps.p, r.amount, row_number() OVER (PARTITION BY ps.a, ps.p ORDER BY r.amount DESC) AS rk
+      FROM ps JOIN r ON r.a = ps.a AND r.ts_ms < ps.p + 10000)
+SELECT a AS action, p AS period_start_ms, CAST(rk AS INTEGER) AS rank, amount FROM j WHERE rk <= 3
+"""

@@ -14,7 +14,9 @@ from sluiceway.plans.topics import TOPIC_DECODE_SQL as BATCH_TOPIC_DECODE_SQL
 from sluiceway.plans.topics import WORD_COUNT_SQL
 from sluiceway.session import scratch_path
 from sluiceway.sinks.hash_store import hash_read
-from sluiceway.sources.tables import stream_table
+from sluiceway.functions.strings import normalized
+from sluiceway.sources.tables import read_table, stream_table
+from sluiceway.streaming.clock import arrival_windows, clock_timer_sums, stamp_arrivals
 from sluiceway.streaming.runner import run_available
 from sluiceway.streaming.words import (
     RECORD_KEY,
@@ -75,3 +77,33 @@ def topic_decode(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
 RESUMABLE_WORD_COUNT_SQL = WORD_COUNT_SQL
 TOPIC_DECODE_SQL = BATCH_TOPIC_DECODE_SQL
+
+
+def clock_timer_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, action amounts summed and emitted at every whole minute of the clock.
+
+    A replay has no wall clock of its own, so each row's ``ts_ms`` serves as the
+    moment it arrived; a live feed uses :func:`sluiceway.streaming.clock.clock_timer_stream`.
+    """
+    rows = read_table(spark, folder, "user_actions").select("user_id", "amount", "ts_ms")
+    return clock_timer_sums(rows, "user_id", "amount", "ts_ms").select("user_id", "emit_at_ms", "amount", "events")
+
+
+CLOCK_TIMER_SUM_SQL = """
+SELECT user_id, (CAST(floor(ts_ms / 60000.0) AS BIGINT) + 1) * 60000 AS emit_at_ms, sum(amount) AS amount,
+       count(*) AS events
+FROM user_actions GROUP BY 1, 2
+"""
+
+
+def arrival_time_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Action amounts per type and overall in tumbling, sliding and session windows of arrival time.
+
+    The table is read as a stream; every row is stamped with the processing time
+    of the micro-batch that read it, and the windows are computed on that stamp.
+    """
+    path = scratch_path(spark, "arrival_time_windows")
+    actions = stream_table(spark, folder, "user_actions", max_files_per_trigger=1).select(
+        normalized("action").alias("action"), "amount")
+    stamp_arrivals(actions, f"{path}/stamped", f"{path}/checkpoint")
+    return arrival_windows(spark.read.parquet(f"{path}/stamped"), "action", "amount")
