@@ -55,3 +55,18 @@ def sorted_groups(df: DataFrame, key: str, order: Sequence[Column], partitions:
     """
     parted = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
     return parted.sortWithinPartitions(F.col(key).asc(), *order)
+
+
+def hash_partitions(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Equal keys land in the same one of ``n`` partitions."""
+    return df.repartition(n, *keys)
+
+
+def rebalance(df: DataFrame, n: int, mode: str = "random") -> DataFrame:
+    """Spread rows over ``n`` partitions: ``random`` (round robin, a shuffle) or ``local``
+    (merge neighbouring partitions without a shuffle)."""
+    if mode == "random":
+        return df.repartition(n)
+    if mode == "local":
+        return df.coalesce(n)
+    raise ValueError(mode)

@@ -150,3 +150,15 @@ def running_top_n_per_period(df: DataFrame, key: str, ts_ms: str, value: str, pe
         "__all", _top(F.concat(F.coalesce("__carry", F.slice("__local", 1, 0)), F.col("__local")), n))
     return merged.select(key, "period_start_ms", F.posexplode("__all").alias("__pos", value)).select(
         key, "period_start_ms", (F.col("__pos") + 1).cast("int").alias("rank"), value)
+
+
+def with_event_time(df: DataFrame, col: str, fmt: str | None = None, delay_ms: int = 0,
+                    out: str = "event_time") -> DataFrame:
+    """Add an event-time column from epoch milliseconds (or text in ``fmt``; bad text gives null).
+
+    On a stream the watermark is the largest event time seen minus ``delay_ms``;
+    rows behind it are dropped by Spark's windowed operators.
+    """
+    ts = F.timestamp_millis(F.col(col)) if fmt is None else F.try_to_timestamp(F.col(col), F.lit(fmt))
+    df = df.withColumn(out, ts)
+    return df.withWatermark(out, f"{delay_ms} milliseconds") if df.isStreaming else df
