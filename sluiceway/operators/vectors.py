@@ -61,7 +61,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
                        k: int, groups: Sequence[str] = (), exclude_self: bool = False,
                        distance: Column | None = None, query_extra: Sequence[str] = (),
                        keep: dict[str, Column] | None = None, out_pid: str = "neighbour_id",
-                       max_rounds: int = 12) -> DataFrame:
+                       grid_dims: int = 2, max_rounds: int = 12) -> DataFrame:
     """Exact k nearest points per query (smaller point id on equal distance).
 
     ``queries`` has ``qid``, ``groups`` and ``features``; ``points`` has ``pid``,
@@ -73,6 +73,11 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
     and payload) that is never smaller than it, and that orders candidates.
     ``keep`` adds further per-candidate output columns.  Returns ``qid``, rank,
     ``out_pid``, distance, the ``keep`` columns and the payload.
+
+    The grid covers the ``grid_dims`` features with the widest spread.  A point
+    outside the searched block is farther than ``R * cell`` in those features
+    alone, so the bound holds for the full distance, and a query's block grows
+    as (2R+1)^grid_dims cells instead of (2R+1)^d.
     """
     keep = dict(keep or {})
     groups = list(groups)
@@ -87,22 +92,26 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
     if not stats["n"]:
         return queries.limit(0).select(F.col(qid), F.lit(1).alias("rank"), F.lit(None).alias(out_pid),
                                        F.lit(None).cast("double").alias("distance"))
-    lows = [float(stats[f"lo{i}"]) for i in range(d)]
-    spans = [float(stats[f"hi{i}"]) - lows[i] for i in range(d)]
-    span = max(spans) or 1.0
-    cell = span / max(1.0, stats["n"] ** (1.0 / d))
+    all_lows = [float(stats[f"lo{i}"]) for i in range(d)]
+    all_spans = [float(stats[f"hi{i}"]) - all_lows[i] for i in range(d)]
+    widest = sorted(range(d), key=lambda i: -all_spans[i])[:max(1, min(grid_dims, d))]
+    grid = [features[i] for i in widest]
+    lows = [all_lows[i] for i in widest]
+    g = len(grid)
+    span = max(all_spans[i] for i in widest) or 1.0
+    cell = span / max(1.0, stats["n"] ** (1.0 / g))
     full_radius = int(math.ceil(span / cell)) + 1
 
     payload = [c for c in points.columns if c not in set(features) | set(groups) | {pid}]
-    pts = _cells(points.select(pid, *groups, *[F.col(f) for f in features], *payload), features, lows, cell)
+    pts = _cells(points.select(pid, *groups, *[F.col(f) for f in features], *payload), grid, lows, cell)
     pts = pts.select(F.col(pid).alias("__pid"), *groups, *[F.col(f).alias(f"p_{f}") for f in features],
-                     *[F.col(f"__c{i}") for i in range(d)], *[F.col(c).alias(f"p_{c}") for c in payload])
+                     *[F.col(f"__c{i}") for i in range(g)], *[F.col(c).alias(f"p_{c}") for c in payload])
     available = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("__avail")) if groups else \
         points.agg(F.count(F.lit(1)).alias("__avail"))
-    qs = _cells(queries.select(qid, *groups, *features, *query_extra), features, lows, cell)
+    qs = _cells(queries.select(qid, *groups, *features, *query_extra), grid, lows, cell)
     qs = qs.select(F.col(qid).alias("__qid"), *groups, *[F.col(f).alias(f"q_{f}") for f in features],
                    *[F.col(c).alias(f"q_{c}") for c in query_extra],
-                   *[F.col(f"__c{i}").alias(f"__q{i}") for i in range(d)])
+                   *[F.col(f"__c{i}").alias(f"__q{i}") for i in range(g)])
     if groups:
         qs = qs.join(available, on=groups, how="inner")
     else:
@@ -123,10 +132,10 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
     radius = 1
     for _ in range(max_rounds):
         block = pending
-        for i in range(d):
+        for i in range(g):
             block = block.withColumn(f"__c{i}", F.explode(F.sequence(F.col(f"__q{i}") - radius,
                                                                      F.col(f"__q{i}") + radius)))
-        cand = block.join(pts, on=groups + [f"__c{i}" for i in range(d)], how="inner")
+        cand = block.join(pts, on=groups + [f"__c{i}" for i in range(g)], how="inner")
         if exclude_self:
             cand = cand.where(F.col("__qid") != F.col("__pid"))
         cand = cand.withColumn("distance", distance)
