@@ -7,6 +7,8 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.session import reliable_checkpoint
+
 _LOCAL_BITS = 33
 
 
@@ -19,7 +21,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str = "positio
     counts (one row per partition, so their size is bounded by the partition
     count) give each partition's offset.
     """
-    numbered = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = reliable_checkpoint(df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__id"), _LOCAL_BITS)
     counts = numbered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

@@ -17,6 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.session import reliable_checkpoint
+
 MAX_CENTROIDS = 10_000
 
 
@@ -128,7 +130,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
         distance = F.sqrt(sq)
 
     results = []
-    pending = qs.where(F.col("__need") > 0).checkpoint(eager=True)
+    pending = reliable_checkpoint(qs.where(F.col("__need") > 0))
     radius = 1
     for _ in range(max_rounds):
         block = pending
@@ -143,8 +145,8 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
             cand = cand.withColumn(name, expr)
         w = Window.partitionBy("__qid").orderBy(F.col("distance").asc(), F.col("__pid").asc())
         wanted = ["__qid", "__pid", "__need", "__avail", "distance", *keep, *[f"p_{c}" for c in payload]]
-        top = (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-               .select(*wanted, "rank").checkpoint(eager=True))
+        top = reliable_checkpoint(cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                                  .select(*wanted, "rank"))
         summary = top.groupBy("__qid").agg(F.count(F.lit(1)).alias("__found"), F.max("distance").alias("__kth"))
         found = F.coalesce(F.col("__found"), F.lit(0))
         # Certain when every point of the group was found, or when the k-th
@@ -156,8 +158,8 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
         results.append(top.join(judged.where("__sure").select("__qid"), "__qid", "left_semi"))
         if radius >= full_radius:
             break
-        pending = pending.join(judged.where(~F.col("__sure")).select("__qid"), "__qid", "left_semi") \
-            .checkpoint(eager=True)
+        pending = reliable_checkpoint(
+            pending.join(judged.where(~F.col("__sure")).select("__qid"), "__qid", "left_semi"))
         if pending.isEmpty():
             break
         radius = min(radius * 2, full_radius)

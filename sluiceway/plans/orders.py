@@ -13,7 +13,7 @@ from sluiceway.operators.joins import asof_changelog_join, interval_join, window
 from sluiceway.operators.layout import sorted_groups
 from sluiceway.operators.scan import chunk_of, prefix_scan, running_sum, time_chunk_ms
 from sluiceway.operators.windows import time_windows
-from sluiceway.session import scratch_path
+from sluiceway.session import reliable_checkpoint, scratch_path
 from sluiceway.sources.tables import read_table
 
 
@@ -233,7 +233,7 @@ def catalog_order_detail_counts(spark: SparkSession, folder: str, database: str
             FROM {table} h
             JOIN (SELECT order_id, count(*) AS lines FROM {view} GROUP BY order_id) d ON h.order_id = d.order_id
         """)
-        result = counts.checkpoint(eager=True)
+        result = reliable_checkpoint(counts)
         spark.catalog.dropTempView(view)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")

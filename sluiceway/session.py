@@ -83,3 +83,13 @@ def ship_package(spark: SparkSession) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sluiceway)
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executors that
+    wrote them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
