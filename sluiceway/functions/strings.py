@@ -74,3 +74,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION utf16_length(s STRING) RETURNS INT RETURN "
         "coalesce(CAST(octet_length(encode(s, 'UTF-16BE')) / 2 AS INT), 0)")
+    # A mergeable mean for SQL: combine sum and count after the shuffle; 0.0 when empty.
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION mean_or_zero(total DOUBLE, n BIGINT) RETURNS DOUBLE RETURN "
+        "coalesce(try_divide(total, n), 0.0)")

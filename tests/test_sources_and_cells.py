@@ -58,3 +58,34 @@ def test_put_delete_and_put_again(spark):
     assert got == [("rk001", "age", "30"), ("rk001", "name", "ann"), ("rk002", "name", "bo"), ("rk003", "name", "cy")]
     scanned = sorted((r["row_key"], r["qualifier"]) for r in scan_rows(cells, "rk001", "rk002", "info", 1).collect())
     assert scanned == [("rk001", "age"), ("rk001", "name")]
+
+
+def test_sql_on_files_topic_decoding_and_sql_functions(spark):
+    from sluiceway.functions.strings import register_sql_functions
+    from sluiceway.sources.files import sql_on_files
+    from sluiceway.sources.topics import decode_records
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+    spark.createDataFrame([(0, "ALGERIA"), (1, "ARGENTINA")], "n int, name string").write.mode("overwrite").csv(folder)
+    got = sql_on_files(spark, "csv", folder, "SELECT count(*) AS n FROM {source}").first()["n"]
+    assert got == 2
+    raw = spark.createDataFrame([("t", 0, 5, bytearray(b"42"), bytearray("héllo".encode()), None),
+                                 ("t", 0, 6, None, bytearray(b""), None)],
+                                "topic string, partition int, offset long, key binary, value binary, timestamp timestamp")
+    rows = sorted(tuple(r)[:5] for r in decode_records(raw, "int").collect())
+    assert rows == [("t", 0, 5, 42, "héllo"), ("t", 0, 6, None, "")]
+    register_sql_functions(spark)
+    assert spark.sql("SELECT mean_or_zero(CAST(NULL AS DOUBLE), 0L) AS a, mean_or_zero(6.0, 4L) AS b").first() == (0.0, 1.5)
+    assert spark.sql("SELECT append_suffix('') AS a, append_suffix('x') AS b, utf16_length('🙂a') AS c").first() == ("", "x666", 3)
+
+
+def test_family_and_cell_deletes(spark):
+    from sluiceway.operators.cells import delete_cells
+    empty = spark.createDataFrame([], "seq long, row_key string, family string, qualifier string, ts long, "
+                                      "value string, op string")
+    rows = spark.createDataFrame([("rk1", "a", "b")], "id string, q1 string, q2 string")
+    cells = put_rows(empty, rows, "id", "info", 10)
+    cells = put_rows(cells, rows, "id", "stats", 10)
+    cells = delete_cells(cells, "rk1", "info", None, 10)
+    cells = delete_cells(cells, "rk1", "stats", "q1", 9)
+    got = sorted((r["family"], r["qualifier"]) for r in current_cells(cells).collect())
+    assert got == [("stats", "q1"), ("stats", "q2")]
