@@ -11,7 +11,6 @@ in Spark.
 
 from __future__ import annotations
 
-import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 from sluiceway.session import reliable_checkpoint
 
 MAX_CENTROIDS = 10_000
+# Below this many unresolved queries the search widens straight to their whole group.
+FEW_QUERIES = 64
 
 
 def class_centroids(df: DataFrame, label: str, features: Sequence[str], digits: int = 2) -> DataFrame:
@@ -53,17 +54,11 @@ def nearest_centroid(query: DataFrame, centroids: DataFrame, label: str, feature
         "distance", F.col("__best.d")).drop("__best")
 
 
-def _cells(df: DataFrame, features: Sequence[str], lows: Sequence[float], cell: float) -> DataFrame:
-    for i, (f, lo) in enumerate(zip(features, lows)):
-        df = df.withColumn(f"__c{i}", F.floor((F.col(f) - F.lit(lo)) / F.lit(cell)).cast("bigint"))
-    return df
-
-
 def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str, features: Sequence[str],
                        k: int, groups: Sequence[str] = (), exclude_self: bool = False,
                        distance: Column | None = None, query_extra: Sequence[str] = (),
                        keep: dict[str, Column] | None = None, out_pid: str = "neighbour_id",
-                       grid_dims: int = 2, max_rounds: int = 12) -> DataFrame:
+                       grid_dims: int = 2, max_rounds: int = 40) -> DataFrame:
     """Exact k nearest points per query (smaller point id on equal distance).
 
     ``queries`` has ``qid``, ``groups`` and ``features``; ``points`` has ``pid``,
@@ -79,49 +74,62 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
     The grid covers the ``grid_dims`` features with the widest spread.  A point
     outside the searched block is farther than ``R * cell`` in those features
     alone, so the bound holds for the full distance, and a query's block grows
-    as (2R+1)^grid_dims cells instead of (2R+1)^d.
+    as (2R+1)^grid_dims cells instead of (2R+1)^d.  Each group gets its own cell
+    size from its own spread and point count, so a crowded group (a hot city)
+    gets fine cells and a sparse one coarse cells.
     """
     keep = dict(keep or {})
     groups = list(groups)
     d = len(features)
-    # Grid bounds cover queries and points; the cell holds about one point on
-    # average when points are spread evenly.
-    both = points.select(*features, F.lit(1).alias("__is_point")).unionByName(
-        queries.select(*features, F.lit(0).alias("__is_point")))
-    stats = both.agg(*[F.min(f).alias(f"lo{i}") for i, f in enumerate(features)],
-                     *[F.max(f).alias(f"hi{i}") for i, f in enumerate(features)],
-                     F.sum("__is_point").alias("n")).collect()[0]
-    if not stats["n"]:
+    spans = points.agg(*[(F.max(f) - F.min(f)).alias(f"s{i}") for i, f in enumerate(features)]).first()
+    if spans is None or all(spans[f"s{i}"] is None for i in range(d)):
         return queries.limit(0).select(F.col(qid), F.lit(1).alias("rank"), F.lit(None).alias(out_pid),
                                        F.lit(None).cast("double").alias("distance"))
-    all_lows = [float(stats[f"lo{i}"]) for i in range(d)]
-    all_spans = [float(stats[f"hi{i}"]) - all_lows[i] for i in range(d)]
-    widest = sorted(range(d), key=lambda i: -all_spans[i])[:max(1, min(grid_dims, d))]
+    widest = sorted(range(d), key=lambda i: -(spans[f"s{i}"] or 0.0))[:max(1, min(grid_dims, d))]
     grid = [features[i] for i in widest]
-    lows = [all_lows[i] for i in widest]
     g = len(grid)
-    span = max(all_spans[i] for i in widest) or 1.0
-    cell = span / max(1.0, stats["n"] ** (1.0 / g))
-    full_radius = int(math.ceil(span / cell)) + 1
+
+    # Per-group grid: origin, cell size, number of cells per grid feature, points.
+    gkeys = groups if groups else []
+    stats = points.groupBy(*gkeys).agg(*[F.min(f).alias(f"__lo{i}") for i, f in enumerate(grid)],
+                                        *[F.max(f).alias(f"__hi{i}") for i, f in enumerate(grid)],
+                                        F.count(F.lit(1)).alias("__avail"))
+    span = F.greatest(*[F.col(f"__hi{i}") - F.col(f"__lo{i}") for i in range(g)]) if g > 1 else \
+        F.col("__hi0") - F.col("__lo0")
+    # Cells sized to hold about 4k points each when spread evenly, so most
+    # queries find their k neighbours within the first ring.
+    per_cell = float(4 * k)
+    stats = stats.withColumn("__cell", F.when(span > 0, span / F.greatest(
+        F.lit(1.0), F.pow(F.col("__avail").cast("double") / per_cell, F.lit(1.0 / g)))).otherwise(F.lit(1.0)))
+    for i in range(g):
+        stats = stats.withColumn(f"__top{i}", F.floor((F.col(f"__hi{i}") - F.col(f"__lo{i}")) / F.col("__cell")))
+
+    def cells(df: DataFrame, prefix: str) -> list[Column]:
+        return [F.floor((F.col(f) - F.col(f"__lo{i}")) / F.col("__cell")).cast("bigint").alias(f"{prefix}{i}")
+                for i, f in enumerate(grid)]
 
     payload = [c for c in points.columns if c not in set(features) | set(groups) | {pid}]
-    pts = _cells(points.select(pid, *groups, *[F.col(f) for f in features], *payload), grid, lows, cell)
-    pts = pts.select(F.col(pid).alias("__pid"), *groups, *[F.col(f).alias(f"p_{f}") for f in features],
-                     *[F.col(f"__c{i}") for i in range(g)], *[F.col(c).alias(f"p_{c}") for c in payload])
-    available = points.groupBy(*groups).agg(F.count(F.lit(1)).alias("__avail")) if groups else \
-        points.agg(F.count(F.lit(1)).alias("__avail"))
-    qs = _cells(queries.select(qid, *groups, *features, *query_extra), grid, lows, cell)
-    qs = qs.select(F.col(qid).alias("__qid"), *groups, *[F.col(f).alias(f"q_{f}") for f in features],
-                   *[F.col(c).alias(f"q_{c}") for c in query_extra],
-                   *[F.col(f"__c{i}").alias(f"__q{i}") for i in range(g)])
-    if groups:
-        qs = qs.join(available, on=groups, how="inner")
+    if gkeys:
+        joined_pts = points.join(stats, gkeys, "inner")
+        joined_qs = queries.select(qid, *groups, *features, *query_extra).join(stats, gkeys, "inner")
     else:
-        qs = qs.withColumn("__avail", F.lit(int(stats["n"])))
-    if exclude_self:
-        qs = qs.withColumn("__avail", F.col("__avail") - 1)
-    qs = qs.withColumn("__need", F.least(F.lit(k), F.col("__avail")))
-
+        one = stats.first()
+        lit_cols = [F.lit(one[c]).alias(c) for c in stats.columns]
+        joined_pts = points.select("*", *lit_cols)
+        joined_qs = queries.select(qid, *features, *query_extra).select("*", *lit_cols)
+    pts = joined_pts.select(F.col(pid).alias("__pid"), *groups, *[F.col(f).alias(f"p_{f}") for f in features],
+                            *cells(joined_pts, "__c"), *[F.col(c).alias(f"p_{c}") for c in payload])
+    # A query outside its group's grid searches from the nearest grid cell: points
+    # outside that block are still farther than R * cell, and the radius stays
+    # within the grid.
+    qcells = [F.least(F.greatest(F.floor((F.col(f) - F.col(f"__lo{i}")) / F.col("__cell")), F.lit(0)),
+                      F.col(f"__top{i}")).cast("bigint") for i, f in enumerate(grid)]
+    # Radius at which a query's block holds every point of its group.
+    reach = [F.greatest(q, F.col(f"__top{i}") - q) for i, q in enumerate(qcells)]
+    qs = joined_qs.select(F.col(qid).alias("__qid"), *groups, *[F.col(f).alias(f"q_{f}") for f in features],
+                          *[F.col(c).alias(f"q_{c}") for c in query_extra],
+                          *[q.alias(f"__q{i}") for i, q in enumerate(qcells)],
+                          "__cell", "__avail", (F.greatest(*reach) if g > 1 else reach[0]).alias("__full"))
     if distance is None:
         sq = None
         for f in features:
@@ -129,6 +137,9 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
             sq = t if sq is None else sq + t
         distance = F.sqrt(sq)
 
+    if exclude_self:
+        qs = qs.withColumn("__avail", F.col("__avail") - 1)
+    qs = qs.withColumn("__need", F.least(F.lit(k), F.col("__avail")))
     results = []
     pending = reliable_checkpoint(qs.where(F.col("__need") > 0))
     radius = 1
@@ -151,18 +162,23 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
         found = F.coalesce(F.col("__found"), F.lit(0))
         # Certain when every point of the group was found, or when the k-th
         # distance is within the searched block (everything outside is farther).
-        sure = (found >= F.col("__need")) & ((found >= F.col("__avail")) | (F.col("__kth") <= F.lit(radius * cell)))
-        if radius >= full_radius:
-            sure = F.lit(True)
-        judged = pending.select("__qid", "__need", "__avail").join(summary, "__qid", "left").withColumn("__sure", sure)
+        sure = ((F.lit(radius) >= F.col("__full"))
+                | ((found >= F.col("__need"))
+                   & ((found >= F.col("__avail")) | (F.col("__kth") <= F.lit(radius) * F.col("__cell")))))
+        judged = (pending.select("__qid", "__need", "__avail", "__cell", "__full")
+                  .join(summary, "__qid", "left").withColumn("__sure", sure))
         results.append(top.join(judged.where("__sure").select("__qid"), "__qid", "left_semi"))
-        if radius >= full_radius:
-            break
         pending = reliable_checkpoint(
             pending.join(judged.where(~F.col("__sure")).select("__qid"), "__qid", "left_semi"))
-        if pending.isEmpty():
+        left = pending.count()
+        if left == 0:
             break
-        radius = min(radius * 2, full_radius)
+        if left <= FEW_QUERIES:
+            # A few stragglers: search their whole group at once (exact, and
+            # bounded by stragglers times group size) instead of more rounds.
+            radius = max(radius * 2, int(pending.agg(F.max("__full")).first()[0]))
+        else:
+            radius *= 2
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
