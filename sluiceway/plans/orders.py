@@ -6,6 +6,8 @@ frames; these jobs compute the final result over the whole tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,18 +215,20 @@ FROM order_details GROUP BY 1, 2
 """
 
 
-def catalog_order_detail_counts(spark: SparkSession, folder: str, database: str = "shop_orders") -> DataFrame:
+def catalog_order_detail_counts(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Lines per order through the catalog: headers saved as a table, details as a view.
 
     Creates the database if missing, saves the headers table, lists and describes
     the catalog, runs the join in SQL, materialises the result with a reliable
     checkpoint, then drops the table and the database.
     """
+    # A database of its own per run, so concurrent runs never share tables.
+    database = database or f"shop_orders_{uuid.uuid4().hex[:12]}"
     table = f"{database}.order_headers"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     try:
         _headers(spark, folder).write.mode("overwrite").saveAsTable(table)
-        view = f"order_details_{abs(hash(folder)) % 10_000_000}"
+        view = f"{database}_details"
         _details(spark, folder).createOrReplaceTempView(view)
         spark.catalog.listTables(database)
         spark.sql(f"DESCRIBE TABLE {table}").collect()
