@@ -37,10 +37,15 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative word counts of the words topic, kept as a table SQL can query while it runs."""
     path = scratch_path(spark, "stream_word_count")
-    live_word_counts(_records(spark, folder), f"{path}/table", f"{path}/checkpoint")
-    counts = spark.read.parquet(f"{path}/table")
-    counts.createOrReplaceTempView(LIVE_WORD_COUNTS_VIEW)
-    return counts.select("word", "count")
+    table = f"{path}/table"
+    # The view exists before the stream starts; every batch rewrites the table
+    # behind it, so SQL sees the current counts while the stream runs.
+    spark.createDataFrame([], "word string, count bigint").write.mode("overwrite").parquet(table)
+    # A SQL view over the path is resolved again on every use, so it lists the
+    # files of the latest batch.
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LIVE_WORD_COUNTS_VIEW} AS SELECT * FROM parquet.`{table}`")
+    live_word_counts(_records(spark, folder), table, f"{path}/checkpoint")
+    return spark.table(LIVE_WORD_COUNTS_VIEW).select("word", "count")
 
 
 def resumable_word_count(spark: SparkSession, folder: str) -> DataFrame:
