@@ -16,10 +16,18 @@ from sluiceway.streaming.runner import foreach_batch, run_available
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def distinct_records(stream: DataFrame, topic: str | None = None) -> DataFrame:
-    """Each (topic, partition, offset) once, also across micro-batches and restarts."""
+def distinct_records(stream: DataFrame, topic: str | None = None, replay_delay: str | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once, also across micro-batches and restarts.
+
+    By default every record key seen is kept in the query's state, which is
+    exact whenever a replay arrives.  When replays are known to arrive within
+    ``replay_delay`` (such as ``"1 hour"``) of the record's timestamp, the state
+    is bounded by a watermark on that timestamp instead.
+    """
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
+    if replay_delay is not None and stream.isStreaming:
+        return stream.withWatermark("timestamp", replay_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     return stream.dropDuplicates(RECORD_KEY)
 
 

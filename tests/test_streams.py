@@ -104,3 +104,20 @@ def test_late_split_stream_keeps_its_high_water_mark_across_restarts(spark):
     assert late == sorted(r["seq"] for r in whole.collect()) == [4, 8]
     on_time = spark.read.parquet(os.path.join(out, "on_time")).agg(F.sum("rows")).first()[0]
     assert on_time == 6
+
+
+def test_bounded_deduplication_drops_replays_within_the_delay(spark):
+    from sluiceway.streaming.words import distinct_records
+    import datetime as dt
+    root = tempfile.mkdtemp(prefix="run-dedup-")
+    table = os.path.join(root, "topic_records.parquet")
+    t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+    rows1 = [("words", 0, 1, None, "a", t0, None), ("words", 0, 2, None, "b", t0, None)]
+    rows2 = [("words", 0, 2, None, "b", t0, None), ("words", 0, 3, None, "c", t0 + dt.timedelta(seconds=30), None)]
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    for rows in (rows1, rows2):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(table)
+        stream = distinct_records(stream_table(spark, root, "topic_records"), "words", replay_delay="10 minutes")
+        run_available(stream.select("partition", "offset", "value").writeStream.outputMode("append")
+                      .format("parquet").option("path", out).option("checkpointLocation", ckpt))
+    assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
