@@ -19,5 +19,5 @@ def archive_files(spark: SparkSession, root: str, archive: str) -> DataFrame:
     """
     pack_sorted(whole_files(spark, root), archive)
     records = archive_scan(spark, archive)
-    word_counts(records, "content").write.mode("overwrite").parquet(f"{archive}/word_counts")
+    word_counts(records, "content").write.parquet(f"{archive}/word_counts")
     return records.select("name", "content", F.char_length("content").cast("bigint").alias("chars"))

@@ -130,7 +130,7 @@ def order_lines_secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
     out = numbered.sortWithinPartitions("order_id", "position").select(
         "order_id", "position", "detail_id", "product", "price")
     path = scratch_path(spark, "order_lines_secondary_sort")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -227,7 +227,7 @@ def catalog_order_detail_counts(spark: SparkSession, folder: str, database: str
     table = f"{database}.order_headers"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     try:
-        _headers(spark, folder).write.mode("overwrite").saveAsTable(table)
+        _headers(spark, folder).write.saveAsTable(table)
         view = f"{database}_details"
         _details(spark, folder).createOrReplaceTempView(view)
         spark.catalog.listTables(database)

@@ -21,6 +21,7 @@ from sluiceway.streaming.runner import run_available
 from sluiceway.streaming.words import (
     RECORD_KEY,
     distinct_records,
+    latest_version_sql,
     live_word_counts,
     per_batch_word_counts,
     resumable_word_counts,
@@ -40,10 +41,10 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{path}/table"
     # The view exists before the stream starts; every batch rewrites the table
     # behind it, so SQL sees the current counts while the stream runs.
-    spark.createDataFrame([], "word string, count bigint").write.mode("overwrite").parquet(table)
-    # A SQL view over the path is resolved again on every use, so it lists the
-    # files of the latest batch.
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LIVE_WORD_COUNTS_VIEW} AS SELECT * FROM parquet.`{table}`")
+    spark.createDataFrame([], "word string, count bigint").write.parquet(f"{table}/version=-1/attempt=start")
+    # A SQL view is resolved again on every use, so it always reads the newest
+    # version written by the running stream.
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {LIVE_WORD_COUNTS_VIEW} AS {latest_version_sql(table)}")
     live_word_counts(_records(spark, folder), table, f"{path}/checkpoint")
     return spark.table(LIVE_WORD_COUNTS_VIEW).select("word", "count")
 
@@ -60,7 +61,8 @@ def per_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of the words topic within each micro-batch, tagged with the batch id."""
     path = scratch_path(spark, "per_batch_word_count")
     per_batch_word_counts(_records(spark, folder), f"{path}/out", f"{path}/checkpoint")
-    return spark.read.parquet(f"{path}/out").select("batch_id", "word", "count")
+    # A retried batch leaves a second, identical attempt: keep one per batch.
+    return spark.read.parquet(f"{path}/out").select("batch_id", "word", "count").dropDuplicates(["batch_id", "word"])
 
 
 def topic_decode_stream(records: DataFrame, out_path: str, checkpoint: str):

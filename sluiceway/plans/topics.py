@@ -83,7 +83,7 @@ def person_route(spark: SparkSession, folder: str) -> DataFrame:
     minors = spark.read.parquet(path).where(F.col("route") == "minor")
     # Minors are published as keyless records of the output topic (file-backed here).
     minors.select(F.lit("minor_persons").alias("topic"), F.lit(None).cast("string").alias("key"),
-                  F.col("raw").alias("value")).write.mode("overwrite").parquet(f"{path}_published")
+                  F.col("raw").alias("value")).write.parquet(f"{path}_published")
     return adults.unionByName(minors).select("partition", "offset", "route", "name", "gender", "age", "raw")
 
 
@@ -126,7 +126,7 @@ def signup_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Signup records per parse outcome; the parsed ok records are written alongside."""
     classified = classify_signups(records(spark, folder, "signups"))
     path = scratch_path(spark, "signup_parse_errors")
-    classified.select("partition", "offset", "reason", "id", "name", "age").write.mode("overwrite") \
+    classified.select("partition", "offset", "reason", "id", "name", "age").write \
         .partitionBy("reason").parquet(path)
     written = spark.read.parquet(path)
     return written.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
@@ -166,7 +166,7 @@ def located_order_parse(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_located_orders(records(spark, folder, "located_orders"))
     path = scratch_path(spark, "located_order_parse")
     parsed.select("partition", "offset", "corrupt", "value", "oid", "cid", "money", "longitude", "latitude", "ts") \
-        .write.mode("overwrite").partitionBy("corrupt").parquet(path)
+        .write.partitionBy("corrupt").parquet(path)
     out = spark.read.parquet(path).withColumn("corrupt", F.col("corrupt").cast("boolean"))
     return out.select("partition", "offset", "corrupt", "oid", "cid", "money", "longitude", "latitude", "ts")
 

@@ -6,7 +6,6 @@ scripts and tests; on a cluster the session comes from ``spark-submit``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of one job."""
+    """A new, unique path below the checkpoint root for one run of one job (not created yet)."""
     base = checkpoint_root(spark)
-    path = f"{base}/sluiceway/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base}/sluiceway/{purpose}/{uuid.uuid4().hex}"
 
 
 def ship_package(spark: SparkSession) -> None:

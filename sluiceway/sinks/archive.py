@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 def pack_sorted(files: DataFrame, path: str, parts: int | None = None) -> None:
     """Write (name, content) records sorted by name, plus an index of name ranges."""
     ordered = files.repartitionByRange(parts, "name") if parts else files.repartitionByRange("name")
-    ordered.sortWithinPartitions("name").write.mode("overwrite").parquet(f"{path}/data")
+    ordered.sortWithinPartitions("name").write.parquet(f"{path}/data")
     data = files.sparkSession.read.parquet(f"{path}/data")
     (data.groupBy(F.col("_metadata.file_name").alias("part"))
      .agg(F.min("name").alias("first_name"), F.max("name").alias("last_name"),
           F.count(F.lit(1)).alias("records"))
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}/index"))
+     .coalesce(1).write.parquet(f"{path}/index"))
 
 
 def archive_scan(spark: SparkSession, path: str) -> DataFrame:

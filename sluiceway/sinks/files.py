@@ -1,4 +1,7 @@
-"""File outputs.  Each writer takes the target path from the caller."""
+"""File outputs.  Each writer takes the target path from the caller.
+
+Writers fail rather than replace an existing path unless the caller asks for another mode.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_split(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
+def write_split(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:
     """Write each value of ``by`` to its own folder (``path/by=value``) in one pass."""
     df.write.mode(mode).partitionBy(by).parquet(path)
 
@@ -18,7 +21,7 @@ def read_split(spark: SparkSession, path: str, by: str, value) -> DataFrame:
     return spark.read.parquet(path).where(F.col(by) == F.lit(value)).drop(by)
 
 
-def text_sink(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite",
+def text_sink(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",
               null_text: str = "") -> None:
     """Write every row as one delimited text line (columns in order, nulls as ``null_text``)."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns])
@@ -32,6 +35,6 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\t",
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def write_sorted(df: DataFrame, path: str, order: Sequence, mode: str = "overwrite") -> None:
+def write_sorted(df: DataFrame, path: str, order: Sequence, mode: str = "errorifexists") -> None:
     """Write one totally ordered output: range-partitioned files in order, sorted inside."""
     df.orderBy(*order).write.mode(mode).parquet(path)

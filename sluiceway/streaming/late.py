@@ -5,11 +5,14 @@ micro-batches.  Here each micro-batch computes lateness itself: a row is late
 when its window ended at or before the largest event time of all rows that
 arrived before it.  The largest event time seen so far is stored per batch id
 under ``state``; a batch reads the mark written by the batch before it, so a
-retried batch gives the same split and rewrites the same outputs.
+retried batch gives the same split and writes the same outputs again, in a
+folder of its own per attempt (readers take one copy per batch).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,7 @@ def split_late_stream(stream: DataFrame, order: str, ts_ms: str, size_ms: int, o
 
     def split(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = uuid.uuid4().hex
         before = _mark_before(spark, state, batch_id)
         flagged = flag_late(batch, order, ts_ms, size_ms)
         if before is not None:
@@ -45,14 +49,14 @@ def split_late_stream(stream: DataFrame, order: str, ts_ms: str, size_ms: int, o
         flagged = flagged.persist()
         try:
             (flagged.where("late").select(order, ts_ms, "action", "window_start_ms")
-             .write.mode("overwrite").parquet(f"{out}/late/batch={batch_id:012d}"))
+             .write.parquet(f"{out}/late/batch={batch_id:012d}/attempt={attempt}"))
             (flagged.where(~F.col("late")).groupBy("action", "window_start_ms").agg(F.count(F.lit(1)).alias("rows"))
-             .write.mode("overwrite").parquet(f"{out}/on_time/batch={batch_id:012d}"))
+             .write.parquet(f"{out}/on_time/batch={batch_id:012d}/attempt={attempt}"))
         finally:
             flagged.unpersist()
         high = batch.agg(F.max(ts_ms).alias("m")).first()["m"]
         mark = high if before is None else (before if high is None else max(before, high))
         spark.createDataFrame([(batch_id, mark)], "batch_id long, high long") \
-            .write.mode("overwrite").parquet(f"{state}/batch={batch_id:012d}")
+            .write.parquet(f"{state}/batch={batch_id:012d}/attempt={attempt}")
 
     return run_available(foreach_batch(stream, split, checkpoint, mode="append"))

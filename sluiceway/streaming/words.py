@@ -6,6 +6,8 @@ record is counted once (the deduplication state is kept in the checkpoint).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,16 @@ def token_counts(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def live_word_counts(records: DataFrame, table_path: str, checkpoint: str, topic: str = "words",
                      name: str | None = None):
-    """Maintain the complete word counts as a Parquet table, rewritten after every batch.
+    """Maintain the complete word counts as versions of a Parquet table, one per batch.
 
-    Readers query ``table_path`` (for instance through a temporary view) while the
-    stream runs.  Returns the finished query after processing the available data.
+    Every batch adds a complete version under ``table_path/version=<batch id>``;
+    :func:`latest_version_sql` reads the newest one, so readers query the current
+    counts while the stream runs and no file is ever replaced.
     """
     counts = token_counts(distinct_records(records, topic))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.parquet(f"{table_path}/version={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     return run_available(foreach_batch(counts, publish, checkpoint, mode="complete", name=name))
 
@@ -73,6 +76,15 @@ def per_batch_word_counts(records: DataFrame, out_path: str, checkpoint: str, to
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         (token_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}"))
+         .write.parquet(f"{out_path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"))
 
     return run_available(foreach_batch(lines, count_batch, checkpoint, mode="append"))
+
+
+def latest_version_sql(table_path: str) -> str:
+    """SQL selecting the newest version of a table written by :func:`live_word_counts`."""
+    src = f"parquet.`{table_path}`"
+    newest = f"(SELECT max(version) FROM {src})"
+    # A retried batch leaves a second, identical attempt; read one of them.
+    return (f"SELECT word, count FROM {src} WHERE version = {newest} "
+            f"AND attempt = (SELECT max(attempt) FROM {src} WHERE version = {newest})")
