@@ -89,3 +89,14 @@ def test_family_and_cell_deletes(spark):
     cells = delete_cells(cells, "rk1", "stats", "q1", 9)
     got = sorted((r["family"], r["qualifier"]) for r in current_cells(cells).collect())
     assert got == [("stats", "q1"), ("stats", "q2")]
+
+
+def test_seeded_sum_and_co_flat_map(spark):
+    from sluiceway.operators.aggregates import co_flat_map, seeded_sum
+    df = spark.createDataFrame([(1, "p0"), (1, "p0"), (2, "p1"), (2, "p1")], "n int, part string")
+    assert seeded_sum(df, "n", 100, "part").first()["total"] == 306
+    assert seeded_sum(df, "n", 100).first()["total"] == 106
+    parts = spark.createDataFrame([("a b",)], "p_name string")
+    docs = spark.createDataFrame([("x,y,z",)], "text string")
+    merged = co_flat_map(parts, docs, lambda d: F.split("p_name", " "), lambda d: F.split("text", ","))
+    assert sorted(r["item"] for r in merged.collect()) == ["a", "b", "x", "y", "z"]
