@@ -451,7 +451,9 @@ FROM g GROUP BY user_id, sid
 def global_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions over the whole stream, split by more than 5 seconds of silence."""
     rows = _actions(spark, folder).select("user_id", "ts_ms", "amount")
-    s = assign_sessions(rows, [], "ts_ms", 5000, time_chunk_ms(spark))
+    # With no key, a chunk holds every user's rows of its time span, so the
+    # unkeyed scan uses chunks 60 times finer (one second by default).
+    s = assign_sessions(rows, [], "ts_ms", 5000, max(1000, time_chunk_ms(spark) // 60))
     return (s.groupBy(F.col("session_start").alias("session_start_ms"))
             .agg(F.max("session_reach").alias("session_end_ms"), F.count(F.lit(1)).alias("events"),
                  F.countDistinct("user_id").alias("users"), F.sum("amount").alias("amount")))
