@@ -109,6 +109,13 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
                 for i, f in enumerate(grid)]
 
     payload = [c for c in points.columns if c not in set(features) | set(groups) | {pid}]
+    # Of several points with the same vector only the smallest ids can make a
+    # top-k list (ties go to the smaller id), so a crowd of identical vectors is
+    # cut to k (+1 when a query may meet itself) before any pairing.  The filter
+    # is pre-limited on the map side, so even a huge duplicate group shrinks early.
+    keep_dups = k + (1 if exclude_self else 0)
+    dup_w = Window.partitionBy(*groups, *features).orderBy(F.col(pid))
+    points = points.withColumn("__dup", F.row_number().over(dup_w)).where(F.col("__dup") <= keep_dups).drop("__dup")
     if gkeys:
         joined_pts = points.join(stats, gkeys, "inner")
         joined_qs = queries.select(qid, *groups, *features, *query_extra).join(stats, gkeys, "inner")

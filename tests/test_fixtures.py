@@ -146,3 +146,16 @@ def test_grid_neighbours_equal_brute_force_with_ties(spark):
         cands = sorted(((((qx - x) ** 2 + (qy - y) ** 2 + (qz - z) ** 2) ** 0.5, pid)
                         for pid, x, y, z, pg in points if pg == g))[:3]
         assert [got[(qid, r)] for r in (1, 2, 3)] == [pid for _, pid in cands]
+
+
+def test_neighbours_among_many_identical_vectors(spark):
+    points = [(i, 0.0, 0.0) for i in range(500, 0, -1)] + [(1000, 1.0, 1.0), (1001, 5.0, 5.0)]
+    pts = spark.createDataFrame(points, "id long, x double, y double")
+    queries = spark.createDataFrame([(7, 0.0, 0.0), (2000, 4.0, 4.0)], "id long, x double, y double")
+    found = nearest_neighbours(queries, pts, "id", "id", ["x", "y"], k=3, out_pid="nid")
+    got = sorted((r["id"], r["rank"], r["nid"]) for r in found.collect())
+    assert got == [(7, 1, 1), (7, 2, 2), (7, 3, 3), (2000, 1, 1001), (2000, 2, 1000), (2000, 3, 1)]
+    own = nearest_neighbours(pts.where("id <= 3 OR id >= 1000"), pts, "id", "id", ["x", "y"], k=2,
+                             exclude_self=True, out_pid="nid")
+    mine = sorted((r["id"], r["nid"]) for r in own.where("id = 1").collect())
+    assert mine == [(1, 2), (1, 3)]
