@@ -121,3 +121,21 @@ def test_bounded_deduplication_drops_replays_within_the_delay(spark):
         run_available(stream.select("partition", "offset", "value").writeStream.outputMode("append")
                       .format("parquet").option("path", out).option("checkpointLocation", ckpt))
     assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_session_windows_on_a_stream(spark):
+    from sluiceway.operators.windows import session_windows
+    root = tempfile.mkdtemp(prefix="run-sessions-")
+    table = os.path.join(root, "clicks.parquet")
+    rows = [("u1", 0), ("u1", 3000), ("u1", 8000), ("u1", 14000), ("u2", 1000), ("u1", 10**9), ("u2", 10**9)]
+    spark.createDataFrame(rows, "user_id string, ts_ms bigint").write.parquet(table)
+    stream = stream_table(spark, root, "clicks")
+    sessions = session_windows(stream, ["user_id"], "ts_ms", 5000, [F.count(F.lit(1)).alias("events")],
+                               watermark_ms=0)
+    out = os.path.join(root, "out")
+    run_available(sessions.writeStream.outputMode("append").format("parquet").option("path", out)
+                  .option("checkpointLocation", os.path.join(root, "ckpt")))
+    got = sorted((r["user_id"], r["session_start_ms"], r["session_end_ms"], r["events"])
+                 for r in spark.read.parquet(out).where("session_start_ms < 1000000").collect())
+    # Rows exactly one gap apart (3000 -> 8000) share a session.
+    assert got == [("u1", 0, 13000, 3), ("u1", 14000, 19000, 1), ("u2", 1000, 6000, 1)]
