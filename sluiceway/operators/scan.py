@@ -81,7 +81,7 @@ def running_min(expr: Column) -> Measure:
 
 
 def last_values(expr: Column, n: int) -> Measure:
-    """The last ``n`` values up to and including the row, oldest first."""
+    """The values of the last ``n`` rows up to and including the row, oldest first (nulls kept)."""
     return Measure("last_n", expr, n)
 
 
@@ -125,7 +125,8 @@ def _combine(m: Measure, carry: Column, local: Column) -> Column:
         return F.least(carry, local)
     if m.kind == "last_n":
         both = F.concat(F.coalesce(carry, F.slice(local, 1, 0)), local)
-        return F.slice(both, F.greatest(F.size(both) - m.n + 1, F.lit(1)), m.n)
+        last = F.slice(both, F.greatest(F.size(both) - m.n + 1, F.lit(1)), m.n)
+        return F.transform(last, lambda cell: cell["v"])
     raise ValueError(m.kind)
 
 
@@ -155,8 +156,10 @@ def _stage(base: DataFrame, keys: list[str], order: list[Column], measures: dict
     if lastn:
         local_cols.append(F.row_number().over(Window.partitionBy(*part).orderBy(*order)).alias(_RN))
         for k, m in lastn.items():
+            # Values are wrapped in a struct so that nulls are kept as elements
+            # (collect_list skips null values, which would shorten the list).
             wl = Window.partitionBy(*part).orderBy(*order).rowsBetween(-(m.n - 1), 0)
-            local_cols.append(F.collect_list(m.expr).over(wl).alias(f"__scan_local_{k}"))
+            local_cols.append(F.collect_list(F.struct(m.expr.alias("v"))).over(wl).alias(f"__scan_local_{k}"))
     local = base.select("*", *local_cols)
 
     summaries = []
