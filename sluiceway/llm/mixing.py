@@ -152,14 +152,26 @@ def mix(docs: DataFrame, keep: list[str], seed: int = 0) -> DataFrame:
     per_source = sized.groupBy(F.col("__source").alias("source")).agg(F.sum("size").alias("source_size"))
     # Sources are few next to documents: the table of targets joins as a side of its own.
     targets = reliable_checkpoint(source_targets(per_source))
-    rated = (sized.join(targets, F.col("__source").eqNullSafe(F.col("source")), "left").drop("source")
+    rated = (sized.join(targets.withColumnRenamed("source", "__of"), F.col("__source").eqNullSafe(F.col("__of")), "left").drop("__of")
              .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
              .withColumn("whole", F.floor("rate")))
     units = rated.withColumn("p", F.col("rate") - F.col("whole"))
     chosen = balanced_sample(units, "__source")
     return (chosen.withColumn("copies", (F.col("whole") + F.col("p")).cast("bigint"))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .withColumnRenamed("__source", "mixed_source").drop("mark", "p", "rate", "whole"))
+            .drop("__source", "mark", "p", "rate", "whole"))
+
+
+def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The mixed documents themselves: each row as often as the mix takes it.
+
+    Only row numbers go through the sampling; the rows meet their number of copies
+    in one join.
+    """
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    copies = mix(numbered, ["__row"], seed).where("copies > 0").select("__row", "copies")
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return numbered.join(copies, "__row").withColumn("__copy", repeated).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

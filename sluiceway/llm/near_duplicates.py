@@ -233,3 +233,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate class."""
     return near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def keep_first(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+    """One document of each class: the smallest id, and of equal ids the first by its other columns.
+
+    Texts travel only to the rows that stay: classes are decided on keys alone.
+    """
+    classes = text_classes(docs, text, threshold)
+    node = text_key(F.col(text))
+    row = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    keyed = docs.withColumn("__row", F.monotonically_increasing_id())
+    first = (docs.select(node.alias("__node"), row.alias("__first"))
+             .groupBy("__node").agg(F.min("__first").alias("__first"))
+             .join(classes.withColumnsRenamed({"node": "__node", "component": "__class"}), "__node", "left")
+             .groupBy(F.coalesce("__class", "__node").alias("__class")).agg(F.min("__first").alias("__first"))
+             .select(F.col("__first.row").alias("__row")))
+    return keyed.join(first, "__row", "left_semi").drop("__row")

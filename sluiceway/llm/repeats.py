@@ -23,7 +23,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.session import ship_package
@@ -228,6 +228,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     return keyed.join(cuts, ["__id", "__mark"], "left").mapInPandas(cut, schema)
 
 
+def readable(kept: str) -> Column:
+    """The text of a binary column without pieces of characters that a cut has split."""
+    # Split characters decode to the replacement mark; one that the text itself has may go with them.
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier one already holds, and a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
