@@ -36,9 +36,11 @@ from sluiceway.sources.tables import read_table
 
 SPACE = "▁"
 SAMPLES = 2
-# A unit is a word with the spaces before it; longer ones are cut, which bounds the lattice.
-UNIT = re.compile(r" *[^ ]{1,64}| {1,64}")
-LEAST_MASS = 1e-9
+# A unit is a run of letters or of signs with the spaces before it; longer ones are cut, which bounds the lattice.
+UNIT = re.compile(r" {0,8}(?:\w{1,64}|[^\w ]{1,64})| {1,64}")
+LEAST_MASS = 1e-7
+# Sums over segmentations are kept above this.
+LEAST_SUM = 1e-150
 
 
 class Vocabulary:
@@ -55,10 +57,11 @@ class Vocabulary:
         self.pieces = {model.id_to_piece(i): (i, scores[i]) for i in ids if not model.is_byte(i)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         # A space mark in the text itself must stay apart from a space.
-        self.pieces = {p.replace(SPACE, " "): v for p, v in self.pieces.items()}
+        self.pieces = {p.replace(SPACE, " "): (i, log, math.exp(log)) for p, (i, log) in self.pieces.items()}
         self.byte_log = min(scores.values()) - 2.0
         self.longest = max(map(len, self.pieces))
-        self.content = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.starts = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
+        self.content = {i: p.encode() for p, (i, _, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
@@ -86,28 +89,38 @@ class Lattices(dict):
         self.nodes = 0
 
     def __missing__(self, unit: str) -> int:
-        pieces, longest, byte = self.vocabulary.pieces, self.vocabulary.longest, self.vocabulary.bytes
-        size, spare = len(unit), 0
-        behind, edges = [0.0] * (size + 1), [None] * size
+        pieces, starts, byte = self.vocabulary.pieces, self.vocabulary.starts, self.vocabulary.bytes
+        size, spare, lifted = len(unit), 0, 0
+        behind, edges = [1.0] * (size + 1), [None] * size
         for i in range(size - 1, -1, -1):
-            found = []
-            for end in range(i + 1, min(size, i + longest) + 1):
-                known = pieces.get(unit[i:end])
+            found, total = [], 0.0
+            for end in range(i + 1, size + 1):
+                part = unit[i:end]
+                if part not in starts:
+                    break
+                known = pieces.get(part)
                 if known:
-                    found.append((known[1] + behind[end], known[0], end))
+                    weight = known[2] * behind[end]
+                    total += weight
+                    found.append((weight, known[1], known[0], end))
             if unit[i] not in pieces:
                 raw = unit[i].encode("utf-8", "surrogatepass")
-                found.append((self.vocabulary.byte_log * len(raw) + behind[i + 1], raw, i + 1))
-            top = max(f[0] for f in found)
-            behind[i] = top + math.log(sum(math.exp(f[0] - top) for f in found))
-            edges[i] = found
+                log = self.vocabulary.byte_log * len(raw)
+                found.append((math.exp(log) * behind[i + 1], log, raw, i + 1))
+                total += found[-1][0]
+            behind[i], edges[i] = total, (total, found)
+            if total < LEAST_SUM:
+                # Only ratios count from here on.
+                lifted += 1
+                for j in range(i, min(size, i + self.vocabulary.longest) + 1):
+                    behind[j] /= LEAST_SUM
+        whole = math.log(behind[0]) + lifted * math.log(LEAST_SUM)
         first = self.nodes
         tails = []
-        for i, found in enumerate(edges):
-            total = 0.0
-            for k, (value, piece, end) in enumerate(found):
-                log = value - behind[i]
-                total = 1.0 if k == len(found) - 1 else min(1.0, total + math.exp(log))
+        for i, (total, found) in enumerate(edges):
+            reached = 0.0
+            for weight, log, piece, end in found:
+                reached += weight / total
                 goal = -1 if end == size else first + end
                 if isinstance(piece, bytes):
                     # The other bytes of a character follow as nodes with one edge each.
@@ -115,10 +128,12 @@ class Lattices(dict):
                     spare += len(places)
                     tails += [(at, byte[b], to) for at, b, to in zip(places, piece[1:], places[1:] + [goal])]
                     piece, goal = byte[piece[0]], places[0] if places else goal
-                self.chance.append(first + i + total)
+                self.chance.append(first + i + min(1.0, reached))
                 self.piece.append(piece)
                 self.next.append(goal)
-                self.log.append(log)
+                # The first edge of a path also carries the sum over all paths.
+                self.log.append(log if i else log - whole)
+            self.chance[-1] = first + i + 1.0
         for at, piece, goal in tails:
             self.chance.append(at + 1.0)
             self.piece.append(piece)
@@ -153,19 +168,22 @@ class Lattices(dict):
         def edges(node: int) -> range:
             return range(bisect_right(self.chance, node), bisect_right(self.chance, node + 1.0))
 
+        def odds(edge: int, node: int) -> float:
+            return self.chance[edge] - max(float(node), self.chance[edge - 1] if edge else 0.0)
+
         # Per barred path that agrees so far: its pieces, and the probability of its rest from each step on.
         paths = []
         for pieces in barred:
-            node, logs = root, []
+            node, steps = root, []
             for piece in pieces.tolist():
                 edge = next(e for e in edges(node) if self.piece[e] == piece)
-                logs.append(self.log[edge])
+                steps.append(odds(edge, node))
                 node = self.next[edge]
-            paths.append((pieces.tolist(), np.exp(np.cumsum(logs[::-1])[::-1]).tolist()))
+            paths.append((pieces.tolist(), np.cumprod(steps[::-1])[::-1].tolist()))
         node, total, taken = root, 0.0, []
         while node >= 0:
             open_edges, step = edges(node), len(taken)
-            left = [max(0.0, math.exp(self.log[e]) - sum(rest[step] for pieces, rest in paths if pieces[step] == self.piece[e]))
+            left = [max(0.0, odds(e, node) - sum(rest[step] for pieces, rest in paths if pieces[step] == self.piece[e]))
                     for e in open_edges]
             edge = open_edges[min(bisect_right(np.cumsum(left).tolist(), rng.random() * sum(left)), len(left) - 1)]
             taken.append(self.piece[edge])
