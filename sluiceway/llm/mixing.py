@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluiceway.llm.text import WHITE_SPACE
+from sluiceway.llm.text import WHITE_SPACE, numbered
 from sluiceway.session import reliable_checkpoint, ship_package
 from sluiceway.sources.tables import read_table
 
@@ -39,9 +39,7 @@ SETTLED = 1e-9
 def word_count(text: Column) -> Column:
     """Number of runs of characters between white space; null has none."""
     spaced = F.translate(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), WHITE_SPACE, " " * 6)
-    # A word starts after each white space that no other one follows.
-    return F.when(spaced == "", F.lit(0)).otherwise(
-        F.size(F.filter(F.split(spaced, " "), lambda w: w != ""))).cast("bigint")
+    return F.when(spaced == "", F.lit(0)).otherwise(F.size(F.array_remove(F.split(spaced, " "), ""))).cast("bigint")
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
@@ -168,10 +166,10 @@ def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     Only row numbers go through the sampling; the rows meet their number of copies
     in one join.
     """
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
-    copies = mix(numbered, ["__row"], seed).where("copies > 0").select("__row", "copies")
+    rows = numbered(docs)
+    copies = mix(rows, ["__row"], seed).where("copies > 0").select("__row", "copies")
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return numbered.join(copies, "__row").withColumn("__copy", repeated).select(*docs.columns)
+    return rows.join(copies, "__row").withColumn("__copy", repeated).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ one to four words are one shingle.  Letter case matters not.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import Iterator
 
 import numpy as np
@@ -28,36 +29,51 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluiceway.llm.components import connected_components
-from sluiceway.llm.text import words
+from sluiceway.llm.text import numbered, text_key
 from sluiceway.session import reliable_checkpoint, ship_package
 from sluiceway.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 12, 4
+BANDS, BAND_ROWS = 12, 3
 DRAWS = BANDS * BAND_ROWS
-# Pairs whose draws agree less are not compared; at 0.8 similarity that misses under one pair in 100,000.
-LEAST_AGREEMENT = 0.54
+# Pairs whose draws agree less are not compared; at 0.8 similarity that misses about one pair in 10,000.
+LEAST_AGREEMENT = 0.5
 # Words with an own rarity; all others count as the rarest of these.
 COMMON_WORDS = 1 << 16
 RARITY_LEVELS = 255
-NEIGHBOURS = 6
+NEIGHBOURS = 4
 PART_ROWS = 512
+ROWS_AT_ONCE = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "surrogatepass").split()
+
+
 def word_rarity(docs: DataFrame, text: str = "text", most: int = COMMON_WORDS) -> dict[bytes, int]:
     """Inverse document frequency of the ``most`` frequent words, as levels from 1 to 255.
 
     All documents are counted; the table that comes back has a fixed size.
     """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for value in batch["text"]:
+                seen.update(set(_words(value)))
+                if len(seen) > 1 << 19:
+                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
+                    seen.clear()
+        yield pd.DataFrame(seen.items(), columns=["word", "n"])
+
     total = docs.count()
-    found = (docs.select(F.explode(F.array_distinct(words(F.lower(F.col(text))))).alias("word"))
-             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).toPandas())
+    found = (docs.select(F.col(text).alias("text")).mapInPandas(count, "word binary, n bigint")
+             .groupBy("word").agg(F.sum("n").alias("count")).orderBy(F.desc("count"), "word").limit(most).toPandas())
     idf = np.log1p(total / found["count"].to_numpy(float))
     top = np.log1p(total / max(1, found["count"].min() if len(found) == most else 1))
     levels = np.clip(np.round(RARITY_LEVELS * idf / top), 1, RARITY_LEVELS).astype(int)
-    return {w.encode("utf-8", "surrogatepass"): int(n) for w, n in zip(found["word"], levels)}
+    return {bytes(w): int(n) for w, n in zip(found["word"], levels)}
 
 
 class Shingler(dict):
@@ -77,7 +93,7 @@ class Shingler(dict):
 
     def shingles(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Distinct shingle hashes in ascending order, and their weights."""
-        found = (text or "").lower().encode("utf-8", "surrogatepass").split()
+        found = _words(text)
         if not found:
             return np.empty(0, np.uint64), np.empty(0)
         values = np.fromiter(map(self.__getitem__, found), np.int64, len(found)).view(np.uint64)
@@ -112,19 +128,24 @@ class Sampler:
     def draw(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
         """One 32-bit value per draw, naming the shingle drawn and its weight's step."""
         best, named = None, None
-        for at in range(0, len(hashes), 1024):
-            part, logs = hashes[at:at + 1024, None], np.log(weights[at:at + 1024, None]).astype(np.float32)
+        # A slice at a time, so that a long text needs no more memory than a short one.
+        for at in range(0, len(hashes), ROWS_AT_ONCE):
+            part = hashes[at:at + ROWS_AT_ONCE, None]
+            logs = np.log(weights[at:at + ROWS_AT_ONCE, None]).astype(np.float32)
             z = (part ^ self.seeds) * MIX
             z ^= z >> np.uint64(31)
             z *= np.uint64(0xBF58476D1CE4E5B9)
-            bits = z.view(np.uint16).reshape(*z.shape, 4)
-            r, offset = self.gamma[bits[..., 3]], bits[..., 2].astype(np.float32) / np.float32(65536)
-            z = (z ^ (z >> np.uint64(30))) * np.uint64(0x94D049BB133111EB)
-            halves = z.view(np.uint32).reshape(*z.shape, 2)
-            u = (halves.astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -32)
-            c = -np.log(np.clip(u[..., 0] * u[..., 1], 1e-30, 0.9999999))
+            r = self.gamma[z >> np.uint64(48)]
+            offset = ((z >> np.uint64(32)) & np.uint64(0xFFFF)).astype(np.float32)
+            offset *= np.float32(2.0 ** -16)
+            z ^= z >> np.uint64(30)
+            z *= np.uint64(0x94D049BB133111EB)
+            # A gamma variable with shape 2 is minus the log of two uniform ones.
+            u = (z >> np.uint64(40)).astype(np.float32) + np.float32(0.5)
+            u *= ((z >> np.uint64(16)) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)
+            value = np.log(-np.log(np.minimum(u * np.float32(2.0 ** -48), np.float32(0.9999999))))
             step = np.floor(logs / r + offset)
-            value = np.log(c) - r * (step - offset + 1)
+            value -= r * (step - offset + 1)
             low = value.argmin(axis=0)
             draws = np.arange(DRAWS)
             here = value[low, draws]
@@ -137,11 +158,6 @@ class Sampler:
         return None if named is None else named.view(np.int32)
 
 
-def text_key(text: Column) -> Column:
-    """The same for exact copies only; null is empty."""
-    return F.md5(F.coalesce(text, F.lit("")))
-
-
 def signatures(docs: DataFrame, rarity, text: str) -> DataFrame:
     """(node, draws) per distinct text; ``draws`` is null for texts without words."""
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,7 +198,7 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: float) -> DataFrame:
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = (docs.select(text_key(F.col(text)).alias("node"), F.col(text).alias("text"))
              .join(named, "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
@@ -236,15 +252,15 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
-    """One document of each class: the smallest id, and of equal ids the first by its other columns.
+    """One document of each class: the smallest id, and of equal ids the row that was read first.
 
     Texts travel only to the rows that stay: classes are decided on keys alone.
     """
-    classes = text_classes(docs, text, threshold)
+    keyed = numbered(docs)
+    classes = text_classes(keyed, text, threshold)
     node = text_key(F.col(text))
-    row = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    keyed = docs.withColumn("__row", F.monotonically_increasing_id())
-    first = (docs.select(node.alias("__node"), row.alias("__first"))
+    row = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    first = (keyed.select(node.alias("__node"), row.alias("__first"))
              .groupBy("__node").agg(F.min("__first").alias("__first"))
              .join(classes.withColumnsRenamed({"node": "__node", "component": "__class"}), "__node", "left")
              .groupBy(F.coalesce("__class", "__node").alias("__class")).agg(F.min("__first").alias("__first"))

@@ -107,6 +107,8 @@ def earlier_strings(passages: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
 
     Bucket-pointer refinement over all places of all passages.
     """
+    if not passages:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     sizes = np.fromiter(map(len, passages), np.int64, len(passages))
     data = b"".join(passages)
     bucket = np.unique(_words(data + bytes(8), len(data)), return_inverse=True)[1]
@@ -168,10 +170,25 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def judged(rows: pd.DataFrame) -> pd.DataFrame:
-            owner, first, last = earlier_strings(list(rows["passage"]), rows["id"].to_numpy(np.int64))
-            begin = rows["first"].to_numpy(np.int64)[owner]
-            return pd.DataFrame({"id": rows["id"].to_numpy()[owner], "mark": rows["mark"].to_numpy()[owner],
-                                 "first": begin + first, "last": begin + last + LENGTH - 1})
+            names = pd.factorize(rows["passage"])[0]
+            ids = rows["id"].to_numpy(np.int64)
+            least = np.full(names.max(initial=-1) + 1, LAST, np.int64)
+            np.minimum.at(least, names, ids)
+            begin, end = rows["first"].to_numpy(np.int64), rows["last"].to_numpy(np.int64)
+            later = ids > least[names]
+            whole = pd.DataFrame({"row": np.flatnonzero(later), "first": begin[later], "last": end[later] + LENGTH - 1})
+            # Passages that differ may still share strings, if they have their anchor in common.
+            distinct = np.unique(names, return_index=True)[1]
+            anchor = rows["anchor"].to_numpy()[distinct]
+            mixed = distinct[pd.Series(anchor).duplicated(keep=False).to_numpy()]
+            owner, first, last = earlier_strings(rows["passage"].iloc[mixed].tolist(), least[names[mixed]])
+            parts = pd.DataFrame({"name": names[mixed][owner], "from": first, "to": last}).merge(
+                pd.DataFrame({"name": names[~later], "row": np.flatnonzero(~later)}), on="name")
+            start = begin[parts["row"]]
+            some = pd.DataFrame({"row": parts["row"], "first": start + parts["from"], "last": start + parts["to"] + LENGTH - 1})
+            found = pd.concat([whole, some])
+            return pd.DataFrame({"id": ids[found["row"]], "mark": rows["mark"].to_numpy()[found["row"]],
+                                 "first": found["first"].to_numpy(), "last": found["last"].to_numpy()})
 
         held, size = [], 0
         for batch in batches:

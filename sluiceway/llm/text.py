@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.session import scratch_path
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -32,3 +34,15 @@ def window_hashes(tokens: Column, width: int) -> Column:
     return F.when(count < 1, F.array().cast("array<bigint>")).otherwise(
         F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
                     lambda i: F.xxhash64(F.slice(tokens, i, width))))
+
+
+def text_key(text: Column) -> Column:
+    """The same for exact copies only; null is empty."""
+    return F.md5(F.coalesce(text, F.lit("")))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a written table with ``__row``, a number that stays the row's own however often it is read."""
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
