@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import INTEGER_TEXT
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(c: Column) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
     Spark's JSON reader stops after the first value and would accept trailing
-    data, so the text is parsed as the single element of an array: anything after
-    the object, or a second object, makes the array malformed.
+    data.  So the text must parse both as the only element of an array and as the
+    only value of an object: text that closes one wrapping early breaks the other.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>")
-    return F.coalesce((F.size(wrapped) == 1) & F.try_element_at(wrapped, F.lit(1)).isNotNull(), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", STRICT)
+    held = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "map<string,map<string,string>>", STRICT)
+    return F.coalesce((F.size(listed) == 1) & F.try_element_at(listed, F.lit(1)).isNotNull()
+                      & (F.size(held) == 1) & F.try_element_at(held, F.lit("v")).isNotNull(), F.lit(False))
 
 
 def json_field_text(c: Column, field: str) -> Column:
@@ -34,5 +39,5 @@ def json_string_array(c: Column, field: str) -> Column:
 
     Null when the text is not one JSON object, or the key is absent or not an array.
     """
-    arr = F.from_json(F.get_json_object(c, f"$.{field}"), "array<string>")
-    return F.when(is_json_object(c), arr)
+    arr = F.from_json(c, f"`{field}` array<string>", STRICT)[field]
+    return F.when(is_json_object(c), F.transform(arr, lambda e: F.coalesce(e, F.lit("null"))))

@@ -13,11 +13,12 @@ def date_of_ms(c: Column) -> Column:
     return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
 
 
-def window_start(c: Column, size_ms: int, offset_ms: int = 0) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``c`` (floor, also below 0)."""
-    return (F.floor((c - F.lit(offset_ms)) / F.lit(size_ms)) * F.lit(size_ms) + F.lit(offset_ms)).cast("bigint")
-
-
 def millis(c: Column) -> Column:
     """Epoch milliseconds of a timestamp column."""
     return F.unix_millis(c)
+
+
+def window_start(ts_ms: Column, size_ms: int) -> Column:
+    """Start of the epoch-aligned window that holds a 64-bit time; null where it is below the 64-bit range."""
+    ts = ts_ms.cast("bigint")
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size_ms).cast("bigint")))

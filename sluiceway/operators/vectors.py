@@ -58,7 +58,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
                        k: int, groups: Sequence[str] = (), exclude_self: bool = False,
                        distance: Column | None = None, query_extra: Sequence[str] = (),
                        keep: dict[str, Column] | None = None, out_pid: str = "neighbour_id",
-                       grid_dims: int = 2, max_rounds: int = 40) -> DataFrame:
+                       grid_dims: int = 2) -> DataFrame:
     """Exact k nearest points per query (smaller point id on equal distance).
 
     ``queries`` has ``qid``, ``groups`` and ``features``; ``points`` has ``pid``,
@@ -150,7 +150,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str
     results = []
     pending = reliable_checkpoint(qs.where(F.col("__need") > 0))
     radius = 1
-    for _ in range(max_rounds):
+    while True:
         block = pending
         for i in range(g):
             block = block.withColumn(f"__c{i}", F.explode(F.sequence(F.col(f"__q{i}") - radius,

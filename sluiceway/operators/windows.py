@@ -12,6 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.functions.time import window_start
 from sluiceway.operators.scan import DEFAULT_SEQ_CHUNK, chunk_of, prefix_scan, running_count, running_max
 
 
@@ -28,8 +29,10 @@ def time_windows(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
     windows starting before the epoch.  Output: keys, window_start_ms,
     window_end_ms, then ``aggs``.  On a stream, ``watermark_ms`` bounds the state.
     """
+    if not df.isStreaming:
+        return _batch_windows(df, keys, ts_ms, size_ms, slide_ms or size_ms, aggs)
     rows = df.withColumn("__et", F.timestamp_millis(F.col(ts_ms)))
-    if watermark_ms is not None and df.isStreaming:
+    if watermark_ms is not None:
         rows = rows.withWatermark("__et", _duration(watermark_ms))
     if slide_ms is None or slide_ms == size_ms:
         win = F.window("__et", _duration(size_ms))
@@ -43,6 +46,22 @@ def time_windows(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
         *[c for c in grouped.columns if c not in set(keys) | {"__w"}])
 
 
+def _batch_windows(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int, slide_ms: int,
+                   aggs: Sequence[Column]) -> DataFrame:
+    """Windows by integer arithmetic, which holds for every 64-bit time."""
+    last = window_start(F.col(ts_ms), slide_ms)
+    if slide_ms == size_ms:
+        starts = last
+    else:
+        # The last window that holds the row, and earlier ones as far as they reach.
+        earlier = [F.try_subtract(last, F.lit(i * slide_ms).cast("bigint")) for i in range(-(-size_ms // slide_ms))]
+        starts = F.explode(F.filter(F.array(*earlier), lambda s: F.try_subtract(F.col(ts_ms), s) < size_ms))
+    rows = df.where(F.col(ts_ms).isNotNull()).withColumn("window_start_ms", starts)
+    grouped = rows.groupBy(*keys, "window_start_ms").agg(*aggs)
+    end = F.try_add("window_start_ms", F.lit(size_ms).cast("bigint")).alias("window_end_ms")
+    return grouped.select(*keys, "window_start_ms", end, *[c for c in grouped.columns if c not in {*keys, "window_start_ms"}])
+
+
 def session_windows(df: DataFrame, keys: Sequence[str], ts_ms: str, gap: Column | int,
                     aggs: Sequence[Column], watermark_ms: int | None = None) -> DataFrame:
     """Streaming sessions through Spark's ``session_window`` (gap may be a column).
@@ -115,7 +134,7 @@ def flag_late(df: DataFrame, order: str, ts_ms: str, size_ms: int,
     """
     scanned = prefix_scan(df, [], [order], chunk_of(order, chunk_size),
                           {"__high": running_max(F.col(ts_ms))}, frame="range", include_current=False)
-    start = (F.floor(F.col(ts_ms) / size_ms) * size_ms).cast("bigint")
+    start = window_start(F.col(ts_ms), size_ms)
     return (scanned.withColumn("window_start_ms", start)
             .withColumn("late", F.coalesce(F.col("window_start_ms") + size_ms <= F.col("__high"), F.lit(False)))
             .drop("__high"))
@@ -134,7 +153,7 @@ def running_top_n_per_period(df: DataFrame, key: str, ts_ms: str, value: str, pe
     works on at most ``n`` values per period: a window over chunks of
     ``chunk_periods`` periods, plus a carry of the earlier chunks' top ``n``.
     """
-    period = (F.floor(F.col(ts_ms) / period_ms) * period_ms).cast("bigint")
+    period = window_start(F.col(ts_ms), period_ms)
     rows = df.where(F.col(value).isNotNull()).select(key, period.alias("period_start_ms"), value)
     w_top = Window.partitionBy(key, "period_start_ms").orderBy(F.col(value).desc())
     tops = (rows.withColumn("__r", F.row_number().over(w_top)).where(F.col("__r") <= n)

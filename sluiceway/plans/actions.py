@@ -33,6 +33,8 @@ from sluiceway.operators.windows import (
     sliding_count_windows,
     time_windows,
 )
+from sluiceway.session import scratch_path
+from sluiceway.sinks.files import write_split
 from sluiceway.sources.tables import read_table
 
 # Trimmed, lower-cased action in DuckDB (white space as in Java: space, \t, \n, \v, \f, \r).
@@ -159,11 +161,18 @@ GROUP BY e.user_id, e.end_row
 
 
 def late_action_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag actions whose 5-second window had closed when they arrived (arrival = seq)."""
+    """Flag actions whose 5-second window had closed when they arrived (arrival = seq), and write both kinds apart."""
     flagged = flag_late(_actions(spark, folder).select("seq", "ts_ms", "action"), "seq", "ts_ms", 5000,
                         seq_chunk_size(spark))
-    return (flagged.where(F.col("action").isNotNull())
-            .select("seq", "ts_ms", normalized("action").alias("action"), "window_start_ms", "late"))
+    named = (flagged.where(F.col("action").isNotNull())
+             .select("seq", "ts_ms", normalized("action").alias("action"), "window_start_ms", "late"))
+    path = scratch_path(spark, "late_action_split")
+    # Late rows are the side output; the others are counted per action and window.
+    write_split(named, f"{path}/rows", "late")
+    split = spark.read.parquet(f"{path}/rows").withColumn("late", F.col("late").cast("boolean"))
+    (split.where(~F.col("late")).groupBy("action", "window_start_ms").agg(F.count(F.lit(1)).alias("rows"))
+     .write.parquet(f"{path}/on_time_counts"))
+    return split.select("seq", "ts_ms", "action", "window_start_ms", "late")
 
 
 LATE_ACTION_SPLIT_SQL = f"""

@@ -32,7 +32,7 @@ WORD_COUNT_HASH = "word_counts"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "topic_records", max_files_per_trigger=1)
+    return stream_table(spark, folder, "topic_records")
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def arrival_time_windows(spark: SparkSession, folder: str) -> DataFrame:
     of the micro-batch that read it, and the windows are computed on that stamp.
     """
     path = scratch_path(spark, "arrival_time_windows")
-    actions = stream_table(spark, folder, "user_actions", max_files_per_trigger=1).select(
+    actions = stream_table(spark, folder, "user_actions").select(
         normalized("action").alias("action"), "amount")
     stamp_arrivals(actions, f"{path}/stamped", f"{path}/checkpoint")
     return arrival_windows(spark.read.parquet(f"{path}/stamped"), "action", "amount")

@@ -44,32 +44,33 @@ def clock_timer_stream(stream: DataFrame, key: str, value: str, out_path: str, c
                        period_ms: int = MINUTE_MS):
     """Live form of :func:`clock_timer_sums`: keyed state with a processing-time timeout.
 
-    Each key's state holds (sum, count).  New rows add to it and set the timeout
-    to the next whole period of the wall clock; when it fires the state is
-    emitted with the firing time and cleared, even if no new rows came.
+    Each key's state holds its sum, count and due time: the end of the clock period
+    in which its first row came.  The sum is emitted at the due time, by the timeout
+    or with the first rows that come later, so steady input doesn't put it off.
     """
     ship_package(stream.sparkSession)
     out_schema = f"{key} string, emit_at_ms long, amount double, events long"
-    state_schema = "amount double, events long, has_amount boolean"
+    state_schema = "amount double, events long, has_amount boolean, due long"
 
     def on_key(keys: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        amount, events, has_amount, due = state.get if state.exists else (0.0, 0, False, 0)
+        if events and (state.hasTimedOut or now >= due):
+            yield pd.DataFrame({key: [keys[0]], "emit_at_ms": [due], "amount": [amount if has_amount else None],
+                                "events": [events]})
+            amount, events, has_amount = 0.0, 0, False
         if state.hasTimedOut:
-            amount, events, has_amount = state.get
             state.remove()
-            now = state.getCurrentProcessingTimeMs()
-            yield pd.DataFrame({key: [keys[0]], "emit_at_ms": [now - now % period_ms],
-                                "amount": [amount if has_amount else None], "events": [events]})
             return
-        amount, events, has_amount = state.get if state.exists else (0.0, 0, False)
+        if not events:
+            due = now - now % period_ms + period_ms
         for pdf in rows:
             values = pdf[value].dropna()
             amount += float(values.sum())
             has_amount = has_amount or len(values) > 0
             events += len(pdf)
-        state.update((amount, events, has_amount))
-        now = state.getCurrentProcessingTimeMs()
-        state.setTimeoutDuration(period_ms - now % period_ms)
-        yield pd.DataFrame({key: [], "emit_at_ms": [], "amount": [], "events": []})
+        state.update((amount, events, has_amount, due))
+        state.setTimeoutDuration(max(1, due - now))
 
     emitted = stream.groupBy(key).applyInPandasWithState(
         on_key, out_schema, state_schema, "append", GroupStateTimeout.ProcessingTimeTimeout)
@@ -93,14 +94,17 @@ def arrival_windows(df: DataFrame, key: str, value: str, clock_ms: str = "arriva
     Output: kind (tumbling, sliding or session), scope (``key`` or ``all``), ``key``
     (null in the ``all`` scope), window_start_ms, window_end_ms, events, amount.
     """
-    aggs = [F.count(F.lit(1)).alias("events"), F.sum(value).alias("amount")]
-    everyone = df.withColumn("__all", F.lit(None).cast("string"))
+    aggs = [F.sum("events").alias("events"), F.sum("amount").alias("amount")]
+    # Rows of one arrival time always share their windows, so they are summed up first.
+    summed = df.groupBy(key, clock_ms).agg(F.count(F.lit(1)).alias("events"), F.sum(value).alias("amount"))
+    everyone = summed.groupBy(clock_ms).agg(*aggs).withColumn("__all", F.lit(None).cast("string"))
     parts = []
-    for scope, keys, frame in ((key, [key], df), ("all", ["__all"], everyone)):
+    for scope, keys, frame in ((key, [key], summed), ("all", ["__all"], everyone)):
         tumbling = time_windows(frame, keys, clock_ms, size_ms, None, aggs)
         sliding = time_windows(frame, keys, clock_ms, slide_size_ms, slide_ms, aggs)
-        sessions = (assign_sessions(frame.withColumn("__k", F.coalesce(F.col(keys[0]), F.lit(""))),
-                                    ["__k"], clock_ms, gap_ms)
+        # Null stays a key of its own, apart from the empty text.
+        named = F.coalesce(F.concat(F.lit("="), F.col(keys[0])), F.lit(""))
+        sessions = (assign_sessions(frame.withColumn("__k", named), ["__k"], clock_ms, gap_ms)
                     .groupBy(keys[0], F.col("session_start").alias("window_start_ms"))
                     .agg(F.max("session_reach").alias("window_end_ms"), *aggs))
         for kind, res in (("tumbling", tumbling), ("sliding", sliding), ("session", sessions)):

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.functions.json import is_json_object
+from sluiceway.functions.json import is_json_object, json_string_array
 from sluiceway.functions.strings import split_drop_trailing, utf16_length, whitespace_tokens
 from sluiceway.operators.joins import asof_changelog_join, interval_join
 from sluiceway.operators.scan import chunk_of, last_values, prefix_scan, running_sum
@@ -20,14 +20,12 @@ from sluiceway.operators.windows import flag_late, time_windows
 
 def test_login_streaks_cross_month_end_and_ignore_repeated_days(spark):
     d = dt.date
-    rows = [("g1", d(2018, 2, 28)), ("g1", d(2018, 3, 1)), ("g1", d(2018, 3, 1)), ("g1", d(2018, 3, 2)),
-            ("g1", d(2018, 3, 4)), ("g1", d(2018, 3, 5)), ("g1", d(2018, 3, 6)), ("g1", d(2018, 3, 7)),
-            ("g2", d(2018, 3, 3)), ("g2", d(2018, 3, 1)), ("g2", d(2018, 3, 2)), ("g3", d(2018, 3, 1)),
-            ("g3", d(2018, 3, 2)), ("g3", None)]
-    df = spark.createDataFrame(rows, "guid string, day date")
-    got = sorted(tuple(r) for r in consecutive_days(df, "guid", "day", 3).collect())
-    assert got == [("g1", d(2018, 2, 28), d(2018, 3, 2), 3), ("g1", d(2018, 3, 4), d(2018, 3, 7), 4),
-                   ("g2", d(2018, 3, 1), d(2018, 3, 3), 3)]
+    # Made-up logins around the end of April.
+    rows = [("u7", d(2026, 4, 29)), ("u7", d(2026, 4, 30)), ("u7", d(2026, 5, 1)), ("u7", d(2026, 4, 30)),
+            ("u7", d(2026, 5, 20)), ("u7", d(2026, 5, 21)), ("u8", d(2026, 4, 30)), ("u8", d(2026, 5, 2)), ("u8", None)]
+    df = spark.createDataFrame(rows, "user string, day date")
+    got = [tuple(r) for r in consecutive_days(df, "user", "day", 3).collect()]
+    assert got == [("u7", d(2026, 4, 29), d(2026, 5, 1), 3)]
 
 
 def test_merge_intervals_gap_of_exactly_ten_minutes_starts_a_group(spark):
@@ -81,15 +79,33 @@ def test_changelog_lookup_applies_upserts_and_deletes(spark, max_bytes):
 
 
 def test_recent_values_and_subkey_totals(spark):
-    rows = [(1, "uid100", "view", "p", "c1", 1000.0), (2, "uid100", "view", "p", "c1", 1000.0),
-            (3, "uid100", "pay", "p", "c1", 2000.0), (4, "uid200", "view", "p", "c2", 1000.0)]
+    rows = [(1, "u7", "view", "north", "port", 12.5), (2, "u9", "cart", "north", "hill", 3.0),
+            (3, "u7", "cart", "north", "port", None), (4, "u7", "pay", "north", "port", 7.5)]
     df = spark.createDataFrame(rows, "seq long, user string, action string, province string, city string, amount double")
     recent = prefix_scan(df, ["user"], ["seq"], chunk_of("seq", 2), {"recent": last_values(F.col("action"), 2)})
-    got = {r["seq"]: r["recent"] for r in recent.collect()}
-    assert got == {1: ["view"], 2: ["view", "view"], 3: ["view", "pay"], 4: ["view"]}
-    income = prefix_scan(df, ["province", "city"], ["seq"], chunk_of("seq", 1),
-                         {"total": running_sum(F.col("amount"))})
-    assert [r["total"] for r in income.orderBy("seq").collect()] == [1000.0, 2000.0, 4000.0, 1000.0]
+    assert {r["seq"]: r["recent"] for r in recent.collect()} == {1: ["view"], 2: ["cart"], 3: ["view", "cart"], 4: ["cart", "pay"]}
+    income = prefix_scan(df, ["province", "city"], ["seq"], chunk_of("seq", 1), {"total": running_sum(F.col("amount"))})
+    assert [r["total"] for r in income.orderBy("seq").collect()] == [12.5, 3.0, 12.5, 20.0]
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"id":1}', True), (' {"a":{"b":[1]}} ', True), ('{"id":1}]', False), ('{"id":1}] junk', False), ('{"id":1}}', False),
+    ('{"id":1},{"id":2}', False), ("{'id':1}", False), ("[1]", False), ('"x"', False), ("", False), (None, False)])
+def test_only_one_whole_json_object_counts(spark, text, whole):
+    assert spark.createDataFrame([(text,)], "s string").select(is_json_object(F.col("s"))).first()[0] is whole
+
+
+def test_json_arrays_keep_nulls_and_reject_text(spark):
+    rows = [('{"tags":["a",null,2]}',), ('{"tags":"[\\"x\\"]"}',), ('{"tags":{"a":1}}',), ('{"x":1}',), ('{"tags":[]}',)]
+    got = spark.createDataFrame(rows, "s string").select(json_string_array(F.col("s"), "tags")).collect()
+    assert [r[0] for r in got] == [["a", "null", "2"], None, None, None, []]
+
+
+def test_windows_hold_for_every_64_bit_time(spark):
+    times = [1_700_000_000_000_000_001, 2 ** 63 - 1, -2 ** 63, 7000, None]
+    df = spark.createDataFrame([(t,) for t in times], "ts long")
+    got = {r["window_start_ms"] for r in time_windows(df, [], "ts", 5000, None, [F.count("*").alias("n")]).collect()}
+    assert got == {1_700_000_000_000_000_000, (2 ** 63 - 1) // 5000 * 5000, None, 5000}
 
 
 def test_string_helpers(spark):

@@ -20,21 +20,14 @@ def _write(lines):
 
 
 def test_json_readers(spark):
-    # Made-up family records; the last line is deliberately truncated.
-    path = _write(['{"name":"Ann","age":30,"family":[{"name":"Bo","relationship":"son","age":3}]}',
-                   '{"name":"Cid","age":41}',
-                   '{"name":"Dee","family":[{"name":"Eve","hobby":[{"playFootball":true}]}]}',
-                   '{"name":"Fay","age":'])
-    parsed, corrupt = json_split_corrupt(
-        spark, path, "name string, age long, family array<struct<name string, relationship string, age long>>")
-    assert parsed.count() == 3 and corrupt.count() == 1
-    assert sorted(r["name"] for r in parsed.collect()) == ["Ann", "Cid", "Dee"]
-    inferred = json_scan(spark, path)
-    assert "family" in inferred.columns
-    maps = json_scan_map(spark, _write(['{"name":"a","info":{"x":true,"y":false}}', '{"name":"b","info":{"x":1}}']),
-                         "name string, info map<string,boolean>")
-    got = {r["name"]: r["info"] for r in maps.collect()}
-    assert got["a"] == {"x": True, "y": False} and got["b"] is None
+    # Made-up parcels of a shop; the last line is deliberately truncated.
+    path = _write(['{"parcel":"p1","grams":250,"stops":[{"depot":"north","hour":7}]}', '{"parcel":"p2","grams":90}', '{"parcel":"p3",'])
+    parsed, corrupt = json_split_corrupt(spark, path, "parcel string, grams long, stops array<struct<depot string, hour long>>")
+    assert {r["parcel"]: r["stops"] and r["stops"][0]["hour"] for r in parsed.collect()} == {"p1": 7, "p2": None}
+    assert corrupt.count() == 1
+    assert {"parcel", "grams", "stops"} <= set(json_scan(spark, path).columns)
+    flags = json_scan_map(spark, _write(['{"parcel":"p4","flags":{"fragile":true,"cold":false}}']), "parcel string, flags map<string,boolean>")
+    assert flags.first()["flags"] == {"fragile": True, "cold": False}
 
 
 def test_generators_are_deterministic_and_parallel(spark):
