@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluiceway.llm.components import connected_components
-from sluiceway.llm.text import numbered, text_key
+from sluiceway.llm.text import numbered, slot, slots_of, text_key
 from sluiceway.session import reliable_checkpoint, ship_package
 from sluiceway.sources.tables import read_table
 
@@ -199,7 +199,8 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: float) -> DataFrame:
     named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = (docs.select(text_key(F.col(text)).alias("node"), F.col(text).alias("text"))
+    keyed = docs.select(text_key(F.col(text)).alias("node"), F.col(text).alias("text"))
+    texts = (keyed.join(slots_of(named, "node"), slot("node") == F.col("slot"), "left_semi")
              .join(named, "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
@@ -265,4 +266,9 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text: str = "text", thre
              .join(classes.withColumnsRenamed({"node": "__node", "component": "__class"}), "__node", "left")
              .groupBy(F.coalesce("__class", "__node").alias("__class")).agg(F.min("__first").alias("__first"))
              .select(F.col("__first.row").alias("__row")))
-    return keyed.join(first, "__row", "left_semi").drop("__row")
+    gone = reliable_checkpoint(keyed.select("__row").join(first, "__row", "left_anti"))
+    # Only rows that share a slot with one that goes are looked up; the rest stay where they are.
+    near = slots_of(gone, "__row")
+    clear = keyed.join(near, slot("__row") == F.col("slot"), "left_anti")
+    asked = keyed.join(near, slot("__row") == F.col("slot"), "left_semi").join(gone, "__row", "left_anti")
+    return clear.unionByName(asked).drop("__row")

@@ -46,3 +46,16 @@ def numbered(docs: DataFrame) -> DataFrame:
     path = scratch_path(docs.sparkSession, "numbered")
     docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
+
+
+# Keys are told apart roughly by this many slots; a table of all of them is small enough to broadcast.
+SLOTS = 1 << 19
+
+
+def slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+
+
+def slots_of(keys: DataFrame, key: str) -> DataFrame:
+    """(slot) of all ``keys``, at most SLOTS rows, to settle most rows of a join before any is shuffled."""
+    return F.broadcast(keys.select(slot(key).alias("slot")).distinct())
