@@ -8,9 +8,9 @@ the draws of all bands discard unlikely pairs, and the texts themselves decide:
 or more links them.  Linked texts form a class, also along chains.
 
 Exact copies are one text throughout, so a crowd of copies costs no pairs.  In a
-band's bucket each text meets the few next to it in one fixed order, and the
-bucket's first; small buckets are so compared in full.  Further rounds compare what
-is still apart, one text per class, until a round finds no link.  Large buckets are
+band's bucket each text meets the one before it in one fixed order, and the bucket's
+first; small buckets are compared in full.  Further rounds compare what is still
+apart with more neighbours, one text per class, until a round finds no link.  Large buckets are
 cut into parts that share the bucket's first text.
 
 Null texts count as empty, and all empty texts are copies of each other.  Texts of
@@ -121,35 +121,36 @@ class Sampler:
 
     def __init__(self) -> None:
         rng = np.random.default_rng(5)
-        self.seeds = rng.integers(1, 1 << 63, DRAWS, dtype=np.uint64) | np.uint64(1)
-        # Values of a gamma variable with shape 2, by 16 hash bits.
+        self.seeds = (rng.integers(1, 1 << 63, DRAWS, dtype=np.uint64) | np.uint64(1))[:, None]
+        # Two gamma variables with shape 2, each by 16 hash bits; the second one as its log.
         self.gamma = rng.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
+        self.log_gamma = np.log(rng.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
 
     def draw(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
         """One 32-bit value per draw, naming the shingle drawn and its weight's step."""
         best, named = None, None
+        draws = np.arange(DRAWS)
         # A slice at a time, so that a long text needs no more memory than a short one.
         for at in range(0, len(hashes), ROWS_AT_ONCE):
-            part = hashes[at:at + ROWS_AT_ONCE, None]
-            logs = np.log(weights[at:at + ROWS_AT_ONCE, None]).astype(np.float32)
-            z = (part ^ self.seeds) * MIX
+            part = hashes[at:at + ROWS_AT_ONCE]
+            logs = np.log(weights[at:at + ROWS_AT_ONCE]).astype(np.float32)
+            z = part ^ self.seeds
+            z *= MIX
             z ^= z >> np.uint64(31)
             z *= np.uint64(0xBF58476D1CE4E5B9)
-            r = self.gamma[z >> np.uint64(48)]
-            offset = ((z >> np.uint64(32)) & np.uint64(0xFFFF)).astype(np.float32)
-            offset *= np.float32(2.0 ** -16)
-            z ^= z >> np.uint64(30)
-            z *= np.uint64(0x94D049BB133111EB)
-            # A gamma variable with shape 2 is minus the log of two uniform ones.
-            u = (z >> np.uint64(40)).astype(np.float32) + np.float32(0.5)
-            u *= ((z >> np.uint64(16)) & np.uint64(0xFFFFFF)).astype(np.float32) + np.float32(0.5)
-            value = np.log(-np.log(np.minimum(u * np.float32(2.0 ** -48), np.float32(0.9999999))))
-            step = np.floor(logs / r + offset)
-            value -= r * (step - offset + 1)
-            low = value.argmin(axis=0)
-            draws = np.arange(DRAWS)
-            here = value[low, draws]
-            name = ((part[low, 0] + step[low, draws].astype(np.int64).view(np.uint64)) * MIX >> np.uint64(32)).astype(np.uint32)
+            bits = z.view(np.uint16).reshape(DRAWS, len(part), 4)
+            r = self.gamma.take(bits[..., 3])
+            offset = bits[..., 2] * np.float32(2.0 ** -16)
+            step = logs / r
+            step += offset
+            np.floor(step, out=step)
+            offset -= step
+            offset -= 1
+            offset *= r
+            offset += self.log_gamma.take(bits[..., 1])
+            low = offset.argmin(axis=1)
+            here = offset[draws, low]
+            name = ((part[low] + step[draws, low].astype(np.int64).view(np.uint64)) * MIX >> np.uint64(32)).astype(np.uint32)
             if best is None:
                 best, named = here, name
             else:
@@ -169,17 +170,21 @@ def signatures(docs: DataFrame, rarity, text: str) -> DataFrame:
     return drawn.groupBy("node").agg(F.any_value("draws").alias("draws"))
 
 
-def _partners(members: Column) -> Column:
-    """Pairs of a sorted array: each with the few before it and with the first."""
+def _partners(members: Column, most: int) -> Column:
+    """Pairs of a sorted array: each with the first and with the ``most`` before it; few members meet in full."""
+    reach = F.when(F.size(members) > NEIGHBOURS + 1, F.lit(most)).otherwise(F.lit(NEIGHBOURS))
     near = F.flatten(F.transform(members, lambda b, i: F.transform(
-        F.slice(members, F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS))),
+        F.slice(members, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, reach)),
         lambda a: F.struct(a.alias("a"), b.alias("b")))))
     first = F.transform(F.slice(members, 2, F.size(members)), lambda b: F.struct(members[0].alias("a"), b.alias("b")))
     return F.array_union(near, first)
 
 
 def candidate_pairs(nodes: DataFrame, salt: int) -> DataFrame:
-    """Pairs of ``nodes`` (node, draws) that share a band, ordered anew by ``salt``."""
+    """Pairs of ``nodes`` (node, draws) that share a band, ordered anew by ``salt``.
+
+    The first round (0) only joins up what large groups have in common, so it asks for fewer pairs.
+    """
     bands = F.array(*[F.xxhash64(F.lit(i), F.slice("draws", i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])
     held = nodes.where("draws is not null").select(
         F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node").alias("member"), F.explode(bands).alias("bucket"))
@@ -187,7 +192,7 @@ def candidate_pairs(nodes: DataFrame, salt: int) -> DataFrame:
     parts = (held.join(sizes, "bucket")
              .groupBy("bucket", F.pmod(F.col("member.at"), F.ceil(F.col("n") / PART_ROWS)).alias("part"))
              .agg(F.array_sort(F.array_distinct(F.concat(F.collect_list("member"), F.array(F.min("first"))))).alias("members")))
-    return (parts.select(F.explode(_partners(F.col("members.node"))).alias("pair"))
+    return (parts.select(F.explode(_partners(F.col("members.node"), NEIGHBOURS if salt else 1)).alias("pair"))
             .select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct())
 
 
@@ -224,12 +229,15 @@ def text_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILAR
     while True:
         pairs = reliable_checkpoint(_agreeing(candidate_pairs(apart, salt), apart))
         found = reliable_checkpoint(_verified(pairs, docs, text, rarity, threshold).select("a", "b"))
-        if found.isEmpty():
+        none = found.isEmpty()
+        if none and salt:
             break
-        links = found if links is None else links.unionByName(found)
-        classes = reliable_checkpoint(connected_components(links))
         # One text speaks for its class in the next round, another one each time.
         salt += 1
+        if none:
+            continue
+        links = found if links is None else links.unionByName(found)
+        classes = reliable_checkpoint(connected_components(links))
         labelled = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
         speakers = labelled.groupBy("component").agg(F.min(F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node", "draws")).alias("one"))
         apart = speakers.select("one.node", "one.draws")
