@@ -10,7 +10,8 @@ or more links them.  Linked texts form a class, also along chains.
 Exact copies are one text throughout, so a crowd of copies costs no pairs.  In a
 band's bucket each text meets the one before it in one fixed order, and the bucket's
 first; small buckets are compared in full.  Further rounds compare what is still
-apart with more neighbours, one text per class, until a round finds no link.  Large buckets are
+apart in large buckets with more neighbours, one text per class and bucket, until a
+round finds no link.  Large buckets are
 cut into parts that share the bucket's first text.
 
 Null texts count as empty, and all empty texts are copies of each other.  Texts of
@@ -180,14 +181,18 @@ def _partners(members: Column, most: int) -> Column:
     return F.array_union(near, first)
 
 
-def candidate_pairs(nodes: DataFrame, salt: int) -> DataFrame:
-    """Pairs of ``nodes`` (node, draws) that share a band, ordered anew by ``salt``.
+def band_members(nodes: DataFrame) -> DataFrame:
+    """(bucket, node) for every band of ``nodes`` (node, draws)."""
+    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("draws", i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])
+    return nodes.where("draws is not null").select("node", F.explode(bands).alias("bucket"))
+
 
-    The first round (0) only joins up what large groups have in common, so it asks for fewer pairs.
+def candidate_pairs(held: DataFrame, salt: int) -> DataFrame:
+    """Pairs of nodes that share a bucket of ``held`` (bucket, node), ordered anew by ``salt``.
+
+    The first round (0) only joins up what large buckets have in common, so it asks for fewer pairs.
     """
-    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("draws", i * BAND_ROWS + 1, BAND_ROWS)) for i in range(BANDS)])
-    held = nodes.where("draws is not null").select(
-        F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node").alias("member"), F.explode(bands).alias("bucket"))
+    held = held.select(F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node").alias("member"), "bucket")
     sizes = held.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("first")).where("n > 1")
     parts = (held.join(sizes, "bucket")
              .groupBy("bucket", F.pmod(F.col("member.at"), F.ceil(F.col("n") / PART_ROWS)).alias("part"))
@@ -196,6 +201,21 @@ def candidate_pairs(nodes: DataFrame, salt: int) -> DataFrame:
             .select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct())
 
 
+def _with_more_than(held: DataFrame, least: int) -> DataFrame:
+    large = held.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > least)
+    return held.join(large, "bucket", "left_semi")
+
+
+def _still_apart(held: DataFrame, classes: DataFrame | None, salt: int) -> DataFrame:
+    """What is left to compare: per bucket too large to have been compared in full, one node of each class."""
+    crowded = _with_more_than(held, NEIGHBOURS + 1)
+    if classes is not None:
+        labelled = crowded.join(classes, "node", "left")
+        crowded = (labelled.groupBy("bucket", F.coalesce("component", "node").alias("component"))
+                   .agg(F.min_by("node", F.xxhash64(F.lit(salt), "node")).alias("node")).select("node", "bucket"))
+    return reliable_checkpoint(_with_more_than(reliable_checkpoint(crowded), 1))
+
+
 def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("draws").alias(f"draws_{name}"))
     same = F.size(F.filter(F.zip_with("draws_a", "draws_b", lambda x, y: x == y), lambda s: s))
@@ -225,23 +245,18 @@ def text_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILAR
     ship_package(spark)
     rarity = spark.sparkContext.broadcast(word_rarity(docs, text))
     nodes = reliable_checkpoint(signatures(docs, rarity, text))
-    links, apart, salt = None, nodes, 0
-    while True:
-        pairs = reliable_checkpoint(_agreeing(candidate_pairs(apart, salt), apart))
-        found = reliable_checkpoint(_verified(pairs, docs, text, rarity, threshold).select("a", "b"))
-        none = found.isEmpty()
-        if none and salt:
+    held, classes, salt = band_members(nodes), None, 0
+    while salt == 0 or not held.isEmpty():
+        pairs = reliable_checkpoint(_agreeing(candidate_pairs(held, salt), nodes))
+        links = reliable_checkpoint(_verified(pairs, docs, text, rarity, threshold).select("a", "b"))
+        if not links.isEmpty():
+            known = links if classes is None else links.union(classes)
+            classes = reliable_checkpoint(connected_components(known))
+        elif salt:
             break
-        # One text speaks for its class in the next round, another one each time.
         salt += 1
-        if none:
-            continue
-        links = found if links is None else links.unionByName(found)
-        classes = reliable_checkpoint(connected_components(links))
-        labelled = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        speakers = labelled.groupBy("component").agg(F.min(F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node", "draws")).alias("one"))
-        apart = speakers.select("one.node", "one.draws")
-    return nodes.select("node", F.col("node").alias("component")).limit(0) if links is None else classes
+        held = _still_apart(held, classes, salt)
+    return nodes.select("node", F.col("node").alias("component")).limit(0) if classes is None else classes
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:

@@ -39,8 +39,6 @@ SAMPLES = 2
 # A unit is a run of letters or of signs with the spaces before it; longer ones are cut, which bounds the lattice.
 UNIT = re.compile(r" {0,8}(?:\w{1,64}|[^\w ]{1,64})| {1,64}")
 LEAST_MASS = 1e-7
-# Sums over segmentations are kept above this.
-LEAST_SUM = 1e-150
 
 
 class Vocabulary:
@@ -57,11 +55,10 @@ class Vocabulary:
         self.pieces = {model.id_to_piece(i): (i, scores[i]) for i in ids if not model.is_byte(i)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         # A space mark in the text itself must stay apart from a space.
-        self.pieces = {p.replace(SPACE, " "): (i, log, math.exp(log)) for p, (i, log) in self.pieces.items()}
+        self.pieces = {p.replace(SPACE, " "): (i, log) for p, (i, log) in self.pieces.items()}
         self.byte_log = min(scores.values()) - 2.0
-        self.longest = max(map(len, self.pieces))
         self.starts = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
-        self.content = {i: p.encode() for p, (i, _, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.content = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
@@ -71,11 +68,14 @@ class Vocabulary:
 class Lattices(dict):
     """Lattices of units, as arrays that all units share.  As a mapping it holds each unit's first node.
 
-    A node's edges carry cumulative probabilities: the chance of a piece times that
-    of all segmentations behind it.  So a random walk draws whole segmentations.
+    A node stands for what is left of a unit.  Its edges carry cumulative probabilities,
+    likely ones first: the chance of a piece times that of all segmentations behind it.
+    So a random walk draws whole segmentations.  Units with the same last letters share
+    the nodes of these.
     """
 
-    MOST = 1 << 18
+    MOST = 3 << 17
+    SHARED_LETTERS = 5
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -84,75 +84,76 @@ class Lattices(dict):
 
     def forget(self) -> None:
         self.clear()
-        # Per edge: node + cumulative probability, piece, next node (-1: the end), log-probability.
+        self.endings: dict[str, int] = {}
+        # Per node: its first edge, and the log of the sum over all its segmentations.
+        self.first, self.whole = array("q", [0]), array("d")
+        # Per edge: cumulative probability, piece, next node (-1: the end), log-probability.
         self.chance, self.piece, self.next, self.log = array("d"), array("i"), array("q"), array("d")
-        self.nodes = 0
 
     def __missing__(self, unit: str) -> int:
-        pieces, starts, byte = self.vocabulary.pieces, self.vocabulary.starts, self.vocabulary.bytes
-        size, spare, lifted = len(unit), 0, 0
-        behind, edges = [1.0] * (size + 1), [None] * size
+        size = len(unit)
+        nodes, sums = [-1] * (size + 1), [0.0] * (size + 1)
         for i in range(size - 1, -1, -1):
-            found, total = [], 0.0
-            for end in range(i + 1, size + 1):
-                part = unit[i:end]
-                if part not in starts:
-                    break
-                known = pieces.get(part)
-                if known:
-                    weight = known[2] * behind[end]
-                    total += weight
-                    found.append((weight, known[1], known[0], end))
-            if unit[i] not in pieces:
-                raw = unit[i].encode("utf-8", "surrogatepass")
-                log = self.vocabulary.byte_log * len(raw)
-                found.append((math.exp(log) * behind[i + 1], log, raw, i + 1))
-                total += found[-1][0]
-            behind[i], edges[i] = total, (total, found)
-            if total < LEAST_SUM:
-                # Only ratios count from here on.
-                lifted += 1
-                for j in range(i, min(size, i + self.vocabulary.longest) + 1):
-                    behind[j] /= LEAST_SUM
-        whole = math.log(behind[0]) + lifted * math.log(LEAST_SUM)
-        first = self.nodes
-        tails = []
-        for i, (total, found) in enumerate(edges):
-            reached = 0.0
-            for weight, log, piece, end in found:
-                reached += weight / total
-                goal = -1 if end == size else first + end
-                if isinstance(piece, bytes):
-                    # The other bytes of a character follow as nodes with one edge each.
-                    places = [first + size + spare + j for j in range(len(piece) - 1)]
-                    spare += len(places)
-                    tails += [(at, byte[b], to) for at, b, to in zip(places, piece[1:], places[1:] + [goal])]
-                    piece, goal = byte[piece[0]], places[0] if places else goal
-                self.chance.append(first + i + min(1.0, reached))
-                self.piece.append(piece)
-                self.next.append(goal)
-                # The first edge of a path also carries the sum over all paths.
-                self.log.append(log if i else log - whole)
-            self.chance[-1] = first + i + 1.0
-        for at, piece, goal in tails:
-            self.chance.append(at + 1.0)
-            self.piece.append(piece)
-            self.next.append(goal)
-            self.log.append(0.0)
-        self.nodes += size + spare
-        self[unit] = first
-        return first
+            ending = unit[i:] if size - i <= self.SHARED_LETTERS else None
+            node = self.endings.get(ending) if ending else None
+            if node is None:
+                node = self._add_node(unit, i, nodes, sums)
+                if ending:
+                    self.endings[ending] = node
+            nodes[i], sums[i] = node, self.whole[node]
+        self[unit] = nodes[0]
+        return nodes[0]
+
+    def _add_node(self, unit: str, i: int, nodes: list[int], sums: list[float]) -> int:
+        """The node of ``unit`` from letter ``i`` on, given those of all later letters."""
+        pieces, starts, byte = self.vocabulary.pieces, self.vocabulary.starts, self.vocabulary.bytes
+        node, base, found, raw = len(self.whole), sums[i + 1], [], b""
+        for end in range(i + 1, len(unit) + 1):
+            part = unit[i:end]
+            known = pieces.get(part)
+            if known:
+                found.append((math.exp(known[1] + sums[end] - base), known[0], nodes[end], known[1]))
+            elif part not in starts:
+                break
+        if unit[i] not in pieces:
+            raw = unit[i].encode("utf-8", "surrogatepass")
+            log = self.vocabulary.byte_log * len(raw)
+            found.append((math.exp(log), byte[raw[0]], node + 1 if len(raw) > 1 else nodes[i + 1], log))
+        found.sort(reverse=True)
+        total, reached = sum(f[0] for f in found), 0.0
+        for weight, piece, goal, log in found:
+            reached += weight / total
+            self._add_edge(reached, piece, goal, log)
+        self.chance[-1] = 1.0
+        self.first.append(len(self.chance))
+        self.whole.append(base + math.log(total))
+        # The other bytes of a character follow as nodes with one edge each.
+        for j in range(1, len(raw)):
+            self._add_edge(1.0, byte[raw[j]], node + j + 1 if j + 1 < len(raw) else nodes[i + 1], 0.0)
+            self.first.append(len(self.chance))
+            self.whole.append(0.0)
+        return node
+
+    def _add_edge(self, reached: float, piece: int, goal: int, log: float) -> None:
+        self.chance.append(reached)
+        self.piece.append(piece)
+        self.next.append(goal)
+        self.log.append(log)
 
     def walk(self, roots: np.ndarray, rng: np.random.Generator) -> tuple[list[np.ndarray], np.ndarray]:
         """One random segmentation per root: pieces by step (-1 after the end) and its log-probability."""
-        chance, piece = np.frombuffer(self.chance), np.frombuffer(self.piece, np.int32)
+        if not len(roots):
+            return [], np.zeros(0)
+        chance, piece, first = np.frombuffer(self.chance), np.frombuffer(self.piece, np.int32), np.frombuffer(self.first, np.int64)
         after, logs = np.frombuffer(self.next, np.int64), np.frombuffer(self.log)
-        at, total, steps = np.arange(len(roots)), np.zeros(len(roots)), []
+        at, total, steps = np.arange(len(roots)), -np.frombuffer(self.whole)[roots], []
         node = roots
         while len(at):
-            edge = np.searchsorted(chance, node + rng.random(len(node)), side="right")
-            # Rounding may step past a node's last edge.
-            edge = np.minimum(edge, np.searchsorted(chance, node + 1.0, side="left"))
+            edge, drawn = first[node], rng.random(len(node))
+            missed = np.flatnonzero(chance[edge] <= drawn)
+            while len(missed):
+                edge[missed] += 1
+                missed = missed[chance[edge[missed]] <= drawn[missed]]
             taken = np.full(len(roots), -1, np.int32)
             taken[at] = piece[edge]
             steps.append(taken)
@@ -162,14 +163,13 @@ class Lattices(dict):
             at, node = at[going], node[going]
         return steps, total
 
-
     def walk_apart(self, root: int, barred: list[np.ndarray], rng: np.random.Generator) -> tuple[np.ndarray, float]:
         """One random segmentation of a unit that is none of ``barred``, and its log-probability."""
         def edges(node: int) -> range:
-            return range(bisect_right(self.chance, node), bisect_right(self.chance, node + 1.0))
+            return range(self.first[node], self.first[node + 1])
 
         def odds(edge: int, node: int) -> float:
-            return self.chance[edge] - max(float(node), self.chance[edge - 1] if edge else 0.0)
+            return self.chance[edge] - (self.chance[edge - 1] if edge > self.first[node] else 0.0)
 
         # Per barred path that agrees so far: its pieces, and the probability of its rest from each step on.
         paths = []
@@ -180,7 +180,7 @@ class Lattices(dict):
                 steps.append(odds(edge, node))
                 node = self.next[edge]
             paths.append((pieces.tolist(), np.cumprod(steps[::-1])[::-1].tolist()))
-        node, total, taken = root, 0.0, []
+        node, total, taken = root, -self.whole[root], []
         while node >= 0:
             open_edges, step = edges(node), len(taken)
             left = [max(0.0, odds(e, node) - sum(rest[step] for pieces, rest in paths if pieces[step] == self.piece[e]))
