@@ -24,6 +24,7 @@ import os
 import re
 from array import array
 from bisect import bisect_right
+from itertools import accumulate
 from typing import Iterator
 
 import numpy as np
@@ -75,7 +76,7 @@ class Lattices(dict):
     """
 
     MOST = 3 << 17
-    SHARED_LETTERS = 5
+    SHARED_LETTERS = 7
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -119,27 +120,27 @@ class Lattices(dict):
             raw = unit[i].encode("utf-8", "surrogatepass")
             log = self.vocabulary.byte_log * len(raw)
             found.append((math.exp(log), byte[raw[0]], node + 1 if len(raw) > 1 else nodes[i + 1], log))
-        found.sort(reverse=True)
-        total, reached = sum(f[0] for f in found), 0.0
-        for weight, piece, goal, log in found:
-            reached += weight / total
-            self._add_edge(reached, piece, goal, log)
+        if len(found) > 1:
+            found.sort(reverse=True)
+        weights, ids, goals, logs = zip(*found)
+        total = sum(weights)
+        self.chance.extend([w / total for w in accumulate(weights)])
         self.chance[-1] = 1.0
+        self.piece.extend(ids)
+        self.next.extend(goals)
+        self.log.extend(logs)
         self.first.append(len(self.chance))
         self.whole.append(base + math.log(total))
         # The other bytes of a character follow as nodes with one edge each.
         for j in range(1, len(raw)):
-            self._add_edge(1.0, byte[raw[j]], node + j + 1 if j + 1 < len(raw) else nodes[i + 1], 0.0)
+            self.chance.append(1.0)
+            self.piece.append(byte[raw[j]])
+            self.next.append(node + j + 1 if j + 1 < len(raw) else nodes[i + 1])
+            self.log.append(0.0)
             self.first.append(len(self.chance))
             self.whole.append(0.0)
         return node
 
-    def _add_edge(self, reached: float, piece: int, goal: int, log: float) -> None:
-        self.chance.append(reached)
-        self.piece.append(piece)
-        self.next.append(goal)
-        self.log.append(log)
-
     def walk(self, roots: np.ndarray, rng: np.random.Generator) -> tuple[list[np.ndarray], np.ndarray]:
         """One random segmentation per root: pieces by step (-1 after the end) and its log-probability."""
         if not len(roots):
