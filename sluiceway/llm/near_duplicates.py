@@ -8,8 +8,8 @@ the draws of all bands discard unlikely pairs, and the texts themselves decide:
 or more links them.  Linked texts form a class, also along chains.
 
 Exact copies are one text throughout, so a crowd of copies costs no pairs.  In a
-band's bucket each text meets the one before it in one fixed order, and the bucket's
-first; small buckets are compared in full.  Further rounds compare what is still
+band's bucket each text meets the first one in a fixed order; small buckets are
+compared in full.  Further rounds compare what is still
 apart in large buckets with more neighbours, one text per class and bucket, until a
 round finds no link.  Large buckets are
 cut into parts that share the bucket's first text.
@@ -190,14 +190,14 @@ def band_members(nodes: DataFrame) -> DataFrame:
 def candidate_pairs(held: DataFrame, salt: int) -> DataFrame:
     """Pairs of nodes that share a bucket of ``held`` (bucket, node), ordered anew by ``salt``.
 
-    The first round (0) only joins up what large buckets have in common, so it asks for fewer pairs.
+    In the first round (0) members of a large bucket only meet its first, which joins up most of a crowd.
     """
     held = held.select(F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node").alias("member"), "bucket")
     sizes = held.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("first")).where("n > 1")
     parts = (held.join(sizes, "bucket")
              .groupBy("bucket", F.pmod(F.col("member.at"), F.ceil(F.col("n") / PART_ROWS)).alias("part"))
              .agg(F.array_sort(F.array_distinct(F.concat(F.collect_list("member"), F.array(F.min("first"))))).alias("members")))
-    return (parts.select(F.explode(_partners(F.col("members.node"), NEIGHBOURS if salt else 1)).alias("pair"))
+    return (parts.select(F.explode(_partners(F.col("members.node"), NEIGHBOURS if salt else 0)).alias("pair"))
             .select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct())
 
 
@@ -219,7 +219,16 @@ def _still_apart(held: DataFrame, classes: DataFrame | None, salt: int) -> DataF
 def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("draws").alias(f"draws_{name}"))
     same = F.size(F.filter(F.zip_with("draws_a", "draws_b", lambda x, y: x == y), lambda s: s))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(same >= LEAST_AGREEMENT * DRAWS).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", same.alias("same")).where(F.col("same") >= LEAST_AGREEMENT * DRAWS)
+
+
+def _between_classes(pairs: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The pairs whose ends are not in one class yet; comparing the others would change nothing."""
+    if classes is None:
+        return pairs
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: float) -> DataFrame:
@@ -247,12 +256,16 @@ def text_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILAR
     nodes = reliable_checkpoint(signatures(docs, rarity, text))
     held, classes, salt = band_members(nodes), None, 0
     while salt == 0 or not held.isEmpty():
-        pairs = reliable_checkpoint(_agreeing(candidate_pairs(held, salt), nodes))
-        links = reliable_checkpoint(_verified(pairs, docs, text, rarity, threshold).select("a", "b"))
-        if not links.isEmpty():
-            known = links if classes is None else links.union(classes)
-            classes = reliable_checkpoint(connected_components(known))
-        elif salt:
+        pairs, linked = reliable_checkpoint(_agreeing(candidate_pairs(held, salt), nodes)), False
+        # Each text's likeliest partner comes first; most other pairs then lie within a class and need no texts.
+        likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")).select("a", "b")
+        for some in (likeliest, pairs.select("a", "b")):
+            asked = reliable_checkpoint(_between_classes(some, classes))
+            links = reliable_checkpoint(_verified(asked, docs, text, rarity, threshold).select("a", "b"))
+            if not links.isEmpty():
+                linked = True
+                classes = reliable_checkpoint(connected_components(links if classes is None else links.union(classes)))
+        if salt and not linked:
             break
         salt += 1
         held = _still_apart(held, classes, salt)
