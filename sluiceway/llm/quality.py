@@ -5,6 +5,9 @@ A policy is a version name and the set of rules that reject, so a new policy is
 bitwise test of stored ledgers, without reading the texts again.  ``ablation``
 reports from ledgers alone what each rule of a policy adds.
 
+Abusive texts are found by a list of English insults and, in any language, by word
+beginnings that ``learn_abusive_terms`` finds far more often in texts labelled toxic.
+
 All work is done by SQL functions.  Rows never meet each other, so a hot source or
 repeated rows change nothing.  Null and empty texts have no words and fail
 ``few_words``; extra columns of the input pass through.
@@ -12,6 +15,7 @@ repeated rows change nothing.  Null and empty texts have no words and fail
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +30,12 @@ INSULTS = ("bastard", "clown", "creep", "disgusting", "dumbass", "garbage", "idi
            "worthless")
 SYMBOLS = "#*$%&|<>"
 REPEAT_WIDTH = 8
+# Abusive terms are word beginnings of so many letters, learned from at most so many labelled texts.
+TERM_LETTERS = 4
+LABELLED_TEXTS = 20_000
+# A term occurs in so many toxic texts, and in so many times as large a share of them as of the others.
+TERM_TEXTS, TERM_RATIO = 3, 20
+MOST_TERMS = 1000
 
 
 def _rules() -> dict[str, Column]:
@@ -39,12 +49,13 @@ def _rules() -> dict[str, Column]:
         "shouting": 2 * c("n_capitals") > c("word_chars"),
         "stutter": 5 * c("n_stutters") > n,
         "abusive_words": c("n_insults") > 0,
+        "abusive_terms": 100 * c("n_abusive") > n,
     }
 
 
 # Bit order of the ledger.  Append new rules; never reorder stored ones.
 RULE_NAMES = ("few_words", "repeated_windows", "symbols", "duplicate_lines", "word_length", "shouting",
-              "stutter", "abusive_words")
+              "stutter", "abusive_words", "abusive_terms")
 
 
 @dataclass(frozen=True)
@@ -60,7 +71,7 @@ class Policy:
 
 
 BASE = Policy("base", ("few_words", "repeated_windows"))
-STANDARD = Policy("standard-1")
+STANDARD = Policy("standard-2")
 
 
 def _covered(hashes: Column) -> Column:
@@ -85,7 +96,36 @@ def _stutters(tokens: Column) -> Column:
                                       lambda a, b: a == b), lambda same: same))
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def learn_abusive_terms(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> list[str]:
+    """Word beginnings typical of texts that ``labels`` (key, toxic) calls toxic; none without such texts.
+
+    The labelled sample and the list of terms are bounded, whatever the number of documents.
+    """
+    sample = (labels.where(F.col("toxic").isNotNull() & F.col(key).isNotNull())
+              .select(key, (F.col("toxic") != 0).cast("bigint").alias("toxic")).distinct()
+              .orderBy(F.xxhash64(key), key, "toxic").limit(LABELLED_TEXTS))
+    letters = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+")
+    begins = F.array_distinct(F.transform(letters, lambda w: F.substring(w, 1, TERM_LETTERS)))
+    # An empty term stands for the text itself, so that its counts are those of all texts.
+    found = (docs.select(key, text).join(F.broadcast(sample), key)
+             .select("toxic", F.explode(F.array_union(begins, F.array(F.lit("")))).alias("term"))
+             .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+    whole = found.where("term = ''").select(F.col("bad").alias("all_bad"), F.col("good").alias("all_good"))
+    typical = (F.col("bad") * F.col("all_good") >= TERM_RATIO * (F.col("good") + 0.5) * F.col("all_bad"))
+    terms = (found.where((F.col("term") != "") & (F.col("bad") >= TERM_TEXTS)).join(F.broadcast(whole), typical)
+             .orderBy(F.desc("bad"), "term").limit(MOST_TERMS))
+    return [row["term"] for row in terms.select("term").collect()]
+
+
+def _count_terms(lowered: Column, terms: list[str]) -> Column:
+    """Words that begin with one of ``terms``; terms of fewer letters are whole words."""
+    if not terms:
+        return F.lit(0)
+    ends = [re.escape(t) + ("" if len(t) == TERM_LETTERS else r"(?!\p{L})") for t in terms]
+    return F.regexp_count(lowered, F.lit(rf"(?<!\p{{L}})(?:{'|'.join(ends)})"))
+
+
+def measure(docs: DataFrame, text: str = "text", terms: list[str] | None = None) -> DataFrame:
     """Add the measurements that the rules use, all as bigint."""
     value = F.coalesce(F.col(text), F.lit(""))
     ink = F.translate(value, WHITE_SPACE, "")
@@ -100,6 +140,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "word_chars": F.length(ink).cast("bigint"),
         "n_symbols": dropped(SYMBOLS).cast("bigint"),
         "n_capitals": dropped("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("bigint"),
+        "n_abusive": _count_terms(F.lower(value), terms or []).cast("bigint"),
         "n_insults": F.regexp_count(F.lower(value), F.lit(rf"\b(?:{'|'.join(INSULTS)})\b")).cast("bigint"),
     })
     return found.withColumns({
@@ -108,7 +149,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop("__words", "__lines")
 
 
-def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
+def rule_ledger(docs: DataFrame, text: str = "text", terms: list[str] | None = None) -> DataFrame:
     """Add the measurements and ``failures``, a bigint with bit i set if rule i fails."""
     rules = _rules()
     bits = [F.when(rules[name], F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
@@ -116,7 +157,7 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)
-    return measure(docs, text).withColumn("failures", total)
+    return measure(docs, text, terms).withColumn("failures", total)
 
 
 def fails(policy: Policy) -> Column:
@@ -142,7 +183,8 @@ def ablation(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, failure bits and verdict under the standard policy."""
-    ledger = rule_ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ledger = rule_ledger(docs, terms=learn_abusive_terms(docs, read_table(spark, folder, "labels")))
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         fails(BASE).alias("base_failed"), (~(fails(BASE) | fails(STANDARD))).alias("kept"),

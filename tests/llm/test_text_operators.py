@@ -74,6 +74,18 @@ def test_quality_ablation_counts_single_rejections(docs):
         assert r["only_this_rule"] == sum(x["failures"] == bit for x in rows)
 
 
+def test_abusive_terms_are_learned_from_labels(spark):
+    # "zorgl..." is a made-up insult.
+    rows = [(i, prose(i, 40) + (f" zorgl{'abcde'[i % 5]}!" if i % 4 == 0 else "")) for i in range(80)] + [(80, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)] + [(None, 1), (61, None), (80, 0)], "doc_id bigint, toxic int")
+    terms = quality.learn_abusive_terms(docs, labels)
+    assert terms == ["zorg"]
+    found = by_id(quality.rule_ledger(docs, terms=terms))
+    assert all(found[i]["n_abusive"] == (i % 4 == 0) for i in range(80)) and found[80]["n_abusive"] == 0
+    assert quality.learn_abusive_terms(docs, labels.limit(0)) == []
+
+
 def test_url_rules_longest_wins(spark):
     listed = ["http://A.example.org/es/1", "https://example.org/en/12?x", "http://org/", "http://notorg/a", None, "no url",
               "http://shop.com/fr/#a", "http://shop.com", "x://b.c.com/de/"]
