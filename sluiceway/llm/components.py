@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from sluiceway.session import reliable_checkpoint
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node that hangs on none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs + holds > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the smallest node names the component.
 
@@ -16,18 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     path, and a node with very many links is only ever summed up by its minimum.
     """
     edges = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    while not _is_settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         wide = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = wide.groupBy("a").agg(F.min("b").alias("low"))
         hung = wide.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = reliable_checkpoint(hung.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
-        state = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if state == before:
-            break
-        before = state
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

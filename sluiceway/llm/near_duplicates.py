@@ -222,13 +222,17 @@ def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", same.alias("same")).where(F.col("same") >= LEAST_AGREEMENT * DRAWS)
 
 
-def _between_classes(pairs: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """The pairs whose ends are not in one class yet; comparing the others would change nothing."""
-    if classes is None:
-        return pairs
-    side = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
-    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+def _still_open(pairs: DataFrame, asked: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``pairs`` not ``asked`` yet whose ends the ``links`` found don't join within two steps.
+
+    Each text has at most one link to an ``a`` before it, so following it twice leads most of a crowd to one text.
+    """
+    up = links.select(F.col("b").alias("node"), F.col("a").alias("up"))
+    top = (up.join(links.select(F.col("b").alias("up"), F.col("a").alias("top")), "up", "left")
+           .select("node", F.coalesce("top", "up").alias("top")))
+    side = lambda name: top.select(F.col("node").alias(name), F.col("top").alias(f"top_{name}"))
+    return (pairs.join(asked, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("top_a", "a") != F.coalesce("top_b", "b")).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: float) -> DataFrame:
@@ -256,16 +260,15 @@ def text_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILAR
     nodes = reliable_checkpoint(signatures(docs, rarity, text))
     held, classes, salt = band_members(nodes), None, 0
     while salt == 0 or not held.isEmpty():
-        pairs, linked = reliable_checkpoint(_agreeing(candidate_pairs(held, salt), nodes)), False
-        # Each text's likeliest partner comes first; most other pairs then lie within a class and need no texts.
-        likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")).select("a", "b")
-        for some in (likeliest, pairs.select("a", "b")):
-            asked = reliable_checkpoint(_between_classes(some, classes))
-            links = reliable_checkpoint(_verified(asked, docs, text, rarity, threshold).select("a", "b"))
-            if not links.isEmpty():
-                linked = True
-                classes = reliable_checkpoint(connected_components(links if classes is None else links.union(classes)))
-        if salt and not linked:
+        pairs = reliable_checkpoint(_agreeing(candidate_pairs(held, salt), nodes))
+        # Each text's likeliest partner comes first; most other pairs are then joined already and need no texts.
+        likeliest = reliable_checkpoint(pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")).select("a", "b"))
+        links = reliable_checkpoint(_verified(likeliest, docs, text, rarity, threshold).select("a", "b"))
+        others = reliable_checkpoint(_still_open(pairs.select("a", "b"), likeliest, links))
+        links = reliable_checkpoint(links.union(_verified(others, docs, text, rarity, threshold).select("a", "b")))
+        if not links.isEmpty():
+            classes = reliable_checkpoint(connected_components(links if classes is None else links.union(classes)))
+        elif salt:
             break
         salt += 1
         held = _still_apart(held, classes, salt)
