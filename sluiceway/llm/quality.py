@@ -106,11 +106,10 @@ def learn_abusive_terms(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
               .orderBy(F.xxhash64(key), key, "toxic").limit(LABELLED_TEXTS))
     letters = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}]+")
     begins = F.array_distinct(F.transform(letters, lambda w: F.substring(w, 1, TERM_LETTERS)))
-    # An empty term stands for the text itself, so that its counts are those of all texts.
     found = (docs.select(key, text).join(F.broadcast(sample), key)
-             .select("toxic", F.explode(F.array_union(begins, F.array(F.lit("")))).alias("term"))
+             .select("toxic", F.explode(begins).alias("term"))
              .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    whole = found.where("term = ''").select(F.col("bad").alias("all_bad"), F.col("good").alias("all_good"))
+    whole = sample.agg(F.sum("toxic").alias("all_bad"), F.sum(1 - F.col("toxic")).alias("all_good"))
     typical = (F.col("bad") * F.col("all_good") >= TERM_RATIO * (F.col("good") + 0.5) * F.col("all_bad"))
     terms = (found.where((F.col("term") != "") & (F.col("bad") >= TERM_TEXTS)).join(F.broadcast(whole), typical)
              .orderBy(F.desc("bad"), "term").limit(MOST_TERMS))
