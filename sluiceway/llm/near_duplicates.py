@@ -7,12 +7,12 @@ weighted Jaccard similarity.  Texts that agree in a band of draws are candidates
 the draws of all bands discard unlikely pairs, and the texts themselves decide: 0.8
 or more links them.  Linked texts form a class, also along chains.
 
-Exact copies are one text throughout, so a crowd of copies costs no pairs.  In a
-band's bucket each text meets the first one in a fixed order; small buckets are
-compared in full.  Further rounds compare what is still
-apart in large buckets with more neighbours, one text per class and bucket, until a
-round finds no link.  Large buckets are
-cut into parts that share the bucket's first text.
+Exact copies are one text throughout, so a crowd of copies costs no pairs.  Small
+buckets are compared in full.  In a large one each text first meets the bucket's first,
+which joins up most of a crowd of near copies.  Then all texts of large buckets are
+joined exactly: two texts can only be similar enough if they share one of their rarest
+shingles, so each is filed under those, and every pair of different classes that meets
+there and can still reach the threshold is compared.
 
 Null texts count as empty, and all empty texts are copies of each other.  Texts of
 one to four words are one shingle.  Letter case matters not.
@@ -43,8 +43,13 @@ LEAST_AGREEMENT = 0.5
 # Words with an own rarity; all others count as the rarest of these.
 COMMON_WORDS = 1 << 16
 RARITY_LEVELS = 255
-NEIGHBOURS = 4
+# Buckets of more texts than this are large.
+SMALL_BUCKET = 5
 PART_ROWS = 512
+# Shingles are told apart by so many bits when their texts are counted.
+COUNT_BITS = 22
+# Sums of the same weights in another order may differ by this share.
+ROUNDING = 1e-9
 ROWS_AT_ONCE = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -171,14 +176,11 @@ def signatures(docs: DataFrame, rarity, text: str) -> DataFrame:
     return drawn.groupBy("node").agg(F.any_value("draws").alias("draws"))
 
 
-def _partners(members: Column, most: int) -> Column:
-    """Pairs of a sorted array: each with the first and with the ``most`` before it; few members meet in full."""
-    reach = F.when(F.size(members) > NEIGHBOURS + 1, F.lit(most)).otherwise(F.lit(NEIGHBOURS))
-    near = F.flatten(F.transform(members, lambda b, i: F.transform(
-        F.slice(members, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, reach)),
-        lambda a: F.struct(a.alias("a"), b.alias("b")))))
-    first = F.transform(F.slice(members, 2, F.size(members)), lambda b: F.struct(members[0].alias("a"), b.alias("b")))
-    return F.array_union(near, first)
+def _partners(members: Column) -> Column:
+    """Pairs of an array: few members meet in full, many only meet the first."""
+    reach = F.when(F.size(members) > SMALL_BUCKET, F.lit(1)).otherwise(F.lit(SMALL_BUCKET))
+    return F.flatten(F.transform(members, lambda b, i: F.transform(
+        F.slice(members, 1, F.least(i, reach)), lambda a: F.struct(a.alias("a"), b.alias("b")))))
 
 
 def band_members(nodes: DataFrame) -> DataFrame:
@@ -187,39 +189,22 @@ def band_members(nodes: DataFrame) -> DataFrame:
     return nodes.where("draws is not null").select("node", F.explode(bands).alias("bucket"))
 
 
-def candidate_pairs(held: DataFrame, salt: int) -> DataFrame:
-    """Pairs of nodes that share a bucket of ``held`` (bucket, node), ordered anew by ``salt``.
-
-    In the first round (0) members of a large bucket only meet its first, which joins up most of a crowd.
-    """
-    held = held.select(F.struct(F.xxhash64(F.lit(salt), "node").alias("at"), "node").alias("member"), "bucket")
+def candidate_pairs(held: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a bucket of ``held`` (bucket, node); in a large bucket, pairs with its first."""
+    held = held.select(F.struct(F.xxhash64("node").alias("at"), "node").alias("member"), "bucket")
     sizes = held.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("first")).where("n > 1")
     parts = (held.join(sizes, "bucket")
              .groupBy("bucket", F.pmod(F.col("member.at"), F.ceil(F.col("n") / PART_ROWS)).alias("part"))
              .agg(F.array_sort(F.array_distinct(F.concat(F.collect_list("member"), F.array(F.min("first"))))).alias("members")))
-    return (parts.select(F.explode(_partners(F.col("members.node"), NEIGHBOURS if salt else 0)).alias("pair"))
+    return (parts.select(F.explode(_partners(F.col("members.node"))).alias("pair"))
             .select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b")).distinct())
 
 
-def _with_more_than(held: DataFrame, least: int) -> DataFrame:
-    large = held.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > least)
-    return held.join(large, "bucket", "left_semi")
-
-
-def _still_apart(held: DataFrame, classes: DataFrame | None, salt: int) -> DataFrame:
-    """What is left to compare: per bucket too large to have been compared in full, one node of each class."""
-    crowded = _with_more_than(held, NEIGHBOURS + 1)
-    if classes is not None:
-        labelled = crowded.join(classes, "node", "left")
-        crowded = (labelled.groupBy("bucket", F.coalesce("component", "node").alias("component"))
-                   .agg(F.min_by("node", F.xxhash64(F.lit(salt), "node")).alias("node")).select("node", "bucket"))
-    return reliable_checkpoint(_with_more_than(reliable_checkpoint(crowded), 1))
-
-
-def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _agreement(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``pairs`` with ``same``, the number of equal draws."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("draws").alias(f"draws_{name}"))
     same = F.size(F.filter(F.zip_with("draws_a", "draws_b", lambda x, y: x == y), lambda s: s))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", same.alias("same")).where(F.col("same") >= LEAST_AGREEMENT * DRAWS)
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", same.alias("same"))
 
 
 def _still_open(pairs: DataFrame, asked: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,11 +220,15 @@ def _still_open(pairs: DataFrame, asked: DataFrame, links: DataFrame) -> DataFra
             .where(F.coalesce("top_a", "a") != F.coalesce("top_b", "b")).select("a", "b"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: float) -> DataFrame:
-    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _texts_of(named: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """(node, text) of the nodes ``named``, once each."""
     keyed = docs.select(text_key(F.col(text)).alias("node"), F.col(text).alias("text"))
-    texts = (keyed.join(slots_of(named, "node"), slot("node") == F.col("slot"), "left_semi")
-             .join(named, "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
+    return (keyed.join(slots_of(named, "node"), slot("node") == F.col("slot"), "left_semi")
+            .join(named, "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: float) -> DataFrame:
+    texts = _texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), docs, text)
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,27 +241,100 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, rarity, threshold: f
     return both.mapInPandas(compare, "a string, b string, similarity double").where(F.col("similarity") >= threshold)
 
 
+def _shingle_levels(texts: DataFrame, rarity) -> np.ndarray:
+    """By the low bits of a shingle, how many of ``texts`` hold it: 0 for one text, else the logarithm."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler, seen = Shingler(rarity.value), np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for value in batch["text"]:
+                seen[(shingler.shingles(value)[0] & np.uint64(len(seen) - 1)).view(np.int64)] += 1
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"at": at, "n": seen[at]})
+
+    found = texts.select("text").mapInPandas(count, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    levels = np.zeros(1 << COUNT_BITS, np.uint8)
+    levels[found["at"].to_numpy(np.int64)] = np.ceil(4 * np.log2(found["n"].to_numpy(float)))
+    return levels
+
+
+def similar_candidates(texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Every pair of ``texts`` (node, component, text) of different components that can reach the threshold.
+
+    Shingles are put in one order, rare ones first.  Two texts can share no more than what follows
+    their first common shingle in either, and that must suffice for the threshold.
+    """
+    levels = texts.sparkSession.sparkContext.broadcast(_shingle_levels(texts, rarity))
+
+    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(rarity.value)
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                rows = []
+                for node, component, value in batch[["node", "component", "text"]][at:at + 256].itertuples(index=False):
+                    hashes, weights = shingler.shingles(value)
+                    level = levels.value[(hashes & np.uint64(len(levels.value) - 1)).view(np.int64)]
+                    order = np.lexsort((hashes, level))
+                    rest = np.cumsum(weights[order][::-1])[::-1]
+                    # A shingle that no other text holds leads to no pair.
+                    head = np.flatnonzero((rest >= threshold * (1 - ROUNDING) * rest[:1]) & (level[order] > 0))
+                    rows.append(pd.DataFrame({"shingle": hashes[order][head].view(np.int64), "node": node, "component": component,
+                                              "whole": rest[:1].sum(), "rest": rest[head]}))
+                yield pd.concat(rows)
+
+    filed = reliable_checkpoint(texts.select("node", "component", "text").mapInPandas(
+        file, "shingle bigint, node string, component string, whole double, rest double"))
+    needed = threshold / (1 + threshold) * (1 - ROUNDING)
+    # The lighter text of a pair must have this much left.
+    light = F.col("rest") >= 2 * needed * F.col("whole")
+    met = (filed.groupBy("shingle").agg(F.count_if(light).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+           .where("n > 0 and low < high").select("shingle", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts")))
+    # A common shingle is spread: its lighter texts are dealt into parts, and each part meets all others.
+    a = (filed.where(light).join(met, "shingle").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+         .drop("parts").alias("a"))
+    b = filed.join(met, "shingle").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts").alias("b")
+    reach = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") == F.col("b.part"))
+             & (F.col("a.component") != F.col("b.component"))
+             & (F.struct("a.whole", "a.node") < F.struct("b.whole", "b.node"))
+             & (F.least("a.rest", "b.rest") >= needed * (F.col("a.whole") + F.col("b.whole"))))
+    return a.join(b, reach).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+
+
 def text_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """(node, component) for every distinct text that is linked to another one."""
     spark = docs.sparkSession
     ship_package(spark)
     rarity = spark.sparkContext.broadcast(word_rarity(docs, text))
     nodes = reliable_checkpoint(signatures(docs, rarity, text))
-    held, classes, salt = band_members(nodes), None, 0
-    while salt == 0 or not held.isEmpty():
-        pairs = reliable_checkpoint(_agreeing(candidate_pairs(held, salt), nodes))
-        # Each text's likeliest partner comes first; most other pairs are then joined already and need no texts.
-        likeliest = reliable_checkpoint(pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")).select("a", "b"))
-        links = reliable_checkpoint(_verified(likeliest, docs, text, rarity, threshold).select("a", "b"))
-        others = reliable_checkpoint(_still_open(pairs.select("a", "b"), likeliest, links))
-        links = reliable_checkpoint(links.union(_verified(others, docs, text, rarity, threshold).select("a", "b")))
+    verified = lambda pairs: reliable_checkpoint(_verified(pairs, docs, text, rarity, threshold).select("a", "b"))
+    held = band_members(nodes)
+    pairs = reliable_checkpoint(_agreement(candidate_pairs(held), nodes).where(F.col("same") >= LEAST_AGREEMENT * DRAWS))
+    # Each text's likeliest partner comes first; most other pairs are then joined already and need no texts.
+    likeliest = reliable_checkpoint(pairs.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a")).select("a", "b"))
+    links = verified(likeliest)
+    links = links.union(verified(reliable_checkpoint(_still_open(pairs.select("a", "b"), likeliest, links))))
+    classes = reliable_checkpoint(connected_components(links))
+
+    large = held.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BUCKET)
+    crowded = reliable_checkpoint(held.join(large, "bucket", "left_semi").select("node").distinct()
+                                  .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    if crowded.isEmpty():
+        return classes
+    texts = _texts_of(crowded.select("node"), docs, text).join(crowded, "node")
+    pairs = reliable_checkpoint(_agreement(similar_candidates(texts, rarity, threshold), nodes))
+    both = pairs.union(pairs.select("b", "a", "same"))
+    likeliest = (both.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    for asked in (lambda: likeliest, lambda: _apart(pairs.select("a", "b"), classes)):
+        links = verified(reliable_checkpoint(asked()))
         if not links.isEmpty():
-            classes = reliable_checkpoint(connected_components(links if classes is None else links.union(classes)))
-        elif salt:
-            break
-        salt += 1
-        held = _still_apart(held, classes, salt)
-    return nodes.select("node", F.col("node").alias("component")).limit(0) if classes is None else classes
+            classes = reliable_checkpoint(connected_components(links.union(classes)))
+    return classes
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:

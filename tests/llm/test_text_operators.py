@@ -125,6 +125,30 @@ def test_near_duplicates_group_copies_and_edits(docs):
     assert sorted(r["doc_id"] for r in near_duplicates.keep_first(docs).collect()) == [0, 3, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_near_duplicates_among_many_versions_of_a_text(spark):
+    base, texts = prose(50, 200).split(), []
+    for i in range(300):
+        rng, edited = random.Random(i), list(base)
+        for k in rng.sample(range(200), 4):
+            edited[k] = rng.choice(base)
+        texts.append(" ".join(edited))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    shingler = near_duplicates.Shingler(near_duplicates.word_rarity(docs))
+    held = [shingler.shingles(t) for t in texts]
+    known = np.unique(np.concatenate([h for h, _ in held]))
+    weight, first = np.zeros((len(texts), len(known))), np.arange(len(texts))
+    for row, (hashes, weights) in zip(weight, held):
+        row[np.searchsorted(known, hashes)] = weights
+    for j in range(len(texts)):
+        shared = np.minimum(weight[:j], weight[j]).sum(axis=1)
+        for i in np.flatnonzero(shared >= near_duplicates.SIMILARITY * (weight[:j].sum(axis=1) + weight[j].sum() - shared)):
+            low, high = sorted((first[i], first[j]))
+            first[first == high] = low
+    # Few of the many pairs are similar enough.
+    assert 250 < len(set(first.tolist())) < 295
+    assert {i: r["class_id"] for i, r in by_id(near_duplicates.near_duplicates(docs)).items()} == dict(enumerate(first.tolist()))
+
+
 def test_repeats_match_brute_force(docs, texts):
     found, seen = by_id(repeats.remove_repeats(docs)), set()
     for i, text in enumerate(texts):
