@@ -234,6 +234,18 @@ def test_scores_and_word_baseline(docs, texts, tokenizers):
         assert found[i]["score"] < 0
 
 
+def test_attention_trains_on_whole_texts(docs, texts, tokenizers):
+    spark = docs.sparkSession
+    ranks = spark.sparkContext.broadcast(scoring.read_ranks(scoring.vocabulary_file()))
+    size = max(ranks.value.values()) + 2
+    table = spark.sparkContext.broadcast(scoring.ClassTable(np.zeros(size), np.zeros(size, bool)))
+    marked = docs.select("text", F.xxhash64("text").alias("mark"))
+    found = scoring._training_windows(marked, ranks, table).collect()
+    targets = sum(int((np.frombuffer(r["window"], np.int16)[scoring.attention.CONTEXT:] >= 0).sum()) for r in found)
+    split = scoring.Subwords(ranks.value)
+    assert targets == sum(1 + sum(len(split(w.decode())) for w in scoring._text_words(t)) for t in texts)
+
+
 def test_empty_tables(none, tokenizers):
     spark = none.sparkSession
     ranks = spark.sparkContext.broadcast(scoring.read_ranks(scoring.vocabulary_file()))
