@@ -6,8 +6,9 @@ its words, and the set of languages is chosen by penalised likelihood, so that a
 odd words don't add a language.  The language with the largest share is the
 prediction and its share the score.
 
-Models are learned from a bounded number of labelled texts, chosen by hash, and keep
-the most frequent trigrams of each language, so a model has a fixed size.  Texts that are null, or have no letter, are ``und`` with score
+Models are learned from a bounded number of labelled texts per language, chosen by hash,
+and from all texts of a language that has fewer.  They keep the most frequent trigrams of
+each language, so a model has a fixed size.  Texts that are null, or have no letter, are ``und`` with score
 0.  Repeated rows are judged alike; extra columns pass through.
 """
 
@@ -28,7 +29,7 @@ from sluiceway.sources.tables import read_table
 UNKNOWN = "und"
 # Trigrams kept per language.
 MOST_TRIGRAMS = 20_000
-# About so many labelled texts are learned from.
+# About so many different labelled texts of each language are learned from.
 LABELLED_TEXTS = 20_000
 ROUNDS = 12
 # Log-likelihood that a further language must gain: a part per text and a part per word.
@@ -108,7 +109,7 @@ def _shares(likely: np.ndarray) -> tuple[np.ndarray, float]:
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     most: int = MOST_TRIGRAMS, texts: int = LABELLED_TEXTS) -> LanguageModel:
-    """Count trigrams per language over about ``texts`` labelled texts and keep the ``most`` frequent of each."""
+    """Count trigrams per language over about ``texts`` labelled texts of each and keep the ``most`` frequent."""
     ship_package(labelled.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,9 +122,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     total.update(dict(zip(codes.tolist(), n.tolist())))
                 yield pd.DataFrame({"lang": name, "code": list(total), "n": list(total.values())}).astype({"n": "int64", "code": "int64"})
 
-    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("lang").isNotNull())
-    share = min(1.0, texts / max(1, known.select("lang").count()))
-    known = known.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
+    known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
+    mark = F.xxhash64("text")
+    # Copies are chosen together, so the share goes by different texts.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(mark).alias("different"))
+    shares = sizes.select(F.col("lang").alias("of"), F.when(F.col("n") <= texts, 1.0).otherwise(texts / F.col("different")).alias("share"))
+    known = (known.join(F.broadcast(shares), F.col("lang") == F.col("of"))
+             .where(F.pmod(mark, F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("text", "lang"))
     counts = known.mapInPandas(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code")))
     # At most ``most`` rows per language.

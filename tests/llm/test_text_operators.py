@@ -211,6 +211,13 @@ def tokenizers():
         pytest.skip("TOKENIZER_DIR is not set")
 
 
+def test_rare_languages_are_learned_whole(spark):
+    rows = [(prose(i, 12), "aa") for i in range(3000)] + [(f"\u03b1\u03b2\u03b3 \u03b4\u03b5\u03b6{'\u03b7' * i}", "bb") for i in range(4)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), texts=30)
+    assert model.languages == ["aa", "bb"]
+    assert model.mixture("\u03b4\u03b5\u03b6\u03b7\u03b7\u03b7 \u03b1\u03b2\u03b3")[0] == "bb"
+
+
 def test_pieces_are_distinct_and_decode(docs, texts, tokenizers):
     vocabulary = pieces.Vocabulary(pieces.vocabulary_file())
     found = by_id(pieces.encode_samples(docs, vocabulary, k=3))
