@@ -9,7 +9,8 @@ region are the article.
 The weights are learned from pages that mark their article with an ``article`` or
 ``main`` element.  Kinds not seen there take the weight of words or tags in
 general.  Scripts, styles, forms and marked adverts, notices or reader comments are
-left out even within the region.
+left out even within the region and don't count for or against it.  An element that holds
+an article or most of the page's paragraphs is never left out, whatever its marks.
 
 Null and empty pages have an empty text.  A page without any word has one too.
 Pages are read one at a time and whole; rows never meet, so repeated pages and
@@ -54,6 +55,48 @@ MARKED = re.compile(
     r"comments?|respond|replies|related|share|sharing|social|complementary|contentinfo|search)(?![a-z])", re.I)
 
 
+def _may_drop(tag: str, rest: str) -> bool:
+    return tag not in VOID and (tag in DROPPED or tag not in ("body", "html", "article", "main") and bool(MARKED.search(rest)))
+
+
+def _main_holders(found: list[re.Match]) -> set[int]:
+    """Places of start tags whose element holds an article or most of the paragraph words.
+
+    Paragraphs inside articles decide, without these all paragraphs, and without any all words.
+    Menus and asides may hold short articles, so for them only the words count.
+    """
+    # Articles that are in no other one, and words of paragraphs in articles, of all paragraphs, and of the page.
+    seen, depth, paragraph = [0, 0, 0, 0], 0, False
+    opened: dict[str, list] = {}
+    spans = []
+    for i, m in enumerate(found):
+        if m["text"] is not None:
+            n = len(m["text"].split())
+            seen[3] += n
+            seen[2] += n * paragraph
+            seen[1] += n * (paragraph and depth > 0)
+        elif m["tag"]:
+            tag = m["tag"].lower()
+            if tag in INLINE and not opened.get(tag) and not MARKED.search(m["rest"]) or tag in VOID:
+                continue
+            if tag not in INLINE:
+                paragraph = tag == "p" and not m["close"]
+            if m["close"]:
+                if opened.get(tag):
+                    spans.append((*opened[tag].pop(), list(seen)))
+                if tag in ("article", "main"):
+                    depth = max(0, depth - 1)
+            else:
+                opened.setdefault(tag, []).append((i, tag, list(seen)))
+                if tag in ("article", "main"):
+                    seen[0] += not depth
+                    depth += 1
+    spans += [(*one, seen) for left in opened.values() for one in left]
+    by = next((k for k in (1, 2, 3) if seen[k]), 3)
+    return {i for i, tag, before, after in spans
+            if 2 * (after[by] - before[by]) > seen[by] or after[0] > before[0] and tag not in ("nav", "aside", "footer", "button")}
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(kind, text, breaks, dropped) per tag and text run of a page; tags have no text.
 
@@ -61,7 +104,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     ends a text block, ``dropped`` whether the part can't belong to an article.
     """
     blocks, linked, hidden, depth = ["body"], 0, "", 0
-    for m in TOKEN.finditer(page):
+    found = list(TOKEN.finditer(page))
+    holders = _main_holders(found)
+    for i, m in enumerate(found):
         text, tag = m["text"], (m["tag"] or "").lower()
         if text is not None:
             yield "word:" + ("dropped" if hidden else "link" if linked else blocks[-1]), text, False, bool(hidden)
@@ -71,8 +116,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 depth += -1 if closes else 1
                 if not depth:
                     hidden = ""
-            elif not hidden and not closes and tag not in VOID and (
-                    tag in DROPPED or tag not in ("body", "html", "article", "main") and MARKED.search(m["rest"])):
+            elif not hidden and not closes and i not in holders and _may_drop(tag, m["rest"]):
                 hidden, depth = tag, 1
             if tag == "a":
                 linked = 0 if closes else 1
@@ -119,10 +163,9 @@ def main_text(page: str | None, weight: dict[str, float]) -> str:
     """The text blocks of the best region, white space collapsed, joined by an empty line."""
     parts, scores = [], []
     for kind, text, breaks, dropped in tokens(page or ""):
-        value = weight.get(kind, weight[kind.split(":")[0]])
+        value = 0.0 if dropped else weight.get(kind, weight[kind.split(":")[0]])
         if text:
             text = unescape(text)
-            value = -abs(value) if dropped else value
             scores.append(value * len(text.split()))
         else:
             scores.append(value)

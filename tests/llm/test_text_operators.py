@@ -191,6 +191,19 @@ def test_html_keeps_the_article():
     assert html.main_text(None, html.weights(counts)) == html.main_text("", html.weights({})) == ""
 
 
+def test_html_keeps_articles_in_marked_elements_and_around_adverts():
+    head, body = "<p>" + prose(5, 20) + "</p>", "<p>" + prose(6, 60) + "</p>"
+    menu = "<nav><ul>" + "<li><a>go on</a></li>" * 9 + "</ul></nav>"
+    weight = html.weights(html.count_kinds(f"<body>{menu}<article>{head}{body}</article>{menu}</body>"))
+    whole = prose(5, 20) + "\n\n" + prose(6, 60)
+    advert = f"<aside><div>{prose(7, 50)}</div></aside>"
+    for page in (f'<div class="content has-sidebar">{menu}<article>{head}{body}</article></div>',
+                 f"<form>{menu}<article>{head}{body}</article></form>",
+                 f'<div class="no-menu">{menu}{head}{body}</div>',
+                 f"<article>{head}{advert}{body}</article>"):
+        assert html.main_text(f"<body>{page}</body>", weight) == whole
+
+
 def test_language_of_held_out_and_mixed_texts(spark):
     # Two made-up languages with their own syllables.
     def say(parts, seed, n=60):
