@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from sluiceway.llm.text import WHITE_SPACE, bind, window_hashes, words
 from sluiceway.sources.tables import read_table
 
-# Common English insults; one is enough to fail ``abusive_words``.
-INSULTS = ("bastard", "clown", "creep", "disgusting", "dumbass", "garbage", "idiot", "imbecile", "jerk",
-           "loser", "moron", "pathetic", "pig", "retard", "scum", "scumbag", "stupid", "trash", "vermin",
-           "worthless")
+# English words that are insults in any context; ``abusive_words`` goes by their share of all words.
+INSULTS = ("bastard", "dumbass", "idiot", "imbecile", "moron", "retard", "scumbag")
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WIDTH = 8
 # Abusive terms are word beginnings of so many letters, learned from at most so many labelled texts.
@@ -38,6 +38,10 @@ TERM_TEXTS, TERM_RATIO = 3, 20
 MOST_TERMS = 1000
 
 
+def _unusual_words() -> Column:
+    return ~F.col("word_chars").between(2.5 * F.col("n_words"), 12 * F.col("n_words"))
+
+
 def _rules() -> dict[str, Column]:
     n, c = F.col("n_words"), F.col
     return {
@@ -45,10 +49,11 @@ def _rules() -> dict[str, Column]:
         "repeated_windows": 100 * c("n_repeat_words") > 30 * n,
         "symbols": 10 * c("n_symbols") > n,
         "duplicate_lines": 10 * c("n_dup_lines") > 3 * c("n_lines"),
-        "word_length": ~c("word_chars").between(2.5 * n, 12 * n),
+        # With a quarter of such letters, white space no longer tells words apart.
+        "word_length": _unusual_words() & (4 * c("n_unspaced") < c("word_chars")),
         "shouting": 2 * c("n_capitals") > c("word_chars"),
         "stutter": 5 * c("n_stutters") > n,
-        "abusive_words": c("n_insults") > 0,
+        "abusive_words": 100 * c("n_insults") > n,
         "abusive_terms": 100 * c("n_abusive") > n,
     }
 
@@ -71,7 +76,7 @@ class Policy:
 
 
 BASE = Policy("base", ("few_words", "repeated_windows"))
-STANDARD = Policy("standard-2")
+STANDARD = Policy("standard-3")
 
 
 def _covered(hashes: Column) -> Column:
@@ -145,7 +150,9 @@ def measure(docs: DataFrame, text: str = "text", terms: list[str] | None = None)
     return found.withColumns({
         **{c: F.col(f"__words.{c}").cast("bigint") for c in ("n_words", "n_repeat_words", "n_stutters")},
         **{c: F.col(f"__lines.{c}").cast("bigint") for c in ("n_lines", "n_dup_lines")},
-    }).drop("__words", "__lines")
+    }).drop("__words", "__lines").withColumn(
+        # Only texts with unusual words need this count.
+        "n_unspaced", F.when(_unusual_words(), F.regexp_count(value, F.lit(UNSPACED))).otherwise(0).cast("bigint"))
 
 
 def rule_ledger(docs: DataFrame, text: str = "text", terms: list[str] | None = None) -> DataFrame:

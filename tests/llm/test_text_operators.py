@@ -86,6 +86,17 @@ def test_abusive_terms_are_learned_from_labels(spark):
     assert quality.learn_abusive_terms(docs, labels.limit(0)) == []
 
 
+def test_clean_texts_of_any_subject_and_script_pass(spark):
+    farm = prose(8, 300) + " the pig ate garbage and stupid trash"
+    # Made-up text without spaces between words, and made-up abuse.
+    han = " ".join("".join(random.Random(i).choices("\u5929\u5730\u4eba\u5c71\u6c34\u706b\u6728\u91d1\u571f\u65e5", k=30)) + "\u3002" for i in range(30))
+    abuse, novel = prose(9, 30) + " you idiot", prose(10, 400) + " an idiot"
+    long_words = " ".join("x" * 20 + str(i) for i in range(40))
+    docs = spark.createDataFrame(list(enumerate([farm, han, novel, abuse, long_words])), "doc_id bigint, text string")
+    failed = {i: [n for k, n in enumerate(quality.RULE_NAMES) if r["failures"] >> k & 1] for i, r in by_id(quality.rule_ledger(docs)).items()}
+    assert failed == {0: [], 1: [], 2: [], 3: ["abusive_words"], 4: ["word_length"]}
+
+
 def test_url_rules_longest_wins(spark):
     listed = ["http://A.example.org/es/1", "https://example.org/en/12?x", "http://org/", "http://notorg/a", None, "no url",
               "http://shop.com/fr/#a", "http://shop.com", "x://b.c.com/de/"]
