@@ -73,22 +73,25 @@ def settle(p: np.ndarray, totals: np.ndarray, rng: np.random.Generator, land: bo
     """Cube method: move ``p`` to 0 or 1 while the sums ``p @ totals`` stay as they are.
 
     ``totals`` has one row per unit.  The first open unit is moved until some unit
-    is settled, and all other open ones give way as little as the sums allow; so
-    those that come last stay open, at most as many as there are sums.  ``land``
-    settles these too, by a draw.
+    is settled, and all other open ones give way as little as the sums allow.  One
+    that the others can't make up for is set aside and stays open.  So at most as many
+    stay open as there are sums, mostly those that come last.  ``land`` settles these
+    too, by a draw.
     """
     p = p.copy()
     is_open = (p > SETTLED) & (p < 1 - SETTLED)
+    aside = np.zeros(len(p), bool)
     while True:
-        active = np.flatnonzero(is_open)
+        active = np.flatnonzero(is_open & ~aside)
         if not len(active):
             break
         sums, now = totals[active], p[active]
         # The first unit's direction, projected on those in which no sum changes.
         move = -sums @ (np.linalg.pinv(sums.T @ sums, hermitian=True) @ sums[0])
         move[0] += 1
-        if len(active) <= totals.shape[1] or move[0] < 1e-9:
-            break
+        if move[0] < 1e-9:
+            aside[active[0]] = True
+            continue
         far = np.abs(move) > 1e-12
         size, room = np.abs(move[far]), now[far]
         ahead = np.where(move[far] > 0, 1 - room, room) / size

@@ -193,6 +193,13 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     assert sum({sources[r["doc_id"]]: r["target"] for r in found}.values()) == pytest.approx(1.5 * sum(r["size"] for r in found))
 
 
+def test_at_most_two_units_stay_open_among_equal_sizes():
+    totals = np.column_stack([np.ones(50), np.append(3.0, np.zeros(49))])
+    settled = mixing.settle(np.full(50, 0.3), totals, np.random.default_rng(1), False)
+    assert ((settled > 0) & (settled < 1)).sum() <= 2
+    assert np.allclose(settled @ totals, np.full(50, 0.3) @ totals)
+
+
 def test_html_keeps_the_article():
     page = ("<body><nav><a href=a>Home</a></nav><article><h1>A &amp; B</h1><p>Some\n words <b>here</b> go on and on.</p>"
             "<div class='ad'>Buy this</div><script>x = '<p>'</script><p>More words of the text follow.</p></article>"
