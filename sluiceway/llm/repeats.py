@@ -11,7 +11,9 @@ Only strings that can repeat are sorted.  Each string is filed under its smalles
 16-byte hash (its anchor), which equal strings share.  A first pass finds anchors
 that occur in two documents; a second ships the strings around those.  A task ships
 a passage once, however many of its documents hold it, so a passage that a third of
-all documents share stays small.
+all documents share stays small.  The strings around a very common anchor are filed
+one by one, each under its own hash, so that ever new surroundings of one line are
+spread over all tasks.
 
 Null and empty texts lose nothing.  Documents without an id come last.  Of documents
 with equal ids neither counts as earlier.
@@ -25,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from sluiceway.session import ship_package
 from sluiceway.sources.tables import read_table
@@ -38,6 +41,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 26
 # Bytes of passages sorted at once.
 SORTED_BYTES = 4 << 20
+# Anchors that occur more often have their strings filed one by one; a passage has at most 84 bytes.
+CROWD = SORTED_BYTES // (LENGTH + SPAN - 1)
 LAST = (1 << 63) - 1
 
 
@@ -84,22 +89,29 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _shared_anchors(docs: DataFrame) -> np.ndarray:
-    """A table of bits, set for all anchors found in two documents; its size is fixed."""
+def _shared_anchors(docs: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of bits, set for anchors found in two documents, and for those that also occur more than ``crowd`` times."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch[at:at + 256]
-                found = [np.unique(_short(anchors(_bytes(t))[0])) for t in part["text"]]
-                yield pd.DataFrame({"anchor": np.concatenate(found), "id": np.repeat(part["id"].to_numpy(), [len(f) for f in found])})
+                found = [np.unique(_short(anchors(_bytes(t))[0]), return_counts=True) for t in part["text"]]
+                yield pd.DataFrame({"anchor": np.concatenate([f for f, _ in found]), "n": np.concatenate([n for _, n in found]),
+                                    "id": np.repeat(part["id"].to_numpy(), [len(f) for f, _ in found])})
 
-    each = docs.mapInPandas(scan, "anchor bigint, id bigint").groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    each = (docs.mapInPandas(scan, "anchor bigint, n int, id bigint").groupBy("anchor")
+            .agg(F.min("id").alias("a"), F.max("id").alias("b"), F.sum("n").alias("n")))
     slot = F.col("anchor") % (1 << TABLE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
     rows = (each.where("a < b").groupBy((slot / 64).cast("int").alias("at"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))).alias("bits")).toPandas())
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[rows["at"].to_numpy(np.int64)] = rows["bits"]
-    return table.view(np.uint8)
+            .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowd, bit).otherwise(0)).alias("crowded")).toPandas())
+    tables = np.zeros((2, 1 << (TABLE_BITS - 6)), np.int64)
+    tables[:, rows["at"].to_numpy(np.int64)] = rows["bits"], rows["crowded"]
+    return tables[0].view(np.uint8), tables[1].view(np.uint8)
+
+
+def _is_set(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def earlier_strings(passages: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,11 +151,14 @@ def earlier_strings(passages: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
     return owner[first], place[first], place[last]
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(id, mark, first, last) of byte ranges to remove, from ``docs`` (id, mark, text)."""
+def filed_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """(anchor, id, mark, first, last, passage) of all strings of ``docs`` (id, mark, text) that can repeat.
+
+    Equal strings have equal anchors.  ``passage`` is null if an earlier document is known to hold all of it.
+    """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(_shared_anchors(docs.select("id", "text")))
+    shared = spark.sparkContext.broadcast(_shared_anchors(docs.select("id", "text"), crowd))
 
     def ship(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[int, int] = {}
@@ -154,8 +169,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                     data = _bytes(text)
                     hashes, first, last = anchors(data)
                     slot = _short(hashes) & ((1 << TABLE_BITS) - 1)
-                    held = np.flatnonzero(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                    for anchor, a, b in zip(hashes[held].tolist(), first[held].tolist(), last[held].tolist()):
+                    held = np.flatnonzero(_is_set(shared.value[0], slot))
+                    crowded = _is_set(shared.value[1], slot[held])
+                    runs = list(zip(hashes[held].tolist(), first[held].tolist(), last[held].tolist()))
+                    if crowded.any():
+                        single = [(xxh64_intdigest(data[i:i + LENGTH]) - (1 << 63), i, i)
+                                  for k in np.flatnonzero(crowded).tolist() for i in range(runs[k][1], runs[k][2] + 1)]
+                        runs = [runs[k] for k in np.flatnonzero(~crowded).tolist()] + single
+                    for anchor, a, b in runs:
                         passage = data[a:b + LENGTH]
                         name = hash(passage)
                         if seen.get(name, LAST) < doc:
@@ -168,6 +189,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                     seen.clear()
                 yield pd.DataFrame(rows, columns=["anchor", "id", "mark", "first", "last", "passage"])
 
+    return docs.mapInPandas(ship, "anchor bigint, id bigint, mark bigint, first int, last int, passage binary")
+
+
+def repeated_runs(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """(id, mark, first, last) of byte ranges to remove, from ``docs`` (id, mark, text)."""
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def judged(rows: pd.DataFrame) -> pd.DataFrame:
             names = pd.factorize(rows["passage"])[0]
@@ -206,8 +232,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         if held:
             yield judged(pd.concat(held))
 
-    passages = docs.mapInPandas(ship, "anchor bigint, id bigint, mark bigint, first int, last int, passage binary")
-    return (passages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor").sortWithinPartitions("anchor")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (filed_passages(docs, crowd).repartition(partitions, "anchor").sortWithinPartitions("anchor")
             .mapInPandas(sort, "id bigint, mark bigint, first int, last int"))
 
 

@@ -172,6 +172,23 @@ def test_repeats_match_brute_force(docs, texts):
         assert found[i]["n_spans"] == sum(j - 1 not in gone for j in gone)
 
 
+def test_a_common_line_in_new_surroundings_is_spread(spark):
+    line = "this line of forty bytes is everywhere.."
+    texts = [f"{prose(2 * i, 12)} {line} {prose(2 * i + 1, 12)}" for i in range(200)]
+    texts += [t[5:] for t in texts[:20]]
+    docs = (spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(3)
+            .select("id", F.xxhash64("text").alias("mark"), "text"))
+    largest = lambda rows: rows.groupBy("anchor").agg(F.count_distinct("passage").alias("n")).agg(F.max("n")).first()[0]
+    assert largest(repeats.filed_passages(docs, 50)) <= 50 < largest(repeats.filed_passages(docs))
+    covered = lambda rows: {(r["id"], i) for r in rows.collect() for i in range(r["first"], r["last"] + 1)}
+    seen, gone = set(), set()
+    for k, text in enumerate(texts):
+        strings = [text[i:i + 50] for i in range(len(text) - 49)]
+        gone |= {(k, i + j) for i, s in enumerate(strings) if s in seen for j in range(50)}
+        seen |= set(strings)
+    assert covered(repeats.repeated_runs(docs, 50)) == covered(repeats.repeated_runs(docs)) == gone
+
+
 def test_anchors_cover_every_string_once(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 100)
     _, first, last = repeats.anchors(b"abcd" * 200 + prose(7, 100).encode())
