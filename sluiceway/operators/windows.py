@@ -136,7 +136,7 @@ def flag_late(df: DataFrame, order: str, ts_ms: str, size_ms: int,
                           {"__high": running_max(F.col(ts_ms))}, frame="range", include_current=False)
     start = window_start(F.col(ts_ms), size_ms)
     return (scanned.withColumn("window_start_ms", start)
-            .withColumn("late", F.coalesce(F.col("window_start_ms") + size_ms <= F.col("__high"), F.lit(False)))
+            .withColumn("late", F.coalesce(F.try_add("window_start_ms", F.lit(size_ms)) <= F.col("__high"), F.lit(False)))
             .drop("__high"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sluiceway.plans.topics import TOPIC_DECODE_SQL as BATCH_TOPIC_DECODE_SQL
 from sluiceway.plans.topics import WORD_COUNT_SQL
 from sluiceway.session import scratch_path
-from sluiceway.sinks.hash_store import hash_read
 from sluiceway.functions.strings import normalized
 from sluiceway.sources.tables import read_table, stream_table
 from sluiceway.streaming.clock import arrival_windows, clock_timer_sums, stamp_arrivals
@@ -24,11 +23,9 @@ from sluiceway.streaming.words import (
     latest_version_sql,
     live_word_counts,
     per_batch_word_counts,
-    resumable_word_counts,
 )
 
 LIVE_WORD_COUNTS_VIEW = "live_word_counts"
-WORD_COUNT_HASH = "word_counts"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +46,6 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(LIVE_WORD_COUNTS_VIEW).select("word", "count")
 
 
-def resumable_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts written by word to a hash store; a restart resumes from the checkpoint."""
-    path = scratch_path(spark, "resumable_word_count")
-    resumable_word_counts(_records(spark, folder), f"{path}/store", WORD_COUNT_HASH, f"{path}/checkpoint")
-    stored = hash_read(spark, f"{path}/store", WORD_COUNT_HASH)
-    return stored.select(F.col("field").alias("word"), F.col("value").cast("bigint").alias("count"))
-
-
 def per_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of the words topic within each micro-batch, tagged with the batch id."""
     path = scratch_path(spark, "per_batch_word_count")
@@ -82,7 +71,6 @@ def topic_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 # The streamed results equal the batch results over the whole table.
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
-RESUMABLE_WORD_COUNT_SQL = WORD_COUNT_SQL
 TOPIC_DECODE_SQL = BATCH_TOPIC_DECODE_SQL
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.json import is_json_object, json_field_text, json_integer, json_string_array
+from sluiceway.functions.json import STRICT, is_json_object, json_field_text, json_integer, json_string_array
 from sluiceway.functions.numbers import parse_long
 from sluiceway.functions.strings import (
     WS_CLASS,
@@ -56,22 +56,26 @@ TOPIC_DECODE_SQL = f'SELECT topic, "partition", "offset", key, value, "timestamp
 
 # --- persons --------------------------------------------------------------------
 
-def route_persons(df: DataFrame) -> DataFrame:
-    """Validate ``name,gender,age`` lines and route adults and minors.
+def parse_persons(df: DataFrame) -> DataFrame:
+    """Parse ``name,gender,age`` lines and tell valid ones.
 
     Trailing empty pieces are dropped (so a trailing comma is ignored), pieces
     are trimmed; a valid line has three pieces and an integer age from 0 to 100.
-    Invalid lines are dropped.  Adds route, name, gender, age and raw.
+    Adds name, gender, age and valid.
     """
     # Pieces are computed once; later expressions refer to the column.
     split = df.select("*", F.transform(split_drop_trailing("value", ","), lambda p: strip_ws(p)).alias("__p"))
     age_col = split.select("*", parse_long(F.try_element_at("__p", F.lit(3))).alias("__age"))
-    valid = (F.col("value") != "") & (F.size("__p") == 3) & F.col("__age").between(0, 100)
-    return (age_col.where(valid)
-            .select("partition", "offset",
-                    F.when(F.col("__age") >= 18, F.lit("adult")).otherwise(F.lit("minor")).alias("route"),
-                    F.try_element_at("__p", F.lit(1)).alias("name"), F.try_element_at("__p", F.lit(2)).alias("gender"),
-                    F.col("__age").cast("int").alias("age"), F.col("value").alias("raw")))
+    valid = F.coalesce((F.col("value") != "") & (F.size("__p") == 3) & F.col("__age").between(0, 100), F.lit(False))
+    return age_col.select(*df.columns, F.try_element_at("__p", F.lit(1)).alias("name"), F.try_element_at("__p", F.lit(2)).alias("gender"),
+                          F.when(valid, F.col("__age")).cast("int").alias("age"), valid.alias("valid"))
+
+
+def route_persons(df: DataFrame) -> DataFrame:
+    """Route the valid person lines of ``df`` to adults and minors; adds route, name, gender, age and raw."""
+    return parse_persons(df).where("valid").select(
+        "partition", "offset", F.when(F.col("age") >= 18, F.lit("adult")).otherwise(F.lit("minor")).alias("route"),
+        "name", "gender", "age", F.col("value").alias("raw"))
 
 
 def person_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,9 +160,12 @@ def parse_located_orders(df: DataFrame) -> DataFrame:
     A field whose JSON value has another type (a number written as text) is null.
     """
     obj = is_json_object(F.col("value"))
-    parsed = F.from_json("value", LOCATED_ORDER_SCHEMA)
-    fields = [F.when(obj, parsed[f]).alias(f) for f in ("oid", "cid", "money", "longitude", "latitude", "ts")]
-    return df.select("*", (~obj).alias("corrupt"), *fields)
+    parsed = F.from_json("value", LOCATED_ORDER_SCHEMA, STRICT)
+    # The reader turns any value into text, so the order id's type is checked on the JSON itself.
+    oid_type = F.expr("schema_of_variant(try_variant_get(try_parse_json(value), '$.oid', 'variant'))")
+    is_text = F.coalesce(oid_type == "STRING", F.lit(True))
+    fields = [F.when(obj, parsed[f]).alias(f) for f in ("cid", "money", "longitude", "latitude", "ts")]
+    return df.select("*", (~obj).alias("corrupt"), F.when(obj & is_text, parsed["oid"]).alias("oid"), *fields)
 
 
 def located_order_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# Keyed stream state on the executors' disks (and in the checkpoint), not in their memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def build_session(master: str = "local[*]", app: str = "sluiceway",
@@ -62,6 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams that start from now on keep their keyed state on disk, unless another store is set."""
+    # Spark reports its default, the store in memory, like a choice.
+    if "HDFSBacked" in spark.conf.get(STATE_STORE[0], "HDFSBacked"):
+        spark.conf.set(*STATE_STORE)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique path below the checkpoint root for one run of one job (not created yet)."""
     base = checkpoint_root(spark)

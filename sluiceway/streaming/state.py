@@ -14,9 +14,11 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sluiceway.session import ship_package
+from sluiceway.session import keep_state_on_disk, ship_package
+from sluiceway.streaming.runner import run_available
 
 
 def running_totals_stream(stream: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -26,6 +28,7 @@ def running_totals_stream(stream: DataFrame, key: str, order: str, value: str) -
     is one (count, sum) pair per key.
     """
     ship_package(stream.sparkSession)
+    keep_state_on_disk(stream.sparkSession)
     out_schema = f"{order} long, {key} string, events long, amount double"
 
     def fold(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -39,3 +42,19 @@ def running_totals_stream(stream: DataFrame, key: str, order: str, value: str) -
 
     return stream.groupBy(key).applyInPandasWithState(
         fold, out_schema, "events long, amount double", "append", GroupStateTimeout.NoTimeout)
+
+
+def append_running_totals(stream: DataFrame, key: str, order: str, value: str, out: str, checkpoint: str) -> None:
+    """Append the running totals of ``stream`` to the table ``out``; a restart goes on from ``checkpoint``."""
+    totals = running_totals_stream(stream, key, order, value)
+    run_available(totals.writeStream.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint))
+
+
+def differing_totals(emitted: DataFrame, rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys whose last emitted totals are not those of all their ``rows``, or that only one side has."""
+    last = emitted.groupBy(key).agg(F.max("events").alias("events"), F.max_by("amount", "events").alias("amount"), F.count("*").alias("emitted"))
+    whole = rows.groupBy(key).agg(F.count("*").alias("__events"), F.coalesce(F.sum(value), F.lit(0.0)).alias("__amount"))
+    # Sums may be added up in another order.
+    near = F.abs(F.col("amount") - F.col("__amount")) <= 1e-9 * F.greatest(F.lit(1.0), F.abs("__amount"))
+    same = (F.col("events") == F.col("__events")) & (F.col("emitted") == F.col("__events")) & near
+    return last.join(whole, key, "full").where(~F.coalesce(same, F.lit(False))).select(key)

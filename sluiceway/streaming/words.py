@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.strings import whitespace_tokens
+from sluiceway.session import keep_state_on_disk
 from sluiceway.sinks.hash_store import hash_write
 from sluiceway.streaming.runner import foreach_batch, run_available
 
@@ -26,6 +27,8 @@ def distinct_records(stream: DataFrame, topic: str | None = None, replay_delay:
     ``replay_delay`` (such as ``"1 hour"``) of the record's timestamp, the state
     is bounded by a watermark on that timestamp instead.
     """
+    if stream.isStreaming:
+        keep_state_on_disk(stream.sparkSession)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
     if replay_delay is not None and stream.isStreaming:

@@ -88,21 +88,23 @@ def test_time_windows_on_a_stream(spark):
 
 def test_late_split_stream_keeps_its_high_water_mark_across_restarts(spark):
     from sluiceway.operators.windows import flag_late
-    from sluiceway.streaming.late import split_late_stream
+    from sluiceway.streaming.late import read_late_split, split_late_stream
+    from sluiceway.streaming.outputs import BatchOutputs
     root = tempfile.mkdtemp(prefix="run-late-")
     table = os.path.join(root, "user_actions.parquet")
     schema = "seq long, ts_ms long, action string"
     rounds = [[(1, 1000, "view"), (2, 2000, " VIEW"), (3, 5000, "pay")],
               [(4, 3000, "view"), (5, 4999, None), (6, 9999, "cart")],
               [(7, 5001, "view"), (8, 100, "pay"), (9, 12000, "view")]]
-    out, state, ckpt = (os.path.join(root, x) for x in ("out", "state", "ckpt"))
+    out, ckpt = (os.path.join(root, x) for x in ("out", "ckpt"))
     for rows in rounds:
         spark.createDataFrame(rows, schema).write.mode("append").parquet(table)
-        split_late_stream(stream_table(spark, root, "user_actions"), "seq", "ts_ms", 5000, out, state, ckpt)
-    late = sorted(r["seq"] for r in spark.read.parquet(os.path.join(out, "late")).collect())
+        split_late_stream(stream_table(spark, root, "user_actions"), "seq", "ts_ms", 5000, out, ckpt)
+    late = sorted(r["seq"] for r in read_late_split(spark, out).where("late").collect())
     whole = flag_late(spark.read.parquet(table), "seq", "ts_ms", 5000).where("late AND action IS NOT NULL")
     assert late == sorted(r["seq"] for r in whole.collect()) == [4, 8]
-    on_time = spark.read.parquet(os.path.join(out, "on_time")).agg(F.sum("rows")).first()[0]
+    counts = BatchOutputs(out).read(spark, "counts", "action string, window_start_ms bigint, rows bigint")
+    on_time = counts.agg(F.sum("rows")).first()[0]
     assert on_time == 6
 
 
