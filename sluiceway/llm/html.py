@@ -49,6 +49,8 @@ KNOWN = INLINE | VOID | frozenset(
     "blockquote pre figure figcaption nav header footer aside form button address body html head details summary".split())
 # Elements that never hold article text, and the words in class, id or role that mark such parts.
 DROPPED = frozenset("nav aside footer form button".split())
+# An article may have a header of its own; others belong to the page.
+ARTICLE = frozenset("article main".split())
 MARKED = re.compile(
     r"\b(?:class|id|role|aria-label)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
     r"consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav(?:igation|bar)?|breadcrumbs?|footer|"
@@ -103,7 +105,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     ``kind`` names the element, for a text the block element around it, ``breaks`` tells whether a tag
     ends a text block, ``dropped`` whether the part can't belong to an article.
     """
-    blocks, linked, hidden, depth = ["body"], 0, "", 0
+    blocks, linked, hidden, depth, articles = ["body"], 0, "", 0, 0
     found = list(TOKEN.finditer(page))
     holders = _main_holders(found)
     for i, m in enumerate(found):
@@ -116,8 +118,10 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 depth += -1 if closes else 1
                 if not depth:
                     hidden = ""
-            elif not hidden and not closes and i not in holders and _may_drop(tag, m["rest"]):
+            elif not hidden and not closes and i not in holders and (_may_drop(tag, m["rest"]) or tag == "header" and not articles):
                 hidden, depth = tag, 1
+            if tag in ARTICLE and not hidden:
+                articles = max(0, articles + (-1 if closes else 1))
             if tag == "a":
                 linked = 0 if closes else 1
             elif tag not in INLINE and tag not in VOID:
@@ -161,9 +165,15 @@ def weights(counts: dict[tuple[str, bool], int]) -> dict[str, float]:
 
 def main_text(page: str | None, weight: dict[str, float]) -> str:
     """The text blocks of the best region, white space collapsed, joined by an empty line."""
-    parts, scores = [], []
+    parts, scores, inside = [], [], 0
     for kind, text, breaks, dropped in tokens(page or ""):
-        value = 0.0 if dropped else weight.get(kind, weight[kind.split(":")[0]])
+        if kind in ("tag:/article", "tag:/main"):
+            inside = max(0, inside - 1)
+        # What an open article holds doesn't count against it; elements that no labelled page has weigh like paragraphs.
+        free = dropped or inside and not text
+        value = 0.0 if free else weight.get(kind, weight.get("tag:p", weight["tag"]) if not text else weight["word"])
+        if kind in ("tag:article", "tag:main"):
+            inside += 1
         if text:
             text = unescape(text)
             scores.append(value * len(text.split()))

@@ -37,13 +37,19 @@ PENALTY_TEXT, PENALTY_WORD = 6.0, 0.02
 LETTER_RUN = re.compile(r"[^\W\d_]+")
 
 
+def _letter_runs(text: str) -> list[str]:
+    """Runs of letters in lower case; signs such as a half or a circled one are no letters."""
+    runs = LETTER_RUN.findall(text.lower())
+    return [part for run in runs for part in ([run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split())]
+
+
 def _codes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Trigram codes of all words of a text, and the word each belongs to.
 
     Words are runs of letters, lower-cased, with a space on either side.  A code
     packs three characters of up to 21 bits.
     """
-    joined = " " + "  ".join(LETTER_RUN.findall(text.lower())) + " "
+    joined = " " + "  ".join(_letter_runs(text)) + " "
     chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
     if len(chars) < 3:
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -141,13 +147,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageModel(list(languages), codes, np.log((table + 0.5) / totals), np.log(0.5 / totals))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``languages`` (shares of all languages found) and drop the text."""
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``languages`` (shares of all languages found); the text goes unless ``keep_text``."""
     ship_package(docs.sparkSession)
     if not model.languages:
-        return docs.drop(text).withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0),
+        return docs.drop(*[] if keep_text else [text]).withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0),
                                             "languages": F.lit(None).cast("map<string,double>")})
-    kept = [c for c in docs.columns if c not in (text, "lang_pred", "score", "languages")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "languages") and (keep_text or c != text)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept),
                         "lang_pred string, score double, languages map<string,double>"])
-    return docs.select(*kept, text).mapInPandas(predict, schema)
+    return docs.select(*dict.fromkeys([*kept, text])).mapInPandas(predict, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -311,3 +311,29 @@ def test_empty_tables(none, tokenizers):
                  pieces.encode_samples(none, pieces.Vocabulary(pieces.vocabulary_file())),
                  scoring.score_texts(none, scoring.train_model(none, counts, ranks), counts, ranks)):
         assert made.count() == 0
+
+
+ARTICLE_WORDS = " ".join(["plain"] * 20)
+
+
+@pytest.fixture(scope="module")
+def page_weights():
+    """Weights from made-up pages that have nothing but paragraphs in their articles."""
+    page = f"<body><div><a>home</a></div><article><h1>title</h1><p>{ARTICLE_WORDS}</p><p>{ARTICLE_WORDS}</p></article><div><a>more</a></div></body>"
+    return html.weights({k: 50 * n for k, n in html.count_kinds(page).items()})
+
+
+@pytest.mark.parametrize("body,want", [
+    (f"<article><p>{ARTICLE_WORDS}</p><ul>" + "<li>item</li>" * 12 + "</ul></article>", [ARTICLE_WORDS, *["item"] * 12]),
+    (f"<article><p>{ARTICLE_WORDS}</p><table><tr><td>a</td><td>b</td></tr></table><p>end</p></article>", [ARTICLE_WORDS, "a", "b", "end"]),
+    (f"<header><p>site name</p></header><article><header><h1>title</h1></header><p>{ARTICLE_WORDS}</p></article>", ["title", ARTICLE_WORDS]),
+])
+def test_articles_keep_all_their_parts(page_weights, body, want):
+    assert html.main_text(f"<html><body>{body}</body></html>", page_weights) == "\n\n".join(want)
+
+
+@pytest.mark.parametrize("text", ["½", "²³ ①", "12 _ !", ""])
+def test_texts_without_letters_have_no_language(text):
+    model = language.LanguageModel(["en"], np.array([1]), np.zeros((1, 1)), np.full(1, -5.0))
+    assert model.mixture(text)[0] == language.UNKNOWN
+    assert model.mixture(text + " a")[0] == "en"
