@@ -19,8 +19,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language and label the others with the one found."""
     docs = docs.select(*COLUMNS)
-    known = docs.withColumn("__text", F.col("text"))
-    judged = language.identify_languages(known, language.learn_languages(docs), text="__text")
+    judged = language.identify_languages(docs, language.learn_languages(docs), keep_text=True)
     return (judged.where(F.col("lang_pred") != language.UNKNOWN)
             .select("doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars"))
 
