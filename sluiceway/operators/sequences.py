@@ -84,7 +84,7 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, value: str,
 
     Rows are ordered by (start, end); the gap compares with the previous row's end
     only.  A gap of exactly ``gap_ms`` starts a new group when ``inclusive`` (the
-    default); negative gaps never do.  Output: key, start, end (largest end),
+    default); negative gaps never do.  Rows with one start are always in one group.  Output: key, start, end (largest end),
     intervals, and the sum of ``value``.
     """
     last = F.struct(F.col(start).alias("s"), F.col(end).alias("e"))
@@ -96,7 +96,9 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, value: str,
 
     grouped = chained_scan(df, [key], [start, end], chunk, {"__prev": running_max(last)}, flag_groups,
                            {"__group": running_max(F.col("__gstart"))})
-    return (grouped.groupBy(key, "__group")
-            .agg(F.max(end).alias(end), F.count(F.lit(1)).alias("intervals"),
-                 F.sum(value).alias(value))
+    # Rows that start together stay together, even if only the later of them begins a group.
+    per_start = grouped.groupBy(key, start).agg(
+        F.max("__group").alias("__group"), F.max(end).alias(end), F.count(F.lit(1)).alias("intervals"), F.sum(value).alias(value))
+    return (per_start.groupBy(key, "__group")
+            .agg(F.max(end).alias(end), F.sum("intervals").alias("intervals"), F.sum(value).alias(value))
             .withColumnRenamed("__group", start))

@@ -28,11 +28,12 @@ def usage_merge_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USAGE_MERGE_INTERVALS_SQL = """
-WITH o AS (SELECT *, lag(end_time) OVER w AS prev_end, row_number() OVER w AS rn
-           FROM app_usage WHERE end_time IS NOT NULL WINDOW w AS (PARTITION BY uid ORDER BY start_time, end_time)),
-g AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR epoch_ms(start_time) - epoch_ms(prev_end) >= 600000 THEN 1 ELSE 0 END)
-        OVER (PARTITION BY uid ORDER BY rn ROWS UNBOUNDED PRECEDING) AS gid FROM o)
-SELECT uid, min(start_time) AS start_time, max(end_time) AS end_time, count(*) AS intervals, sum(num) AS num
+WITH o AS (SELECT *, lag(end_time) OVER (PARTITION BY uid ORDER BY start_time, end_time) AS prev_end
+           FROM app_usage WHERE end_time IS NOT NULL),
+s AS (SELECT uid, start_time, max(CASE WHEN prev_end IS NULL OR epoch_ms(start_time) - epoch_ms(prev_end) >= 600000 THEN 1 ELSE 0 END) AS breaks,
+        max(end_time) AS end_time, count(*) AS intervals, sum(num) AS num FROM o GROUP BY 1, 2),
+g AS (SELECT *, sum(breaks) OVER (PARTITION BY uid ORDER BY start_time ROWS UNBOUNDED PRECEDING) AS gid FROM s)
+SELECT uid, min(start_time) AS start_time, max(end_time) AS end_time, CAST(sum(intervals) AS BIGINT) AS intervals, CAST(sum(num) AS BIGINT) AS num
 FROM g GROUP BY uid, gid
 """
 

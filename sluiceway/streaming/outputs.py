@@ -50,7 +50,10 @@ class BatchOutputs:
         """Write all ``outputs`` of one batch; ``by`` names the partition columns of some."""
         attempt = f"try-{uuid.uuid4().hex}"
         for name, frame in outputs.items():
-            frame.write.partitionBy(*(by or {}).get(name, ())).parquet(self._path(name, batch, attempt))
+            columns = (by or {}).get(name, ())
+            # Few files for each partition, and large partitions still written by several tasks.
+            laid_out = frame.hint("rebalance", *columns) if columns else frame
+            laid_out.write.partitionBy(*columns).parquet(self._path(name, batch, attempt))
         spark.createDataFrame([(True,)], "finished boolean").coalesce(1).write.parquet(self._path("finished", batch, attempt))
         self._last = (batch, attempt)
 
