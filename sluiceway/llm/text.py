@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.session import scratch_path
@@ -48,6 +49,18 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+# Texts that Python workers receive at once: by default Spark sends 10,000 rows, however long they are.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Python workers receive texts in batches of a few megabytes from now on; smaller settings stay."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    held = re.match(r"-?\d+", spark.conf.get(setting, "0"))
+    if held is None or not 0 < int(held[0]) <= BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 # Keys are told apart roughly by this many slots; a table of all of them is small enough to broadcast.
 SLOTS = 1 << 19
 
