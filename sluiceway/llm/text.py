@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,11 +53,8 @@ BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Python workers receive texts in batches of a few megabytes from now on; smaller settings stay."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    held = re.match(r"-?\d+", spark.conf.get(setting, "0"))
-    if held is None or not 0 < int(held[0]) <= BATCH_BYTES:
-        spark.conf.set(setting, str(BATCH_BYTES))
+    """Have Python workers receive texts in batches of a few megabytes from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 # Keys are told apart roughly by this many slots; a table of all of them is small enough to broadcast.
