@@ -8,7 +8,6 @@ trigger, the same queries keep running and resume from their checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluiceway.plans.topics import TOPIC_DECODE_SQL as BATCH_TOPIC_DECODE_SQL
 from sluiceway.plans.topics import WORD_COUNT_SQL
