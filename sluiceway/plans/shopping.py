@@ -1,8 +1,8 @@
-"""What customers buy: products bought together, the sales mart, the purchase funnel and campaign credit."""
+"""What customers buy: products bought together, recommendations, the sales mart, the purchase funnel and campaign credit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions import date_of_ms, normalized
@@ -19,6 +19,7 @@ _ACTION = r"lower(regexp_replace(action, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$',
 PART_PRODUCTS = 1000
 REGION_CELL_DEGREES = 0.5
 CREDIT_DAYS_MS = 7 * 86_400_000
+RECOMMENDED = 5
 
 
 def pairs_within(items: DataFrame, group: str, item: str, part_items: int = PART_PRODUCTS) -> DataFrame:
@@ -58,6 +59,44 @@ JOIN n x ON x.product = a.product JOIN n y ON y.product = b.product GROUP BY 1,
 """
 
 
+def recommend(items: DataFrame, bought: DataFrame, most: int = RECOMMENDED) -> DataFrame:
+    """(cust_id, rank, product, score): up to ``most`` new products per customer, likeliest first.
+
+    ``items`` has distinct (order_id, product), ``bought`` distinct (cust_id, product).  Two products
+    are alike by the cosine of their orders; a score adds up the likeness to all that a customer bought.
+    """
+    held = items.groupBy("product").agg(F.count("*").alias("n"))
+    together = pairs_within(items, "order_id", "product").groupBy("a", "b").agg(F.count("*").alias("orders"))
+    alike = (together.join(held.select(F.col("product").alias("a"), F.col("n").alias("n_a")), "a")
+             .join(held.select(F.col("product").alias("b"), F.col("n").alias("n_b")), "b")
+             .select("a", "b", (F.col("orders") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("likeness")))
+    both_ways = alike.select(F.explode(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other")),
+                                               F.struct(F.col("b").alias("product"), F.col("a").alias("other")))).alias("pair"), "likeness")
+    scores = (bought.join(both_ways.select("pair.*", "likeness"), "product").groupBy("cust_id", F.col("other").alias("product"))
+              .agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0").join(bought, ["cust_id", "product"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("cust_id").orderBy(F.desc("score"), "product"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= most).select("cust_id", "rank", "product", "score")
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five products for each customer who hasn't bought them, by what is bought together with theirs."""
+    items = read_table(spark, folder, "order_details").select("order_id", "product").distinct()
+    orders = read_table(spark, folder, "order_headers").select("order_id", "cust_id").distinct()
+    return recommend(items, items.join(orders, "order_id").select("cust_id", "product").distinct())
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product FROM order_details),
+n AS (SELECT product, count(*) AS n FROM i GROUP BY 1),
+t AS (SELECT a.product AS a, b.product AS b, count(*) AS t FROM i a JOIN i b ON a.order_id = b.order_id AND a.product <> b.product GROUP BY 1, 2),
+l AS (SELECT a, b, t / sqrt(x.n::DOUBLE * y.n) AS s FROM t JOIN n x ON x.product = a JOIN n y ON y.product = b),
+h AS (SELECT DISTINCT cust_id, product FROM order_headers JOIN i USING (order_id)),
+s AS (SELECT cust_id, b AS product, round(sum(s), 6) AS score FROM h JOIN l ON a = product GROUP BY 1, 2)
+SELECT cust_id, CAST(row_number() OVER (PARTITION BY cust_id ORDER BY score DESC, product) AS INTEGER) AS rank, product, score
+FROM s ANTI JOIN h USING (cust_id, product) WHERE score > 0 QUALIFY rank <= 5
+"""
+
+
 def sales_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines and revenue per day, province and category as named when sold; a table partitioned by day.
 

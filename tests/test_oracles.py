@@ -15,7 +15,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
-MODULES = ["actions", "access", "orders", "people", "topics", "cells", "applications", "usage", "streams", "shopping", "reports"]
+MODULES = ["actions", "access", "orders", "people", "topics", "cells", "applications", "usage", "streams", "shopping", "reports", "search"]
 
 
 def _pairs():
