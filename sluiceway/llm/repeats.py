@@ -104,7 +104,7 @@ def _shared_anchors(docs: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray
     slot = F.col("anchor") % (1 << TABLE_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
     rows = (each.where("a < b").groupBy((slot / 64).cast("int").alias("at"))
-            .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowd, bit).otherwise(0)).alias("crowded")).toPandas())
+            .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowd, bit).otherwise(0)).alias("crowded")).toArrow().to_pandas())
     tables = np.zeros((2, 1 << (TABLE_BITS - 6)), np.int64)
     tables[:, rows["at"].to_numpy(np.int64)] = rows["bits"], rows["crowded"]
     return tables[0].view(np.uint8), tables[1].view(np.uint8)
