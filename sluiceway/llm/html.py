@@ -201,8 +201,13 @@ def main_text(page: str | None, weight: dict[str, float]) -> str:
 
 def learn_weights(pages: DataFrame, html: str = "html", most: int = LABELLED_PAGES) -> dict[str, float]:
     """Weights from at most ``most`` pages that mark their article, chosen by hash."""
-    marked = pages.select(F.col(html).alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    chosen = marked.orderBy(F.xxhash64("html")).limit(most)
+    marked = (pages.select(F.col(html).alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
+              .withColumn("key", F.xxhash64("html")))
+    keys = marked.select("key").distinct()
+    # Keys are chosen first, about twice as many as wanted by their hash, so that no task gathers pages.
+    share = min(1.0, 2 * most / max(1, keys.count()))
+    near = keys.where(F.pmod(F.xxhash64("key"), F.lit(1 << 31)) < int(share * (1 << 31))).orderBy("key").limit(most)
+    chosen = marked.join(F.broadcast(near), "key").dropDuplicates(["key"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter = Counter()
