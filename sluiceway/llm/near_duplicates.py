@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sluiceway.llm.components import connected_components
-from sluiceway.llm.text import numbered, slot, slots_of, text_key
+from sluiceway.llm.text import most_frequent, numbered, slot, slots_of, text_key
 from sluiceway.session import reliable_checkpoint, ship_package
 from sluiceway.sources.tables import read_table
 
@@ -59,7 +59,7 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def word_rarity(docs: DataFrame, text: str = "text", most: int = COMMON_WORDS) -> dict[bytes, int]:
-    """Inverse document frequency of the ``most`` frequent words, as levels from 1 to 255.
+    """Inverse document frequency of at most ``most`` frequent words, as levels from 1 to 255.
 
     All documents are counted; the table that comes back has a fixed size.
     """
@@ -74,10 +74,11 @@ def word_rarity(docs: DataFrame, text: str = "text", most: int = COMMON_WORDS) -
         yield pd.DataFrame(seen.items(), columns=["word", "n"])
 
     total = docs.count()
-    found = (docs.select(F.col(text).alias("text")).mapInPandas(count, "word binary, n bigint")
-             .groupBy("word").agg(F.sum("n").alias("count")).orderBy(F.desc("count"), "word").limit(most).toPandas())
+    counts = reliable_checkpoint(docs.select(F.col(text).alias("text")).mapInPandas(count, "word binary, n bigint")
+                                 .groupBy("word").agg(F.sum("n").alias("count")))
+    found = most_frequent(counts, most, "count").toArrow().to_pandas()
     idf = np.log1p(total / found["count"].to_numpy(float))
-    top = np.log1p(total / max(1, found["count"].min() if len(found) == most else 1))
+    top = np.log1p(total / (found["count"].min() if len(found) else 1))
     levels = np.clip(np.round(RARITY_LEVELS * idf / top), 1, RARITY_LEVELS).astype(int)
     return {bytes(w): int(n) for w, n in zip(found["word"], levels)}
 
@@ -251,7 +252,7 @@ def _shingle_levels(texts: DataFrame, rarity) -> np.ndarray:
         at = np.flatnonzero(seen)
         yield pd.DataFrame({"at": at, "n": seen[at]})
 
-    found = texts.select("text").mapInPandas(count, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    found = texts.select("text").mapInPandas(count, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).where("n > 1").toArrow().to_pandas()
     levels = np.zeros(1 << COUNT_BITS, np.uint8)
     levels[found["at"].to_numpy(np.int64)] = np.ceil(4 * np.log2(found["n"].to_numpy(float)))
     return levels

@@ -41,6 +41,20 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def most_frequent(counts: DataFrame, most: int, n: str = "n") -> DataFrame:
+    """The rows of ``counts`` above a threshold of ``n`` that at most ``most`` rows pass.
+
+    Only the sizes of some hundred levels of ``n`` are gathered; rows that tie stay or go together.
+    """
+    level, lowest, held = F.floor(8 * F.log2(n)), None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row["level"]
+    return counts.where(level >= lowest) if lowest is not None else counts.limit(0)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` as a written table with ``__row``, a number that stays the row's own however often it is read."""
     path = scratch_path(docs.sparkSession, "numbered")

@@ -6,11 +6,13 @@ The rows hold nulls, empty texts, equal rows, ties and columns named like result
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -295,12 +297,45 @@ def test_attention_trains_on_whole_texts(docs, texts, tokenizers):
     size = max(ranks.value.values()) + 2
     table = spark.sparkContext.broadcast(scoring.ClassTable(np.zeros(size), np.zeros(size, bool)))
     marked = docs.select("text", F.xxhash64("text").alias("mark"))
-    found = scoring._training_windows(marked, ranks, table).collect()
-    targets = sum(int((np.frombuffer(r["window"], np.int16)[scoring.attention.CONTEXT:] >= 0).sum()) for r in found)
+    found = scoring._training_parts(marked, ranks, table).toPandas()
+    targets = int((scoring._windows_of(found, table.value.end)[1] >= 0).sum())
     split = scoring.Subwords(ranks.value)
     assert targets == sum(1 + sum(len(split(w.decode())) for w in scoring._text_words(t)) for t in texts)
 
 
+def test_windows_of_parts_are_those_of_the_whole_text():
+    sequence, size = np.random.default_rng(1).integers(0, 256, 3000).astype(np.int32), scoring.PART_SUBWORDS
+    parts = pd.DataFrame([(at > 0, sequence.astype(np.uint8)[max(0, at - scoring.attention.LEAD):at + size].tobytes())
+                          for at in range(0, len(sequence), size)], columns=["follows", "classes"])
+    for cut, whole in zip(scoring._windows_of(parts, 7), scoring.attention.cut_windows(sequence, 7)):
+        assert np.array_equal(cut, whole)
+
+
+def test_probabilities_of_all_texts_add_up_to_one():
+    # Five subwords: " ", "a", "b", " a" and the end mark.
+    pieces = [b" ", b"a", b"b", b" a"]
+    table = scoring.ClassTable(np.array([5.0, 9, 4, 20, 12]), np.array([True, False, False, True, False]))
+    rng = np.random.default_rng(2)
+    parameters = scoring.attention.new_parameters(scoring.CLASSES)
+    parameters["down"] = rng.standard_normal(parameters["down"].shape).astype(np.float32) / 4
+    used = np.bincount(table.of, minlength=scoring.CLASSES) > 0
+    pairs = np.where(used, rng.standard_normal((scoring.CLASSES, scoring.CLASSES)), -50).astype(np.float32)
+    pairs[:, table.end] += 2
+    # "a" is the one frequent word, beside the end mark.
+    model = scoring.ScoringModel(table, pairs, parameters, {b"a": 3}, 0, 0, 2)
+    words = [[i] + list(rest) for i in (0, 3) for n in range(6) for rest in itertools.product((1, 2), repeat=n)]
+
+    def read(text):
+        ids = [i for w in text for i in w] + [4]
+        counts = [3 if [pieces[i] for i in w] == [b" a"] else 0 for w in text] + [2]
+        return (np.array([len(w) for w in text] + [1]), table.of[ids].astype(np.int32),
+                np.array([table.inner[w].sum() for w in text] + [table.inner[4]]), np.array(counts))
+
+    texts = [()] + [(w,) for w in words] + list(itertools.product(words, repeat=2))
+    total = np.exp(scoring._scores(model, [read(t) for t in texts])).sum()
+    assert 0.6 < total <= 1 + 1e-6
+
+
 def test_empty_tables(none, tokenizers):
     spark = none.sparkSession
     ranks = spark.sparkContext.broadcast(scoring.read_ranks(scoring.vocabulary_file()))
