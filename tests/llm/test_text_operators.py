@@ -111,6 +111,29 @@ def test_url_rules_longest_wins(spark):
     assert found[0]["host"] == "a.example.org" and found[5]["host"] == "" and len(found) == 18
 
 
+def test_listed_urls_are_blocked_in_every_spelling(spark):
+    same = ["http://www.Shop.net/a/?b=2&a=1", "https://shop.net:443/a?a=1&utm_source=x&b=2#top", "http://shop.net:80/a?b=2&a=1&ref=y"]
+    other = ["http://shop.net/a", "http://shop.net/A?a=1&b=2", "http://m.shop.net/a?a=1&b=2", "shop.net/a?a=1&b=2", None, "", "http://org/x"]
+    # So many addresses fill a filter of one block: all of its hits must still be checked.
+    many = [f"http://site{i}.net/{i}" for i in range(400)]
+    unwanted = spark.createDataFrame([(u,) for u in [same[0], "http://org/x", None, "no url", *many[:300]]], "url string")
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    asked = same + other + many
+    pages = spark.createDataFrame([(i, u, "old", 1) for i, u in enumerate(asked)], "doc_id bigint, url string, verdict string, host int")
+    for listed in (rules, rules.limit(0)):
+        found = by_id(urls.judge_urls(pages, listed, blocks=1, unwanted=unwanted))
+        blocked = {i for i, r in found.items() if r["verdict"] == "block"}
+        last = len(same + other)
+        assert blocked - {last - 1} == {0, 1, 2, *range(last, last + 300)} and len(found) == len(asked)
+        assert (last - 1 in blocked) == (listed is not rules)
+
+
+def test_copied_pages_keep_the_first(spark):
+    pages = spark.createDataFrame([(3, "c", "x"), (1, "a", "x"), (2, "b", "y"), (4, "d", None), (5, "e", None), (6, "f", ""), (7, "g", "")],
+                                  "page_id bigint, url string, html string")
+    assert [r["url"] for r in urls.copied_pages(pages).collect()] == ["c"]
+
+
 def test_fingerprints_edit_with_the_next_document(docs, texts):
     found = by_id(fingerprints.edited_fingerprints(docs, chunks=3))
     for i, text in enumerate(texts):
