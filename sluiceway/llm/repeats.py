@@ -9,7 +9,8 @@ offsets, so that each pass reuses the last one's result: 8, 16, 32, then 50 byte
 
 Only strings that can repeat are sorted.  Each string is filed under its smallest
 16-byte hash (its anchor), which equal strings share.  A first pass finds anchors
-that occur in two documents; a second ships the strings around those.  A task ships
+that occur in two documents, a second one those of their 32-byte sides that do, since short
+strings recur by chance; a third ships the strings around these.  A task ships
 a passage once, however many of its documents hold it, so a passage that a third of
 all documents share stays small.  The strings around a very common anchor are filed
 one by one, each under its own hash, so that ever new surroundings of one line are
@@ -21,7 +22,7 @@ with equal ids neither counts as earlier.
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ ANCHOR = 16
 SPAN = LENGTH - ANCHOR + 1
 BLOCK = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# How far before its anchor a string starts at least to hold the anchor's left side.
+REACH = 17
 # Anchors found in two documents are kept as bits of a table of this size (8 MB).
 TABLE_BITS = 26
 # Bytes of passages sorted at once.
@@ -58,6 +61,11 @@ def _words(data: bytes, count: int) -> np.ndarray:
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of 50-byte strings with one anchor: its hash, and the first and last start."""
+    return placed_anchors(data)[:3]
+
+
+def placed_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``anchors`` and where each anchor stands."""
     found = []
     for at in range(0, len(data) - LENGTH + 1, BLOCK):
         part = data[at:at + BLOCK + LENGTH - 1]
@@ -74,9 +82,9 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             least = np.minimum(least[:width - SPAN], least[SPAN - width:])
         place = (least & low).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
-        found.append((hashes[place[first]].view(np.int64), first + at, np.append(first[1:], len(place)) - 1 + at))
+        found.append((hashes[place[first]].view(np.int64), first + at, np.append(first[1:], len(place)) - 1 + at, place[first] + at))
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -89,13 +97,32 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _shared_anchors(docs: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables of bits, set for anchors found in two documents, and for those that also occur more than ``crowd`` times."""
+def _sides(data: bytes, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the 32 bytes from ``REACH`` before each anchor and from the anchor on, and which of them the run's strings hold.
+
+    A string that starts ``REACH`` or more before its anchor holds the left side, any other the right one.
+    """
+    eight = _words(data, max(0, len(data) - 7))
+
+    def hashed(at: np.ndarray) -> np.ndarray:
+        at = np.clip(at, 0, len(eight) - 25)
+        value = _mix(eight[at])
+        for step in (8, 16, 24):
+            value = _mix(value + eight[at + step])
+        return value.view(np.int64)
+
+    if not len(place):
+        return place, place, place > 0, place > 0
+    return hashed(place - REACH), hashed(place), first <= place - REACH, last > place - REACH
+
+
+def _shared_hashes(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of bits, set for hashes found in two documents, and for those that also occur more than ``crowd`` times."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch[at:at + 256]
-                found = [np.unique(_short(anchors(_bytes(t))[0]), return_counts=True) for t in part["text"]]
+                found = [np.unique(_short(hashes_of(_bytes(t))), return_counts=True) for t in part["text"]]
                 yield pd.DataFrame({"anchor": np.concatenate([f for f, _ in found]), "n": np.concatenate([n for _, n in found]),
                                     "id": np.repeat(part["id"].to_numpy(), [len(f) for f, _ in found])})
 
@@ -158,7 +185,16 @@ def filed_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(_shared_anchors(docs.select("id", "text"), crowd))
+    texts = docs.select("id", "text")
+    shared = spark.sparkContext.broadcast(_shared_hashes(texts, lambda data: anchors(data)[0], crowd))
+
+    def sides_of(data: bytes) -> np.ndarray:
+        hashes, *run = placed_anchors(data)
+        held = _is_set(shared.value[0], _short(hashes) & ((1 << TABLE_BITS) - 1))
+        left, right, has_left, has_right = _sides(data, *[r[held] for r in run])
+        return np.concatenate([left[has_left], right[has_right]])
+
+    sides = spark.sparkContext.broadcast(_shared_hashes(texts, sides_of, crowd)[0])
 
     def ship(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[int, int] = {}
@@ -167,9 +203,16 @@ def filed_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
                 rows = []
                 for doc, mark, text in batch[["id", "mark", "text"]][at:at + 64].itertuples(index=False):
                     data = _bytes(text)
-                    hashes, first, last = anchors(data)
+                    hashes, first, last, place = placed_anchors(data)
                     slot = _short(hashes) & ((1 << TABLE_BITS) - 1)
                     held = np.flatnonzero(_is_set(shared.value[0], slot))
+                    left, right, has_left, has_right = _sides(data, first[held], last[held], place[held])
+                    has_left &= _is_set(sides.value, _short(left) & ((1 << TABLE_BITS) - 1))
+                    has_right &= _is_set(sides.value, _short(right) & ((1 << TABLE_BITS) - 1))
+                    # A run loses the strings whose side no other document has.
+                    first[held[~has_left]] = np.maximum(first[held], place[held] - REACH + 1)[~has_left]
+                    last[held[~has_right]] = np.minimum(last[held], place[held] - REACH)[~has_right]
+                    held = held[has_left | has_right]
                     crowded = _is_set(shared.value[1], slot[held])
                     runs = list(zip(hashes[held].tolist(), first[held].tolist(), last[held].tolist()))
                     if crowded.any():
