@@ -1,26 +1,30 @@
 """Vector analytics: class centroids, nearest centroid, exact k-nearest neighbours.
 
-Nearest neighbours are found with a grid instead of comparing all pairs.  Points
-are bucketed into cubic cells; each query looks at the block of cells within a
-radius R around its own cell.  Any point outside that block is farther than
-``R * cell`` from the query, so once a query's k-th best distance is at most
-``R * cell`` its answer is exact.  Queries that are not yet certain widen their
-block in the next round; the loop over rounds runs on the driver, the data stays
-in Spark.
+Nearest neighbours are found in tiles instead of comparing all pairs.  Tiles are boxes
+that hold about equally many points each, however unevenly these lie.  Each query first
+looks in its own tile.  Its k-th best distance there bounds the search: only tiles that
+reach into that distance can hold a nearer point, and the query visits just those.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.session import reliable_checkpoint
+from sluiceway.session import reliable_checkpoint, ship_package
 
 MAX_CENTROIDS = 10_000
-# Below this many unresolved queries the search widens straight to their whole group.
-FEW_QUERIES = 64
+# Points of a tile, and how many points are looked at to lay the tiles out.
+TILE_POINTS = 2048
+LAYOUT_POINTS = 200_000
+# Distances computed at once.
+CHUNK = 1 << 21
+# Rounding of a squared distance, as a share of the squared lengths of its vectors.
+ROUNDING = 1e-12
 
 
 def class_centroids(df: DataFrame, label: str, features: Sequence[str], digits: int = 2) -> DataFrame:
@@ -54,141 +58,177 @@ def nearest_centroid(query: DataFrame, centroids: DataFrame, label: str, feature
         "distance", F.col("__best.d")).drop("__best")
 
 
+def _lay_out(points: pd.DataFrame, features: Sequence[str], most: float) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Lower and upper corners of the tiles of each group with more than ``most`` of ``points``.
+
+    Tiles are halved at the median of their widest feature, and cover all space.
+    """
+    tiles = {}
+    for name, part in points.groupby("__group"):
+        if len(part) <= most:
+            continue
+        d = len(features)
+        found, rest = [], [(part[list(features)].to_numpy(float), np.full(d, -np.inf), np.full(d, np.inf))]
+        while rest:
+            held, low, high = rest.pop()
+            axis = int(np.argmax(np.ptp(held, axis=0)))
+            values = held[:, axis]
+            if len(held) <= max(most, 1) or values.min() == values.max():
+                found.append((low, high))
+                continue
+            cut = np.median(values)
+            if cut == values.min():
+                cut = values[values > cut].min()
+            below, above = high.copy(), low.copy()
+            below[axis] = above[axis] = cut
+            rest += [(held[values < cut], low, below), (held[values >= cut], above, high)]
+        tiles[name] = np.array([low for low, _ in found]), np.array([high for _, high in found])
+    return tiles
+
+
+def _reached(at: np.ndarray, low: np.ndarray, high: np.ndarray, square: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, tile) of the tiles that hold the points ``at``, or that lie within a squared distance of them."""
+    rows, tiles = [], []
+    step = max(1, CHUNK // len(low))
+    for start in range(0, len(at), step):
+        part = at[start:start + step, None, :]
+        if square is None:
+            hit = ((part >= low) & (part < high)).all(axis=2)
+        else:
+            gap = np.maximum(np.maximum(low - part, part - high), 0.0)
+            hit = (gap * gap).sum(axis=2) <= square[start:start + step, None]
+        row, tile = np.nonzero(hit)
+        rows.append(row + start)
+        tiles.append(tile)
+    return np.concatenate(rows), np.concatenate(tiles)
+
+
+def _nearest(queries: np.ndarray, points: np.ndarray, same: tuple[np.ndarray, np.ndarray] | None,
+             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, point) pairs that may be among a query's ``k`` nearest, and the squared distance that bounds each query's search.
+
+    ``same`` holds the ids of queries and points when a point must not answer its own query.
+    """
+    bound = np.full(len(queries), np.inf)
+    if not len(points) or not len(queries):
+        return np.empty(0, np.int64), np.empty(0, np.int64), bound
+    rounding = ROUNDING * ((queries ** 2).sum(axis=1) + (points ** 2).sum(axis=1).max())
+    left, right = [], []
+    step = max(1, CHUNK // len(points))
+    for start in range(0, len(queries), step):
+        part = queries[start:start + step]
+        square = np.zeros((len(part), len(points)))
+        for f in range(queries.shape[1]):
+            square += (part[:, f, None] - points[None, :, f]) ** 2
+        if same is not None:
+            square[same[0][start:start + step, None] == same[1][None, :]] = np.inf
+        if len(points) >= k:
+            bound[start:start + step] = np.partition(square, k - 1, axis=1)[:, k - 1] + rounding[start:start + step]
+        query, point = np.nonzero((square <= bound[start:start + step, None]) & (square < np.inf))
+        left.append(query + start)
+        right.append(point)
+    return np.concatenate(left), np.concatenate(right), bound
+
+
 def nearest_neighbours(queries: DataFrame, points: DataFrame, qid: str, pid: str, features: Sequence[str],
                        k: int, groups: Sequence[str] = (), exclude_self: bool = False,
                        distance: Column | None = None, query_extra: Sequence[str] = (),
-                       keep: dict[str, Column] | None = None, out_pid: str = "neighbour_id",
-                       grid_dims: int = 2) -> DataFrame:
+                       keep: dict[str, Column] | None = None, out_pid: str = "neighbour_id") -> DataFrame:
     """Exact k nearest points per query (smaller point id on equal distance).
 
     ``queries`` has ``qid``, ``groups`` and ``features``; ``points`` has ``pid``,
     ``groups``, ``features`` and any payload columns, which are returned
     prefixed with ``n_``.  Only points of the same group are candidates; with
     ``exclude_self`` a point never answers the query with the same id.
-    ``distance`` may replace the Euclidean distance by any expression over
-    ``q_<column>`` (features and ``query_extra``) and ``p_<column>`` (features
-    and payload) that is never smaller than it, and that orders candidates.
-    ``keep`` adds further per-candidate output columns.  Returns ``qid``, rank,
-    ``out_pid``, distance, the ``keep`` columns and the payload.
-
-    The grid covers the ``grid_dims`` features with the widest spread.  A point
-    outside the searched block is farther than ``R * cell`` in those features
-    alone, so the bound holds for the full distance, and a query's block grows
-    as (2R+1)^grid_dims cells instead of (2R+1)^d.  Each group gets its own cell
-    size from its own spread and point count, so a crowded group (a hot city)
-    gets fine cells and a sparse one coarse cells.
+    ``distance`` may replace the Euclidean distance by another way to compute it,
+    over ``q_<column>`` (features and ``query_extra``) and ``p_<column>`` (features
+    and payload); it then decides ties.  ``keep`` adds further per-candidate output
+    columns.  Returns ``qid``, rank, ``out_pid``, distance, the ``keep`` columns and
+    the payload.
+
+    The tiles are laid out by a sample of the points, which only decides how evenly
+    the work is spread.
     """
     keep = dict(keep or {})
-    groups = list(groups)
-    d = len(features)
-    spans = points.agg(*[(F.max(f) - F.min(f)).alias(f"s{i}") for i, f in enumerate(features)]).first()
-    if spans is None or all(spans[f"s{i}"] is None for i in range(d)):
-        return queries.limit(0).select(F.col(qid), F.lit(1).alias("rank"), F.lit(None).alias(out_pid),
-                                       F.lit(None).cast("double").alias("distance"))
-    widest = sorted(range(d), key=lambda i: -(spans[f"s{i}"] or 0.0))[:max(1, min(grid_dims, d))]
-    grid = [features[i] for i in widest]
-    g = len(grid)
-
-    # Per-group grid: origin, cell size, number of cells per grid feature, points.
-    gkeys = groups if groups else []
-    stats = points.groupBy(*gkeys).agg(*[F.min(f).alias(f"__lo{i}") for i, f in enumerate(grid)],
-                                        *[F.max(f).alias(f"__hi{i}") for i, f in enumerate(grid)],
-                                        F.count(F.lit(1)).alias("__avail"))
-    span = F.greatest(*[F.col(f"__hi{i}") - F.col(f"__lo{i}") for i in range(g)]) if g > 1 else \
-        F.col("__hi0") - F.col("__lo0")
-    # Cells sized to hold about 4k points each when spread evenly, so most
-    # queries find their k neighbours within the first ring.
-    per_cell = float(4 * k)
-    stats = stats.withColumn("__cell", F.when(span > 0, span / F.greatest(
-        F.lit(1.0), F.pow(F.col("__avail").cast("double") / per_cell, F.lit(1.0 / g)))).otherwise(F.lit(1.0)))
-    for i in range(g):
-        stats = stats.withColumn(f"__top{i}", F.floor((F.col(f"__hi{i}") - F.col(f"__lo{i}")) / F.col("__cell")))
-
-    def cells(df: DataFrame, prefix: str) -> list[Column]:
-        return [F.floor((F.col(f) - F.col(f"__lo{i}")) / F.col("__cell")).cast("bigint").alias(f"{prefix}{i}")
-                for i, f in enumerate(grid)]
-
-    payload = [c for c in points.columns if c not in set(features) | set(groups) | {pid}]
+    spark = points.sparkSession
+    ship_package(spark)
+    features, groups = list(features), list(groups)
+    payload = [c for c in points.columns if c not in {*features, *groups, pid}]
+    if exclude_self:
+        # Without an id a row can't be told from itself.
+        queries, points = queries.dropna(subset=[qid]), points.dropna(subset=[pid])
     # Of several points with the same vector only the smallest ids can make a
     # top-k list (ties go to the smaller id), so a crowd of identical vectors is
     # cut to k (+1 when a query may meet itself) before any pairing.  The filter
     # is pre-limited on the map side, so even a huge duplicate group shrinks early.
-    keep_dups = k + (1 if exclude_self else 0)
-    dup_w = Window.partitionBy(*groups, *features).orderBy(F.col(pid))
-    points = points.withColumn("__dup", F.row_number().over(dup_w)).where(F.col("__dup") <= keep_dups).drop("__dup")
-    if gkeys:
-        joined_pts = points.join(stats, gkeys, "inner")
-        joined_qs = queries.select(qid, *groups, *features, *query_extra).join(stats, gkeys, "inner")
-    else:
-        one = stats.first()
-        lit_cols = [F.lit(one[c]).alias(c) for c in stats.columns]
-        joined_pts = points.select("*", *lit_cols)
-        joined_qs = queries.select(qid, *features, *query_extra).select("*", *lit_cols)
-    pts = joined_pts.select(F.col(pid).alias("__pid"), *groups, *[F.col(f).alias(f"p_{f}") for f in features],
-                            *cells(joined_pts, "__c"), *[F.col(c).alias(f"p_{c}") for c in payload])
-    # A query outside its group's grid searches from the nearest grid cell: points
-    # outside that block are still farther than R * cell, and the radius stays
-    # within the grid.
-    qcells = [F.least(F.greatest(F.floor((F.col(f) - F.col(f"__lo{i}")) / F.col("__cell")), F.lit(0)),
-                      F.col(f"__top{i}")).cast("bigint") for i, f in enumerate(grid)]
-    # Radius at which a query's block holds every point of its group.
-    reach = [F.greatest(q, F.col(f"__top{i}") - q) for i, q in enumerate(qcells)]
-    qs = joined_qs.select(F.col(qid).alias("__qid"), *groups, *[F.col(f).alias(f"q_{f}") for f in features],
-                          *[F.col(c).alias(f"q_{c}") for c in query_extra],
-                          *[q.alias(f"__q{i}") for i, q in enumerate(qcells)],
-                          "__cell", "__avail", (F.greatest(*reach) if g > 1 else reach[0]).alias("__full"))
+    same_vector = Window.partitionBy(*groups, *features).orderBy(F.col(pid))
+    points = (points.withColumn("__dup", F.row_number().over(same_vector))
+              .where(F.col("__dup") <= k + (1 if exclude_self else 0)).drop("__dup"))
+
+    def grouped(df: DataFrame) -> DataFrame:
+        return df.dropna(subset=groups) if groups else df
+
+    group = (F.to_json(F.struct(*groups)) if groups else F.lit("")).alias("__group")
+    pts = reliable_checkpoint(grouped(points).select(
+        group, F.col(pid).alias("__pid"), *[F.col(c).alias(f"p_{c}") for c in [*features, *payload]]))
+    qs = grouped(queries).select(group, F.col(qid).alias("__qid"), *[F.col(c).alias(f"q_{c}") for c in [*features, *query_extra]])
+    q_at, p_at = [f"q_{f}" for f in features], [f"p_{f}" for f in features]
+    share = min(1.0, LAYOUT_POINTS / max(1, pts.count()))
+    looked_at = pts.select("__group", *p_at)
+    tiles = spark.sparkContext.broadcast(_lay_out(
+        (looked_at if share == 1.0 else looked_at.sample(share, seed=1)).toPandas(), p_at, TILE_POINTS * share))
+
+    def place(df: DataFrame, at: list[str], others: bool = False) -> DataFrame:
+        """Each row with its ``__tile``, or once for every other tile within its ``__bound``."""
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for name, rows in batch.groupby("__group"):
+                    if name in tiles.value:
+                        row, tile = _reached(rows[at].to_numpy(float), *tiles.value[name], rows["__bound"].to_numpy() if others else None)
+                        rows = rows.iloc[row].assign(__to=tile.astype(np.int32))
+                    else:
+                        rows = rows.assign(__to=np.int32(0))
+                    if others:
+                        rows = rows[rows["__to"] != rows["__tile"]]
+                    yield rows.assign(__tile=rows["__to"]).drop(columns="__to")[columns]
+
+        columns = [*[c for c in df.columns if c != "__tile"], "__tile"]
+        kept = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns[:-1])
+        return df.mapInPandas(run, f"{kept}, __tile int")
+
+    def search(asking: DataFrame) -> DataFrame:
+        """Candidates of each query in one tile; its first row, perhaps without a point, stands for the query."""
+        def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+            same = (q["__qid"].to_numpy(), p["__pid"].to_numpy()) if exclude_self else None
+            query, point, bound = _nearest(q[q_at].to_numpy(float), p[p_at].to_numpy(float), same, k)
+            alone = np.setdiff1d(np.arange(len(q)), query)
+            query, point = np.append(query, alone), np.append(point, np.full(len(alone), -1))
+            found = q.iloc[query].reset_index(drop=True)
+            found["__bound"] = bound[query]
+            found["__first"] = ~pd.Series(query).duplicated().to_numpy()
+            found["__found"] = point >= 0
+            # Nullable types keep large ids exact beside the rows without a point.
+            held = p[p_columns].reset_index(drop=True).convert_dtypes(convert_floating=False)
+            return pd.concat([found, held.reindex(point).reset_index(drop=True)], axis=1)[names]
+
+        p_columns = [c for c in pts.columns if c != "__group"]
+        fields = {**{c: qs.schema[c].dataType.simpleString() for c in qs.columns}, "__tile": "int", "__bound": "double",
+                  "__first": "boolean", "__found": "boolean", **{c: pts.schema[c].dataType.simpleString() for c in p_columns}}
+        names = list(fields)
+        return (asking.groupBy("__group", "__tile").cogroup(placed.groupBy("__group", "__tile"))
+                .applyInPandas(run, ", ".join(f"`{c}` {t}" for c, t in fields.items())))
+
+    placed = place(pts, p_at)
+    own = reliable_checkpoint(search(place(qs, q_at)))
+    asking = place(own.where("__first").select(*qs.columns, "__tile", "__bound"), q_at, others=True)
+    cand = own.unionByName(search(asking.drop("__bound"))).where("__found")
     if distance is None:
-        sq = None
-        for f in features:
-            t = F.pow(F.col(f"q_{f}") - F.col(f"p_{f}"), 2)
-            sq = t if sq is None else sq + t
-        distance = F.sqrt(sq)
-
-    if exclude_self:
-        qs = qs.withColumn("__avail", F.col("__avail") - 1)
-    qs = qs.withColumn("__need", F.least(F.lit(k), F.col("__avail")))
-    results = []
-    pending = reliable_checkpoint(qs.where(F.col("__need") > 0))
-    radius = 1
-    while True:
-        block = pending
-        for i in range(g):
-            block = block.withColumn(f"__c{i}", F.explode(F.sequence(F.col(f"__q{i}") - radius,
-                                                                     F.col(f"__q{i}") + radius)))
-        cand = block.join(pts, on=groups + [f"__c{i}" for i in range(g)], how="inner")
-        if exclude_self:
-            cand = cand.where(F.col("__qid") != F.col("__pid"))
-        cand = cand.withColumn("distance", distance)
-        for name, expr in keep.items():
-            cand = cand.withColumn(name, expr)
-        w = Window.partitionBy("__qid").orderBy(F.col("distance").asc(), F.col("__pid").asc())
-        wanted = ["__qid", "__pid", "__need", "__avail", "distance", *keep, *[f"p_{c}" for c in payload]]
-        top = reliable_checkpoint(cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                                  .select(*wanted, "rank"))
-        summary = top.groupBy("__qid").agg(F.count(F.lit(1)).alias("__found"), F.max("distance").alias("__kth"))
-        found = F.coalesce(F.col("__found"), F.lit(0))
-        # Certain when every point of the group was found, or when the k-th
-        # distance is within the searched block (everything outside is farther).
-        sure = ((F.lit(radius) >= F.col("__full"))
-                | ((found >= F.col("__need"))
-                   & ((found >= F.col("__avail")) | (F.col("__kth") <= F.lit(radius) * F.col("__cell")))))
-        judged = (pending.select("__qid", "__need", "__avail", "__cell", "__full")
-                  .join(summary, "__qid", "left").withColumn("__sure", sure))
-        results.append(top.join(judged.where("__sure").select("__qid"), "__qid", "left_semi"))
-        pending = reliable_checkpoint(
-            pending.join(judged.where(~F.col("__sure")).select("__qid"), "__qid", "left_semi"))
-        left = pending.count()
-        if left == 0:
-            break
-        if left <= FEW_QUERIES:
-            # A few stragglers: search their whole group at once (exact, and
-            # bounded by stragglers times group size) instead of more rounds.
-            radius = max(radius * 2, int(pending.agg(F.max("__full")).first()[0]))
-        else:
-            radius *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(F.col("__qid").alias(qid), F.col("rank").cast("int").alias("rank"),
-                      F.col("__pid").alias(out_pid), "distance", *keep,
-                      *[F.col(f"p_{c}").alias(f"n_{c}") for c in payload])
+        distance = F.sqrt(sum((F.pow(F.col(q) - F.col(p), 2) for q, p in zip(q_at[1:], p_at[1:])),
+                              F.pow(F.col(q_at[0]) - F.col(p_at[0]), 2)))
+    cand = cand.withColumn("distance", distance)
+    for name, expr in keep.items():
+        cand = cand.withColumn(name, expr)
+    best = Window.partitionBy("__qid").orderBy(F.col("distance").asc(), F.col("__pid").asc())
+    return (cand.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("__qid").alias(qid), F.col("rank").cast("int").alias("rank"), F.col("__pid").alias(out_pid), "distance",
+                    *keep, *[F.col(f"p_{c}").alias(f"n_{c}") for c in payload]))

@@ -175,3 +175,16 @@ def test_neighbours_among_many_identical_vectors(spark):
                              exclude_self=True, out_pid="nid")
     mine = sorted((r["id"], r["nid"]) for r in own.where("id = 1").collect())
     assert mine == [(1, 2), (1, 3)]
+
+
+def test_neighbours_in_many_uneven_tiles(spark, monkeypatch):
+    monkeypatch.setattr("sluiceway.operators.vectors.TILE_POINTS", 20)
+    rng = random.Random(5)
+    # Most points lie in one dense spot; a single far one stretches the range.
+    rows = [(i, rng.gauss(0, 1), rng.gauss(0, 1), rng.gauss(0, 1)) for i in range(600)] + [(600, 1e6, 1e6, 1e6)]
+    points = spark.createDataFrame(rows, "id long, x double, y double, z double")
+    found = nearest_neighbours(points, points, "id", "id", ["x", "y", "z"], k=3, exclude_self=True, out_pid="nid")
+    got = {(r["id"], r["rank"]): r["nid"] for r in found.collect()}
+    for i, *a in rows:
+        near = sorted((sum((u - v) ** 2 for u, v in zip(a, b)), j) for j, *b in rows if j != i)[:3]
+        assert [got[(i, r)] for r in (1, 2, 3)] == [j for _, j in near]
