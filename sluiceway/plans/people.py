@@ -130,7 +130,7 @@ def profile_cosine_top3(spark: SparkSession, folder: str) -> DataFrame:
     """For every profile, the three most cosine-similar other profiles of its city.
 
     Cosine similarity orders like the distance between unit vectors, so the exact
-    grid search runs on normalised vectors and the similarity is then computed
+    neighbour search runs on normalised vectors and the similarity is then computed
     from the stored values.  All-zero vectors have no direction and take no part.
     """
     rows = _with_features(_people(spark, folder), PROFILE_VECTOR).select("id", "city", *PROFILE_VECTOR)
