@@ -39,7 +39,9 @@ def load_topics(records: DataFrame, root: str, checkpoint: str) -> None:
     outputs = BatchOutputs(root)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("topic", "partition", "offset", "value", F.to_date("timestamp").alias("day")).persist()
+        kept = batch.select("topic", "partition", "offset", "value", F.to_date("timestamp").alias("day")).persist()
+        # The batch has a partition for each part of the state, however few rows it brings.
+        rows = kept.coalesce(batch.sparkSession.sparkContext.defaultParallelism)
         tables, rejected = {}, [rows.where(~F.col("topic").isin(list(TOPICS)))]
         for topic, (parse, _, _, schema) in TOPICS.items():
             parsed = parse(rows.where(F.col("topic") == topic))
@@ -50,7 +52,7 @@ def load_topics(records: DataFrame, root: str, checkpoint: str) -> None:
         try:
             outputs.write(batch.sparkSession, batch_id, tables, by={name: ["day"] for name in tables})
         finally:
-            rows.unpersist()
+            kept.unpersist()
 
     run_available(foreach_batch(distinct_records(records), load, checkpoint, mode="append"))
 

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.session import adaptive_execution
+
 MARKER = "batch bigint, attempt string"
 
 
@@ -49,11 +51,13 @@ class BatchOutputs:
     def write(self, spark: SparkSession, batch: int, outputs: Mapping[str, DataFrame], by: Mapping[str, Sequence[str]] | None = None) -> None:
         """Write all ``outputs`` of one batch; ``by`` names the partition columns of some."""
         attempt = f"try-{uuid.uuid4().hex}"
-        for name, frame in outputs.items():
-            columns = (by or {}).get(name, ())
-            # Few files for each partition, and large partitions still written by several tasks.
-            laid_out = frame.hint("rebalance", *columns) if columns else frame
-            laid_out.write.partitionBy(*columns).parquet(self._path(name, batch, attempt))
+        # Without adaptive execution Spark ignores the hint.
+        with adaptive_execution(spark):
+            for name, frame in outputs.items():
+                columns = (by or {}).get(name, ())
+                # Few files for each partition, and large partitions still written by several tasks.
+                laid_out = frame.hint("rebalance", *columns) if columns else frame
+                laid_out.write.partitionBy(*columns).parquet(self._path(name, batch, attempt))
         spark.createDataFrame([(True,)], "finished boolean").coalesce(1).write.parquet(self._path("finished", batch, attempt))
         self._last = (batch, attempt)
 

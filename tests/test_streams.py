@@ -141,3 +141,17 @@ def test_session_windows_on_a_stream(spark):
                  for r in spark.read.parquet(out).where("session_start_ms < 1000000").collect())
     # Rows exactly one gap apart (3000 -> 8000) share a session.
     assert got == [("u1", 0, 13000, 3), ("u1", 14000, 19000, 1), ("u2", 1000, 6000, 1)]
+
+
+def test_batch_outputs_write_few_files_though_streams_switch_adaptive_execution_off(spark, tmp_path):
+    from sluiceway.streaming.outputs import BatchOutputs
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = spark.range(0, 100, numPartitions=8).selectExpr("id", "id % 2 AS day")
+        BatchOutputs(str(tmp_path)).write(spark, 0, {"rows": rows}, by={"rows": ["day"]})
+        assert spark.conf.get(name) == "false"
+    finally:
+        spark.conf.set(name, before)
+    assert len(list(tmp_path.glob("rows/**/*.parquet"))) == 2
