@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sluiceway.operators.cells import current_cells, delete_rows, put_rows, scan_rows
+from sluiceway.sources.files import whole_files
 from sluiceway.sources.generate import generate_access_log, sequence_source
 from sluiceway.sources.json import json_scan, json_scan_map, json_split_corrupt
 
@@ -93,3 +94,15 @@ def test_seeded_sum_and_co_flat_map(spark):
     docs = spark.createDataFrame([("x,y,z",)], "text string")
     merged = co_flat_map(parts, docs, lambda d: F.split("p_name", " "), lambda d: F.split("text", ","))
     assert sorted(r["item"] for r in merged.collect()) == ["a", "b", "x", "y", "z"]
+
+
+def test_whole_files_are_listed_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sluiceway.sources.files.FILES_PER_TASK", 3)
+    texts = {f"a/{i}.txt": "x\n\n" * i for i in range(10)} | {"b/c/é.txt": "é"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    files = whole_files(spark, f"file://{tmp_path}")
+    assert sorted(map(tuple, files.collect())) == sorted(texts.items())
+    # Spark's driver holds no list of the files.
+    assert files.inputFiles() == []
