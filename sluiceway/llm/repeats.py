@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sluiceway.session import ship_package
+from sluiceway.session import brief_shuffles, reliable_checkpoint, ship_package
 from sluiceway.sources.tables import read_table
 
 LENGTH = 50
@@ -103,8 +103,9 @@ def _shared_anchors(docs: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray
             .agg(F.min("id").alias("a"), F.max("id").alias("b"), F.sum("n").alias("n")))
     slot = F.col("anchor") % (1 << TABLE_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
-    rows = (each.where("a < b").groupBy((slot / 64).cast("int").alias("at"))
-            .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowd, bit).otherwise(0)).alias("crowded")).toArrow().to_pandas())
+    with brief_shuffles(docs.sparkSession):
+        rows = (each.where("a < b").groupBy((slot / 64).cast("int").alias("at"))
+                .agg(F.bit_or(bit).alias("bits"), F.bit_or(F.when(F.col("n") > crowd, bit).otherwise(0)).alias("crowded")).toArrow().to_pandas())
     tables = np.zeros((2, 1 << (TABLE_BITS - 6)), np.int64)
     tables[:, rows["at"].to_numpy(np.int64)] = rows["bits"], rows["crowded"]
     return tables[0].view(np.uint8), tables[1].view(np.uint8)
@@ -246,9 +247,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     keyed = docs.select(*own, F.col(text).alias("__text"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST)).alias("__id"),
                         F.xxhash64(text).alias("__mark"))
     runs = repeated_runs(keyed.select(F.col("__id").alias("id"), F.col("__mark").alias("mark"), F.col("__text").alias("text")))
-    # A text has at most one run per byte, so these lists are no longer than the text.
-    cuts = runs.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(
-        F.collect_list("first").alias("__first"), F.collect_list("last").alias("__last"))
+    # A text has at most one run per byte, so these lists are no longer than the text.  They are
+    # stored, so that the filed passages are off the disks before the texts are shuffled.
+    cuts = reliable_checkpoint(runs.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(
+        F.collect_list("first").alias("__first"), F.collect_list("last").alias("__last")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

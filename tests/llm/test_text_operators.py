@@ -395,3 +395,14 @@ def test_texts_without_letters_have_no_language(text):
     model = language.LanguageModel(["en"], np.array([1]), np.zeros((1, 1)), np.full(1, -5.0))
     assert model.mixture(text)[0] == language.UNKNOWN
     assert model.mixture(text + " a")[0] == "en"
+
+
+def test_cutting_repeats_leaves_no_passages_on_disk(spark):
+    # Made-up texts that share a long passage.
+    docs = spark.createDataFrame([(i, f"{i} " + "one passage that every text of this test holds " * 3) for i in range(20)],
+                                 "doc_id bigint, text string")
+    stored = lambda: set(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n"))
+    before = stored()
+    cut = repeats.remove_repeats(docs)
+    assert not [f for f in stored() - before if "/shuffle_" in f]
+    assert cut.where("n_removed > 0").count() == 19
