@@ -18,22 +18,28 @@ def _shard(word: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(shards)).cast("int")
 
 
+def count_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(word, doc_id, occurrences).  Texts are dealt by document, so that words are counted where they are cut."""
+    dealt = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).repartition("doc_id")
+    words = dealt.select("doc_id", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
+    return words.groupBy("word", "doc_id").agg(F.count("*").alias("occurrences"))
+
+
 def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", shards: int = SHARDS) -> None:
     """Write the index of ``docs`` to ``path``: word, doc_id, occurrences and weight.
 
     Words are dealt into folders by hash and sorted within them, so that a lookup opens one
-    folder and skips all row groups but those of its word.  A word that most documents hold
-    is spread over several files.  Null and empty texts count as documents without words.
+    folder and skips all row groups but those of its word.  A large folder is spread over
+    several files.  Null and empty texts count as documents without words.
     """
     total = docs.count()
-    words = docs.select(F.col(key).alias("doc_id"), F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)).alias("word"))
     # Stored, so that both sides of the join are plain shuffles, which adaptive execution can split at frequent words.
-    held = reliable_checkpoint(words.groupBy("word", "doc_id").agg(F.count("*").alias("occurrences")))
+    held = reliable_checkpoint(count_words(docs, key, text))
     spread = reliable_checkpoint(held.groupBy("word").agg(F.count("*").alias("documents")))
     weight = F.col("occurrences") * F.log(F.lit(float(total)) / F.col("documents"))
     entries = held.join(spread, "word").select("word", "doc_id", "occurrences", weight.alias("weight"), _shard(F.col("word"), shards).alias("shard"))
-    order = ["shard", "word", "doc_id"]
-    entries.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+    # Rebalancing splits large folders by size; ranges would take a run of the join just to find their bounds.
+    entries.hint("rebalance", "shard").sortWithinPartitions("shard", "word", "doc_id").write.partitionBy("shard").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

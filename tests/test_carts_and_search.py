@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sluiceway.plans.search import look_up, write_index
+from sluiceway.plans.search import count_words, look_up, write_index
 from sluiceway.streaming.carts import read_unpaid_carts, track_carts
 
 SCHEMA = "seq bigint, user_id string, ts_ms bigint, action string"
@@ -52,3 +52,12 @@ def test_a_lookup_reads_one_folder(spark, tmp_path):
     assert look_up(spark, str(tmp_path / "index"), "été", shards=8).count() == 1
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(shard" in plan and "EqualTo(word,sun)" in plan
+
+
+def test_words_are_counted_where_they_are_cut(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None), (1, "b"), (3, "a")], "doc_id bigint, text string")
+    counts = count_words(docs)
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", 1, 2), ("a", 3, 1), ("b", 1, 2)]
+    plan = count_words(docs)._jdf.queryExecution().executedPlan().toString()
+    # Whole texts are shuffled once, before they are cut; single words never are.
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
