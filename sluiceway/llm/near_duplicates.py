@@ -11,8 +11,10 @@ Exact copies are one text throughout, so a crowd of copies costs no pairs.  Smal
 buckets are compared in full.  In a large one each text first meets the bucket's first,
 which joins up most of a crowd of near copies.  Then all texts of large buckets are
 joined exactly: two texts can only be similar enough if they share one of their rarest
-shingles, so each is filed under those, and every pair of different classes that meets
-there and can still reach the threshold is compared.
+shingles, so each is filed under those.  Where few texts meet, every pair of different
+classes that can still reach the threshold is compared.  Shingles at which many meet join
+their texts to crowds.  A crowd is dealt into blocks, each two of which one task compares
+as matrices; only links that join up classes leave it, never pairs.
 
 Null texts count as empty, and all empty texts are copies of each other.  Texts of
 one to four words are one shingle.  Letter case matters not.
@@ -46,6 +48,11 @@ RARITY_LEVELS = 255
 # Buckets of more texts than this are large.
 SMALL_BUCKET = 5
 PART_ROWS = 512
+# Texts that meet at a shingle of more texts than this belong to a crowd.
+SMALL_MEETING = 16
+# A crowd's blocks hold about this many texts and characters at most.
+BLOCK_ROWS, BLOCK_CHARS = 512, 16 << 20
+COLUMNS_AT_ONCE = 4096
 # Shingles are told apart by so many bits when their texts are counted.
 COUNT_BITS = 22
 # Sums of the same weights in another order may differ by this share.
@@ -116,11 +123,15 @@ class Shingler(dict):
 
     def similarity(self, a: str, b: str) -> float:
         """Weighted Jaccard similarity of two texts."""
-        (x, p), (y, q) = self.shingles(a), self.shingles(b)
-        _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-        shared = np.minimum(p[i], q[j]).sum()
-        whole = p.sum() + q.sum() - shared
-        return float(shared / whole) if whole else 1.0
+        return _similarity(self.shingles(a), self.shingles(b))
+
+
+def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    (x, p), (y, q) = a, b
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    shared = np.minimum(p[i], q[j]).sum()
+    whole = p.sum() + q.sum() - shared
+    return float(shared / whole) if whole else 1.0
 
 
 class Sampler:
@@ -258,11 +269,12 @@ def _shingle_levels(texts: DataFrame, rarity) -> np.ndarray:
     return levels
 
 
-def similar_candidates(texts: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Every pair of ``texts`` (node, component, text) of different components that can reach the threshold.
+def file_by_shingles(texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """(shingle, node, component, whole, rest, n, first): ``texts`` (node, component, text) under their rarest shingles.
 
     Shingles are put in one order, rare ones first.  Two texts can share no more than what follows
-    their first common shingle in either, and that must suffice for the threshold.
+    their first common shingle in either, and that must suffice for the threshold.  Only shingles
+    at which such a pair of different components may meet are kept, with their number of texts and the first of them.
     """
     levels = texts.sparkSession.sparkContext.broadcast(_shingle_levels(texts, rarity))
 
@@ -284,20 +296,87 @@ def similar_candidates(texts: DataFrame, rarity, threshold: float) -> DataFrame:
 
     filed = reliable_checkpoint(texts.select("node", "component", "text").mapInPandas(
         file, "shingle bigint, node string, component string, whole double, rest double"))
-    needed = threshold / (1 + threshold) * (1 - ROUNDING)
     # The lighter text of a pair must have this much left.
-    light = F.col("rest") >= 2 * needed * F.col("whole")
-    met = (filed.groupBy("shingle").agg(F.count_if(light).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-           .where("n > 0 and low < high").select("shingle", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts")))
-    # A common shingle is spread: its lighter texts are dealt into parts, and each part meets all others.
-    a = (filed.where(light).join(met, "shingle").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-         .drop("parts").alias("a"))
-    b = filed.join(met, "shingle").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts").alias("b")
-    reach = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") == F.col("b.part"))
-             & (F.col("a.component") != F.col("b.component"))
-             & (F.struct("a.whole", "a.node") < F.struct("b.whole", "b.node"))
-             & (F.least("a.rest", "b.rest") >= needed * (F.col("a.whole") + F.col("b.whole"))))
-    return a.join(b, reach).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    light = F.col("rest") >= 2 * _needed(threshold) * F.col("whole")
+    met = (filed.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if(light).alias("light"), F.min("node").alias("first"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+           .where("light > 0 and low < high").select("shingle", "n", "first"))
+    return reliable_checkpoint(filed.join(met, "shingle"))
+
+
+def _needed(threshold: float) -> float:
+    """The share of two texts' summed weights that they must have in common."""
+    return threshold / (1 + threshold) * (1 - ROUNDING)
+
+
+def similar_candidates(filed: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of different components that meets where few texts are ``filed`` and can reach the threshold."""
+    few = filed.where(F.col("n") <= SMALL_MEETING)
+    a, b = few.alias("a"), few.alias("b")
+    reach = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+             & (F.col("a.node") < F.col("b.node"))
+             & (F.least("a.rest", "b.rest") >= _needed(threshold) * (F.col("a.whole") + F.col("b.whole"))))
+    return a.join(b, reach).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def _block_links(held: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, side: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links that join up the ``classes`` of texts (their shingles ``held``) as all similar pairs would.
+
+    With two different values in ``side``, only pairs across them count.
+    """
+    known, times = np.unique(np.concatenate([h for h, _ in held]), return_counts=True)
+    known = known[times > 1]
+    whole = np.array([w.sum() for _, w in held])
+    shared = np.zeros((len(held), len(held)), np.float32)
+    places = [np.searchsorted(known, h) for h, _ in held]
+    inside = [np.flatnonzero(known[np.minimum(p, len(known) - 1)] == h) if len(known) else p[:0] for p, (h, _) in zip(places, held)]
+    places = [p[i] for p, i in zip(places, inside)]
+    # The root of two weights' product is their minimum if they are equal, and more if not.
+    roots = [np.sqrt(w[i]).astype(np.float32) for i, (_, w) in zip(inside, held)]
+    for at in range(0, len(known), COLUMNS_AT_ONCE):
+        part = np.zeros((len(held), min(COLUMNS_AT_ONCE, len(known) - at)), np.float32)
+        for row, p, r in zip(part, places, roots):
+            low, high = np.searchsorted(p, (at, at + COLUMNS_AT_ONCE))
+            row[p[low:high] - at] = r[low:high]
+        shared += part @ part.T
+    # Single precision is off by far less than this share; what passes is compared exactly.
+    near = shared >= _needed(threshold) * (1 - 1e-3) * (whole[:, None] + whole)
+    if side.min() < side.max():
+        near &= side[:, None] != side
+    links, classes = [], classes.copy()
+    for i in range(len(held)):
+        others = np.flatnonzero(near[i, :i])
+        others = others[classes[others] != classes[i]]
+        while len(others):
+            j, others = others[0], others[1:]
+            if _similarity(held[i], held[j]) >= threshold:
+                links.append((i, int(j)))
+                classes[classes == classes[j]] = classes[i]
+                others = others[classes[others] != classes[i]]
+    return links
+
+
+def crowd_links(filed: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Links (a, b) that join up components as all similar pairs would that meet where many texts are ``filed``."""
+    meetings = filed.where(F.col("n") > SMALL_MEETING).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    crowds = reliable_checkpoint(connected_components(meetings).withColumnRenamed("component", "crowd"))
+    members = reliable_checkpoint(texts.select("node", "component", "text").join(crowds, "node"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int")
+    sizes = members.groupBy("crowd").agg(F.greatest(blocks, F.lit(1)).alias("blocks"))
+    dealt = members.join(sizes, "crowd").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Each block meets every block, itself included.
+    cells = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        shingler = Shingler(rarity.value)
+        held = [shingler.shingles(t) for t in rows["text"]]
+        links = _block_links(held, pd.factorize(rows["component"])[0], rows["block"].to_numpy(), threshold)
+        nodes = rows["node"].to_numpy()
+        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"], dtype=object)
+
+    return (cells.select("crowd", "low", "high", "block", "node", "component", "text")
+            .groupBy("crowd", "low", "high").applyInPandas(compare, "a string, b string"))
 
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -326,8 +405,12 @@ def text_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILAR
                                   .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
     if crowded.isEmpty():
         return classes
-    texts = _texts_of(crowded.select("node"), docs, text).join(crowded, "node")
-    pairs = reliable_checkpoint(_agreement(similar_candidates(texts, rarity, threshold), nodes))
+    texts = reliable_checkpoint(_texts_of(crowded.select("node"), docs, text).join(crowded, "node"))
+    filed = file_by_shingles(texts, rarity, threshold)
+    links = reliable_checkpoint(crowd_links(filed, texts, rarity, threshold))
+    if not links.isEmpty():
+        classes = reliable_checkpoint(connected_components(links.union(classes)))
+    pairs = reliable_checkpoint(_agreement(_apart(similar_candidates(filed, threshold), classes), nodes))
     both = pairs.union(pairs.select("b", "a", "same"))
     likeliest = (both.groupBy("b").agg(F.max_by("a", F.struct("same", "a")).alias("a"))
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -185,6 +185,30 @@ def test_near_duplicates_among_many_versions_of_a_text(spark):
     assert {i: r["class_id"] for i, r in by_id(near_duplicates.near_duplicates(docs)).items()} == dict(enumerate(first.tolist()))
 
 
+def versions(count: int) -> list[str]:
+    """Made-up texts that differ from one another in a few words."""
+    base, texts = prose(50, 200).split(), []
+    for i in range(count):
+        rng, edited = random.Random(i), list(base)
+        for k in rng.sample(range(200), 2):
+            edited[k] = rng.choice(base)
+        texts.append(" ".join(edited))
+    return texts
+
+
+def test_a_crowd_of_versions_is_joined_up_without_its_pairs(spark):
+    texts = versions(700)
+    docs = spark.createDataFrame([(f"{i:04}", f"{i:04}", t) for i, t in enumerate(texts)], "node string, component string, text string")
+    rarity = spark.sparkContext.broadcast(near_duplicates.word_rarity(docs))
+    filed = near_duplicates.file_by_shingles(docs, rarity, 0.8)
+    links = near_duplicates.crowd_links(filed, docs, rarity, 0.8).collect()
+    # Two blocks meet in three tasks, each of which gives fewer links than it has texts.
+    assert 600 < len(links) < 2 * len(texts)
+    assert near_duplicates.similar_candidates(filed, 0.8).count() < near_duplicates.SMALL_MEETING * len(texts)
+    shingler = near_duplicates.Shingler(rarity.value)
+    assert all(shingler.similarity(texts[int(a)], texts[int(b)]) >= 0.8 for a, b in links)
+
+
 def test_repeats_match_brute_force(docs, texts):
     found, seen = by_id(repeats.remove_repeats(docs)), set()
     for i, text in enumerate(texts):
