@@ -39,10 +39,10 @@ BLOCK = 1 << 19
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Anchors found in two documents are kept as bits of a table of this size (8 MB).
 TABLE_BITS = 26
-# Bytes of passages sorted at once.
-SORTED_BYTES = 4 << 20
+# Bytes of passages sorted at once, which takes some 40 times that memory.  Passages of one anchor stay together.
+SORTED_BYTES = 1 << 20
 # Anchors that occur more often have their strings filed one by one; a passage has at most 84 bytes.
-CROWD = SORTED_BYTES // (LENGTH + SPAN - 1)
+CROWD = 4 * SORTED_BYTES // (LENGTH + SPAN - 1)
 LAST = (1 << 63) - 1
 
 
@@ -115,6 +115,18 @@ def _is_set(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct ones."""
+    order = np.argsort(values)
+    ordered = values[order]
+    steps = np.zeros(len(values), bool)
+    steps[1:] = ordered[1:] != ordered[:-1]
+    del ordered
+    found = np.empty(len(values), np.int32)
+    found[order] = np.cumsum(steps, dtype=np.int32)
+    return found
+
+
 def earlier_strings(passages: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(passage, first, last) of runs of 50-byte strings that a passage of a smaller id also holds.
 
@@ -124,21 +136,22 @@ def earlier_strings(passages: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     sizes = np.fromiter(map(len, passages), np.int64, len(passages))
     data = b"".join(passages)
-    bucket = np.unique(_words(data + bytes(8), len(data)), return_inverse=True)[1]
+    bucket = _ranks(_words(data + bytes(8), len(data)))
     depth = 8
     while depth < LENGTH:
         step = min(depth, LENGTH - depth)
         # Buckets of one place are final; the others are told apart by the bucket a step on.
         crowded = np.flatnonzero(np.bincount(bucket)[bucket] > 1)
-        later = np.where(crowded + step < len(bucket), bucket[np.minimum(crowded + step, len(bucket) - 1)], -1)
-        refined = np.unique(bucket[crowded] * np.int64(len(bucket) + 1) + later + 1, return_inverse=True)[1]
+        pair = bucket[crowded].astype(np.int64) * (len(bucket) + 1)
+        pair += np.where(crowded + step < len(bucket), bucket[np.minimum(crowded + step, len(bucket) - 1)], -1) + 1
+        refined = _ranks(pair)
+        del pair
         alone = np.ones(len(bucket), bool)
         alone[crowded] = False
-        bucket = bucket.copy()
         bucket[crowded] = refined
-        bucket[alone] = (refined.max() + 1 if len(refined) else 0) + np.arange(alone.sum())
+        bucket[alone] = (refined.max() + 1 if len(refined) else 0) + np.arange(alone.sum(), dtype=np.int32)
         depth += step
-    owner = np.repeat(np.arange(len(passages)), sizes)
+    owner = np.repeat(np.arange(len(passages), dtype=np.int32), sizes)
     starts = np.cumsum(sizes) - sizes
     place = np.arange(len(data)) - starts[owner]
     whole = np.flatnonzero(place <= sizes[owner] - LENGTH)

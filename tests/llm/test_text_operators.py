@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -221,6 +222,16 @@ def test_repeats_match_brute_force(docs, texts):
         assert found[i]["n_spans"] == sum(j - 1 not in gone for j in gone)
 
 
+def test_sorting_passages_takes_little_memory():
+    text = prose(5, repeats.SORTED_BYTES // 20).encode()
+    passages = [text[i * 37 % (len(text) - 70):][:70] for i in range(repeats.SORTED_BYTES // 70)]
+    tracemalloc.start()
+    repeats.earlier_strings(passages, np.arange(len(passages)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 64 << 20
+
+
 def test_a_common_line_in_new_surroundings_is_spread(spark):
     line = "this line of forty bytes is everywhere.."
     texts = [f"{prose(2 * i, 12)} {line} {prose(2 * i + 1, 12)}" for i in range(200)]
