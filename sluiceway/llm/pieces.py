@@ -22,13 +22,14 @@ import heapq
 import math
 import os
 import re
+import struct
 from array import array
 from bisect import bisect_right
 from itertools import accumulate
-from typing import Iterator
+from typing import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,11 @@ SAMPLES = 2
 # A unit is a run of letters or of signs with the spaces before it; longer ones are cut, which bounds the lattice.
 UNIT = re.compile(r" {0,8}(?:\w{1,64}|[^\w ]{1,64})| {1,64}")
 LEAST_MASS = 1e-7
+# Letters are code points; one that no text can hold marks the end of a unit.
+LETTER_BITS = 21
+UNIT_END = (1 << LETTER_BITS) - 1
+EDGE = np.dtype([("chance", "f8"), ("log", "f8"), ("piece", "i4"), ("next", "i4")])
+EDGE_FIELDS = "=ddii"
 
 
 class Vocabulary:
@@ -58,25 +64,44 @@ class Vocabulary:
         # A space mark in the text itself must stay apart from a space.
         self.pieces = {p.replace(SPACE, " "): (i, log) for p, (i, log) in self.pieces.items()}
         self.byte_log = min(scores.values()) - 2.0
-        self.starts = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
-        self.content = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        # A tree of the beginnings of all pieces: each step leads from one by a letter to the next.
+        places = {"": 0}
+        for piece in self.pieces:
+            for n in range(1, len(piece) + 1):
+                places.setdefault(piece[:n], len(places))
+        steps = np.array([places[p[:-1]] << LETTER_BITS | ord(p[-1]) for p in places if p], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.step_to = steps[order], order + 1
+        ends = [self.pieces.get(p, (-1, 0.0)) for p in places]
+        self.piece_at, self.log_at = np.array([i for i, _ in ends], np.int32), np.array([log for _, log in ends])
+        self.byte_ids = np.array([self.bytes.get(b, -1) for b in range(256)], np.int32)
+        content = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        every = [content.get(i, b"") for i in range(model.get_piece_size())]
+        self.content, self.sizes = np.frombuffer(b"".join(every), np.uint8), np.array([len(c) for c in every])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        """What the pieces ``ids`` hold, one after the other."""
+        sizes = self.sizes[ids]
+        shift = np.repeat(self.begins[ids] - np.cumsum(sizes) + sizes, sizes)
+        return self.content[shift + np.arange(len(shift))].tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
-        return b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return self.spell(np.asarray(ids, np.int64)).decode("utf-8", "surrogatepass")[1:]
 
 
 class Lattices(dict):
-    """Lattices of units, as arrays that all units share.  As a mapping it holds each unit's first node.
+    """Lattices of units, in a table that all units share.  As a mapping it numbers the units seen so far.
 
-    A node stands for what is left of a unit.  Its edges carry cumulative probabilities,
-    likely ones first: the chance of a piece times that of all segmentations behind it.
-    So a random walk draws whole segmentations.  Units with the same last letters share
-    the nodes of these.
+    A node stands for what is left of a unit.  Its edges lie together and carry cumulative
+    probabilities, likely ones first: the chance of a piece times that of all segmentations
+    behind it.  So a random walk draws whole segmentations.  New units are gathered from
+    several texts and get their lattices together.
     """
 
     MOST = 3 << 17
-    SHARED_LETTERS = 7
+    BUILT_AT_ONCE = 1 << 13
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -85,136 +110,196 @@ class Lattices(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.endings: dict[str, int] = {}
-        # Per node: its first edge, and the log of the sum over all its segmentations.
-        self.first, self.whole = array("q", [0]), array("d")
-        # Per edge: cumulative probability, piece, next node (-1: the end), log-probability.
-        self.chance, self.piece, self.next, self.log = array("d"), array("i"), array("q"), array("d")
+        # Units without a lattice yet.
+        self.waiting: list[str] = []
+        # Per unit: its first edge, and the log of the sum over all its segmentations.
+        self.first, self.whole = array("q"), array("d")
+        # Per edge: cumulative probability (1 for a node's last), log-probability, piece, first edge of the next node (-1: the end).
+        self.edges = bytearray()
 
     def __missing__(self, unit: str) -> int:
-        size = len(unit)
-        nodes, sums = [-1] * (size + 1), [0.0] * (size + 1)
-        for i in range(size - 1, -1, -1):
-            ending = unit[i:] if size - i <= self.SHARED_LETTERS else None
-            node = self.endings.get(ending) if ending else None
-            if node is None:
-                node = self._add_node(unit, i, nodes, sums)
-                if ending:
-                    self.endings[ending] = node
-            nodes[i], sums[i] = node, self.whole[node]
-        self[unit] = nodes[0]
-        return nodes[0]
-
-    def _add_node(self, unit: str, i: int, nodes: list[int], sums: list[float]) -> int:
-        """The node of ``unit`` from letter ``i`` on, given those of all later letters."""
-        pieces, starts, byte = self.vocabulary.pieces, self.vocabulary.starts, self.vocabulary.bytes
-        node, base, found, raw = len(self.whole), sums[i + 1], [], b""
-        for end in range(i + 1, len(unit) + 1):
-            part = unit[i:end]
-            known = pieces.get(part)
-            if known:
-                found.append((math.exp(known[1] + sums[end] - base), known[0], nodes[end], known[1]))
-            elif part not in starts:
-                break
-        if unit[i] not in pieces:
-            raw = unit[i].encode("utf-8", "surrogatepass")
-            log = self.vocabulary.byte_log * len(raw)
-            found.append((math.exp(log), byte[raw[0]], node + 1 if len(raw) > 1 else nodes[i + 1], log))
-        if len(found) > 1:
-            found.sort(reverse=True)
-        weights, ids, goals, logs = zip(*found)
-        total = sum(weights)
-        self.chance.extend([w / total for w in accumulate(weights)])
-        self.chance[-1] = 1.0
-        self.piece.extend(ids)
-        self.next.extend(goals)
-        self.log.extend(logs)
-        self.first.append(len(self.chance))
-        self.whole.append(base + math.log(total))
+        self.waiting.append(unit)
+        number = self[unit] = len(self)
+        return number
+
+    def read(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The numbers of the units of each text; null and empty texts have none."""
+        if len(self) > self.MOST:
+            self.forget()
+        units = [np.fromiter(map(self.__getitem__, UNIT.findall(" " + t)), np.int64) if t else np.empty(0, np.int64) for t in texts]
+        for at in range(0, len(self.waiting), self.BUILT_AT_ONCE):
+            self._build(self.waiting[at:at + self.BUILT_AT_ONCE])
+        self.waiting = []
+        return units
+
+    def _pieces(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(from, to, piece, log-probability) of all pieces found in ``letters``, by their first letter."""
+        vocabulary, found = self.vocabulary, []
+        start = end = np.arange(len(letters))
+        state = np.zeros(len(letters), np.int64)
+        while len(start):
+            step = state << LETTER_BITS | letters[end]
+            spot = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            known = np.flatnonzero(vocabulary.steps[spot] == step)
+            start, end, state = start[known], end[known] + 1, vocabulary.step_to[spot[known]]
+            whole = np.flatnonzero(vocabulary.piece_at[state] >= 0)
+            found.append((start[whole], end[whole], vocabulary.piece_at[state[whole]], vocabulary.log_at[state[whole]]))
+        # A letter that is no piece becomes bytes; this edge has the first of them.
+        odd = np.ones(len(letters), bool)
+        odd[found[0][0]] = False
+        odd = np.flatnonzero(odd & (letters != UNIT_END))
+        size = 1 + (letters[odd] >= 0x80) + (letters[odd] >= 0x800) + (letters[odd] >= 0x10000)
+        found.append((odd, odd + 1, np.full(len(odd), -1, np.int32), vocabulary.byte_log * size))
+        start, end, piece, log = map(np.concatenate, zip(*found))
+        order = np.argsort(start, kind="stable")
+        return start[order], end[order], piece[order], log[order]
+
+    def _build(self, units: list[str]) -> None:
+        """Add the lattices of ``units``, with a node per letter."""
+        sizes = np.fromiter(map(len, units), np.int64, len(units)) + 1
+        last = np.cumsum(sizes) - 1
+        letters = np.frombuffer(("\0".join(units) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        letters[last] = UNIT_END
+        start, end, piece, log = self._pieces(letters)
+        # Sums over all segmentations of what is left, from the last letters of all units to the first.
+        left = (np.repeat(last, sizes) - np.arange(len(letters))).astype(np.uint8)
+        order = np.argsort(left[start], kind="stable")
+        sums, weight = np.zeros(len(letters)), np.empty(len(start))
+        for edges in np.split(order, np.cumsum(np.bincount(left[start]))[:-1]):
+            if len(edges):
+                at = start[edges]
+                weight[edges] = own = np.exp(log[edges] + sums[end[edges]] - sums[at + 1])
+                heads = np.flatnonzero(np.diff(at, prepend=-1))
+                at = at[heads]
+                sums[at] = sums[at + 1] + np.log(np.add.reduceat(own, heads))
+
+        counts = np.bincount(start, minlength=len(letters))
+        after = np.cumsum(counts)
+        first = after - counts
+        share = weight / np.add.reduceat(weight, first[counts > 0]).repeat(counts[counts > 0])
+        # One sorting key: no share is as small as exp(-1000).
+        order = np.argsort(1000.0 * start - np.log(np.maximum(share, 1e-300)))
+        end, piece, log, chance = end[order], piece[order], log[order], weight[order]
+        for rank in range(1, counts.max()):
+            more = first[counts > rank] + rank
+            chance[more] += chance[more - 1]
+        chance /= chance[after[start] - 1]
+        known = len(self.edges) // EDGE.itemsize
+        goal = np.where(letters[end] == UNIT_END, -1, known + first[end])
         # The other bytes of a character follow as nodes with one edge each.
-        for j in range(1, len(raw)):
-            self.chance.append(1.0)
-            self.piece.append(byte[raw[j]])
-            self.next.append(node + j + 1 if j + 1 < len(raw) else nodes[i + 1])
-            self.log.append(0.0)
-            self.first.append(len(self.chance))
-            self.whole.append(0.0)
-        return node
-
-    def walk(self, roots: np.ndarray, rng: np.random.Generator) -> tuple[list[np.ndarray], np.ndarray]:
-        """One random segmentation per root: pieces by step (-1 after the end) and its log-probability."""
-        if not len(roots):
-            return [], np.zeros(0)
-        chance, piece, first = np.frombuffer(self.chance), np.frombuffer(self.piece, np.int32), np.frombuffer(self.first, np.int64)
-        after, logs = np.frombuffer(self.next, np.int64), np.frombuffer(self.log)
-        at, total, steps = np.arange(len(roots)), -np.frombuffer(self.whole)[roots], []
-        node = roots
+        odd = np.flatnonzero(piece < 0)
+        characters = [chr(c).encode("utf-8", "surrogatepass") for c in letters[start[odd]].tolist()]
+        raw = self.vocabulary.byte_ids[np.frombuffer(b"".join(characters), np.uint8)]
+        lengths = np.fromiter(map(len, characters), np.int64, len(characters))
+        heads = np.cumsum(lengths) - lengths
+        chain = known + len(start) + np.arange(len(raw)) - np.repeat(np.arange(len(odd)), lengths)
+        chain[heads + lengths - 1] = goal[odd]
+        piece[odd], goal[odd] = raw[heads], chain[heads]
+        raw, chain = np.delete(raw, heads), np.delete(chain, heads)
+
+        added = np.empty(len(start) + len(raw), EDGE)
+        for name, found, rest in (("chance", chance, 1.0), ("log", log, 0.0), ("piece", piece, raw), ("next", goal, chain)):
+            added[name][:len(start)], added[name][len(start):] = found, rest
+        self.edges += added.tobytes()
+        roots = last + 1 - sizes
+        self.first.frombytes((known + first[roots]).tobytes())
+        self.whole.frombytes(sums[roots].tobytes())
+
+    def walk(self, texts: list[np.ndarray], rngs: list[np.random.Generator]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """One random segmentation per text: its pieces, where those of each unit begin (and the last end), and log-probabilities by unit.
+
+        All texts take their steps together, and each draws from its own generator.
+        """
+        bounds = np.cumsum([0] + [len(units) for units in texts])
+        if not bounds[-1]:
+            return [(np.empty(0, np.int32), np.zeros(1, np.int64), np.zeros(0)) for _ in texts]
+        units, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), np.diff(bounds))
+        edges = np.frombuffer(self.edges, EDGE)
+        chance = edges["chance"]
+        at, edge, logs = np.arange(len(units)), np.frombuffer(self.first, np.int64)[units], -np.frombuffer(self.whole)[units]
+        steps, lengths = [], np.zeros(len(units), np.int64)
         while len(at):
-            edge, drawn = first[node], rng.random(len(node))
+            drawn = np.concatenate([rngs[i].random(n) for i, n in enumerate(np.bincount(owner[at]).tolist()) if n])
             missed = np.flatnonzero(chance[edge] <= drawn)
             while len(missed):
                 edge[missed] += 1
                 missed = missed[chance[edge[missed]] <= drawn[missed]]
-            taken = np.full(len(roots), -1, np.int32)
-            taken[at] = piece[edge]
-            steps.append(taken)
-            total[at] += logs[edge]
-            node = after[edge]
-            going = node >= 0
-            at, node = at[going], node[going]
-        return steps, total
-
-    def walk_apart(self, root: int, barred: list[np.ndarray], rng: np.random.Generator) -> tuple[np.ndarray, float]:
+            taken = edges.take(edge)
+            steps.append((at, taken["piece"]))
+            logs[at] += taken["log"]
+            lengths[at] += 1
+            going = np.flatnonzero(taken["next"] >= 0)
+            at, edge = at[going], taken["next"][going].astype(np.int64)
+        begins = np.append(0, np.cumsum(lengths))
+        pieces = np.empty(begins[-1], np.int32)
+        for step, (at, found) in enumerate(steps):
+            pieces[begins[at] + step] = found
+        return [(pieces[begins[a]:begins[b]], begins[a:b + 1] - begins[a], logs[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+
+    def walk_apart(self, unit: int, barred: list[np.ndarray], rng: np.random.Generator) -> tuple[np.ndarray, float]:
         """One random segmentation of a unit that is none of ``barred``, and its log-probability."""
-        def edges(node: int) -> range:
-            return range(self.first[node], self.first[node + 1])
-
-        def odds(edge: int, node: int) -> float:
-            return self.chance[edge] - (self.chance[edge - 1] if edge > self.first[node] else 0.0)
+        def choices(edge: int) -> list[tuple[float, float, int, int]]:
+            """(probability, log-probability, piece, next) of a node's edges."""
+            found, before = [], 0.0
+            while before < 1:
+                chance, log, piece, after = struct.unpack_from(EDGE_FIELDS, self.edges, edge * EDGE.itemsize)
+                found.append((chance - before, log, piece, after))
+                before, edge = chance, edge + 1
+            return found
 
         # Per barred path that agrees so far: its pieces, and the probability of its rest from each step on.
         paths = []
         for pieces in barred:
-            node, steps = root, []
+            edge, steps = self.first[unit], []
             for piece in pieces.tolist():
-                edge = next(e for e in edges(node) if self.piece[e] == piece)
-                steps.append(odds(edge, node))
-                node = self.next[edge]
+                odds, _, _, edge = next(c for c in choices(edge) if c[2] == piece)
+                steps.append(odds)
             paths.append((pieces.tolist(), np.cumprod(steps[::-1])[::-1].tolist()))
-        node, total, taken = root, -self.whole[root], []
-        while node >= 0:
-            open_edges, step = edges(node), len(taken)
-            left = [max(0.0, odds(e, node) - sum(rest[step] for pieces, rest in paths if pieces[step] == self.piece[e]))
-                    for e in open_edges]
-            edge = open_edges[min(bisect_right(np.cumsum(left).tolist(), rng.random() * sum(left)), len(left) - 1)]
-            taken.append(self.piece[edge])
-            total += self.log[edge]
-            node = self.next[edge]
-            paths = [p for p in paths if p[0][step] == taken[-1]]
+        edge, total, taken = self.first[unit], -self.whole[unit], []
+        while edge >= 0:
+            found, step = choices(edge), len(taken)
+            left = list(accumulate(max(0.0, odds - sum(rest[step] for pieces, rest in paths if pieces[step] == piece))
+                                   for odds, _, piece, _ in found))
+            _, log, piece, edge = found[min(bisect_right(left, rng.random() * left[-1]), len(left) - 1)]
+            taken.append(piece)
+            total += log
+            paths = [p for p in paths if p[0][step] == piece]
         return np.array(taken, np.int32), total
 
 
-def _rows(steps: list[np.ndarray], width: int) -> np.ndarray:
-    found = np.full((len(steps[0]), width), -1, np.int32)
-    found[:, :len(steps)] = np.column_stack(steps)
-    return found
-
-
-def draw_segmentations(lattices: Lattices, text: str | None, key: int, k: int) -> tuple[list, list, list]:
-    """(ids, log-probabilities, log inclusion probabilities) of up to ``k`` distinct segmentations, best draw first."""
-    if not text:
-        return [np.empty(0, np.int32)], [0.0], [0.0]
-    if len(lattices) > lattices.MOST:
-        lattices.forget()
-    rng = np.random.default_rng(key % (1 << 63))
-    roots = np.fromiter(map(lattices.__getitem__, UNIT.findall(" " + text)), np.int64)
-    found: list[tuple[np.ndarray, np.ndarray, float]] = []
-    # A set of segmentations: those like sample ``parent`` before unit ``at``, and not in ``barred`` there.
-    frontier: list[tuple] = []
-
-    def split(sample: int, start: int, barred: list) -> None:
-        """Queue what ``sample`` leaves of its set: per unit from ``start``, all that differ there first."""
-        rows, logs, value = found[sample]
+class Draws:
+    """The segmentations drawn for one text, and the sets in which the next one may be."""
+
+    def __init__(self, units: np.ndarray, key: int, k: int):
+        self.units, self.k, self.rng = units, k, np.random.default_rng(key % (1 << 63))
+        # Per sample: pieces, where those of each unit begin, log-probabilities by unit, perturbed value.
+        self.found: list[tuple[np.ndarray, np.ndarray, np.ndarray, float]] = []
+        # A set of segmentations: those like sample ``parent`` before unit ``at``, and not in ``barred`` there.
+        self.frontier: list[tuple] = []
+
+    def start(self, pieces: np.ndarray, begins: np.ndarray, logs: np.ndarray) -> None:
+        self.found.append((pieces, begins, logs, -math.log(-math.log(self.rng.random()))))
+        self._split(0, [])
+
+    def follow(self, lattices: Lattices) -> np.ndarray:
+        """Take the best set and draw the unit where it differs; the units after that one are still to be drawn."""
+        self.taken = _, _, at, barred = heapq.heappop(self.frontier)
+        self.other = lattices.walk_apart(int(self.units[at]), [b for b, _ in barred], self.rng)
+        return self.units[at + 1:]
+
+    def finish(self, rest: np.ndarray, rest_begins: np.ndarray, rest_logs: np.ndarray) -> None:
+        """Add the sample of the set taken last, given what was drawn for its last units."""
+        value, parent, at, barred = self.taken
+        pieces, begins, logs, _ = self.found[parent]
+        other, log = self.other
+        self.found.append((np.concatenate([pieces[:begins[at]], other, rest]),
+                           np.concatenate([begins[:at + 1], begins[at] + len(other) + rest_begins]),
+                           np.concatenate([logs[:at], [log], rest_logs]), -value))
+        self._split(at, barred)
+
+    def _split(self, start: int, barred: list) -> None:
+        """Queue what the last sample leaves of its set: per unit from ``start``, all that differ there first."""
+        pieces, begins, logs, value = self.found[-1]
         before = np.cumsum(logs) - logs
         own = np.exp(logs[start:])
         own[0] += sum(p for _, p in barred)
@@ -224,36 +309,43 @@ def draw_segmentations(lattices: Lattices, text: str | None, key: int, k: int) -
             return
         # The largest Gumbel value of each set, none above the sample's own.
         size = before[start + places] + np.log(mass[places])
-        top = size - np.log(-np.log(rng.random(len(places))) + np.exp(np.minimum(size - value, 700)))
+        top = size - np.log(-np.log(self.rng.random(len(places))) + np.exp(np.minimum(size - value, 700)))
         # No more sets than samples still wanted can win.
-        best = np.argsort(-top)[:k + 1 - len(found)]
+        best = np.argsort(-top)[:self.k + 1 - len(self.found)]
         for value_at, i in zip(top[best].tolist(), places[best].tolist()):
             at = start + i
-            gone = (barred if i == 0 else []) + [(rows[at], float(np.exp(logs[at])))]
-            heapq.heappush(frontier, (-value_at, sample, at, gone))
-
-    steps, logs = lattices.walk(roots, rng)
-    found.append((_rows(steps, len(steps)), logs, -math.log(-math.log(rng.random()))))
-    split(0, 0, [])
-    while frontier and len(found) < k:
-        value, parent, at, barred = heapq.heappop(frontier)
-        rows, logs, _ = found[parent]
-        unit, one = lattices.walk_apart(int(roots[at]), [b[b >= 0] for b, _ in barred], rng)
-        rest, rest_logs = lattices.walk(roots[at + 1:], rng)
-        width = max(rows.shape[1], len(unit), len(rest))
-        new = np.full((len(roots), width), -1, np.int32)
-        new[:at, :rows.shape[1]] = rows[:at]
-        new[at, :len(unit)] = unit
-        if rest:
-            new[at + 1:] = _rows(rest, width)
-        found.append((new, np.concatenate([logs[:at], [one], rest_logs]), -value))
-        split(len(found) - 1, at, barred)
+            gone = (barred if i == 0 else []) + [(pieces[begins[at]:begins[at + 1]], float(np.exp(logs[at])))]
+            heapq.heappush(self.frontier, (-value_at, len(self.found) - 1, at, gone))
+
+    def result(self) -> tuple[list, list, list]:
+        """(ids, log-probabilities, log inclusion probabilities), best draw first."""
+        if not self.found:
+            return [np.empty(0, np.int32)], [0.0], [0.0]
         # The first value that lost is the bar that the samples had to clear.
-    bar = -frontier[0][0] if frontier else -math.inf
-    totals = [float(logs.sum()) for _, logs, _ in found]
-    odds = [t - bar for t in totals]
-    included = [0.0 if o > 30 else (o if o < -30 else math.log(-math.expm1(-math.exp(o)))) for o in odds]
-    return [rows[rows >= 0] for rows, _, _ in found], totals, included
+        bar = -self.frontier[0][0] if self.frontier else -math.inf
+        totals = [float(logs.sum()) for _, _, logs, _ in self.found]
+        odds = [t - bar for t in totals]
+        included = [0.0 if o > 30 else (o if o < -30 else math.log(-math.expm1(-math.exp(o)))) for o in odds]
+        return [pieces for pieces, _, _, _ in self.found], totals, included
+
+
+def draw_segmentations(lattices: Lattices, texts: Iterable[str | None], keys: Iterable[int], k: int) -> list[tuple[list, list, list]]:
+    """Per text (ids, log-probabilities, log inclusion probabilities) of up to ``k`` distinct segmentations, best draw first."""
+    draws = [Draws(units, key, k) for units, key in zip(lattices.read(texts), keys)]
+    going = [d for d in draws if len(d.units)]
+    for one, drawn in zip(going, lattices.walk([d.units for d in going], [d.rng for d in going])):
+        one.start(*drawn)
+    for _ in range(k - 1):
+        going = [d for d in going if d.frontier]
+        for one, drawn in zip(going, lattices.walk([d.follow(lattices) for d in going], [d.rng for d in going])):
+            one.finish(*drawn)
+    return [d.result() for d in draws]
+
+
+def _lists(parts: list, values: pa.Array | None = None) -> pa.ListArray:
+    """One list per part: its own numbers, or as many of ``values``."""
+    ends = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts)) if values is None else values)
 
 
 def encode_samples(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
@@ -267,20 +359,24 @@ def encode_samples(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
     # The vocabulary has a fixed size.
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         lattices = Lattices(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch[at:at + 256]
-                found = [draw_segmentations(lattices, t, s, k) for t, s in zip(part[text], part["__seed"])]
-                whole = [all(vocabulary.decode(ids.tolist()) == (t or "") for ids in f[0]) for f, t in zip(found, part[text])]
-                yield part[own].assign(samples=[f[0] for f in found], log_probs=[f[1] for f in found],
-                                       log_inclusion=[f[2] for f in found], restored=whole)
+            for at in range(0, len(batch), 128):
+                part = batch.slice(at, 128)
+                *kept, texts, seeds = part.columns
+                texts = texts.to_pylist()
+                found = draw_segmentations(lattices, texts, seeds.to_pylist(), k)
+                spelled = [(" " + t).encode("utf-8", "surrogatepass") if t else b"" for t in texts]
+                whole = [all(vocabulary.spell(ids) == t for ids in f[0]) for f, t in zip(found, spelled)]
+                samples = _lists([f[0] for f in found], _lists([ids for f in found for ids in f[0]]))
+                yield pa.RecordBatch.from_arrays([*kept, samples, *(_lists([np.array(f[i]) for f in found]) for i in (1, 2)), pa.array(whole)],
+                                                 [*own, "samples", "log_probs", "log_inclusion", "restored"])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in own),
                         "samples array<array<int>>, log_probs array<double>, log_inclusion array<double>, restored boolean"])
-    return docs.withColumn("__seed", F.xxhash64(F.lit(seed), key)).select(*own, text, "__seed").mapInPandas(encode, schema)
+    return docs.withColumn("__seed", F.xxhash64(F.lit(seed), key)).select(*own, text, "__seed").mapInArrow(encode, schema)
 
 
 def vocabulary_file(name: str = "piece_bpe_32k.model") -> str:

@@ -335,6 +335,32 @@ def test_pieces_are_distinct_and_decode(docs, texts, tokenizers):
         assert all(vocabulary.decode(list(s)) == (text or "") for s in samples)
 
 
+def test_lattices_are_built_together_and_hold_every_segmentation(texts, tokenizers, monkeypatch):
+    vocabulary = pieces.Vocabulary(pieces.vocabulary_file())
+    texts = texts + ["\u65e5\u672c \U0001f600\U0001f600 x\0\u2581y", "***** 12345"]
+    built, build = [], pieces.Lattices._build
+    monkeypatch.setattr(pieces.Lattices, "_build", lambda self, units: (built.append(len(units)), build(self, units)))
+    lattices = pieces.Lattices(vocabulary)
+    together = pieces.draw_segmentations(lattices, texts, range(len(texts)), 3)
+    assert built == [len(lattices)]
+
+    def whole(unit: str) -> float:
+        """The sum over all segmentations, from the last letter to the first."""
+        sums = [1.0]
+        for i in range(len(unit) - 1, -1, -1):
+            parts = {n: vocabulary.pieces.get(unit[i:i + n]) for n in range(1, len(unit) - i + 1)}
+            spelled = 0 if parts[1] else np.exp(vocabulary.byte_log * len(unit[i].encode())) * sums[-1]
+            sums.append(spelled + sum(np.exp(p[1]) * sums[-n] for n, p in parts.items() if p))
+        return sums[-1]
+
+    short = [u for u in lattices if len(u) < 20]
+    assert [lattices.whole[lattices[u]] for u in short] == pytest.approx([np.log(whole(u)) for u in short])
+    # A text's samples don't depend on the texts beside it.
+    for i, text in enumerate(texts):
+        alone = pieces.draw_segmentations(pieces.Lattices(vocabulary), [text], [i], 3)[0]
+        assert [s.tolist() for s in alone[0]] == [s.tolist() for s in together[i][0]] and alone[1:] == together[i][1:]
+
+
 def test_scores_and_word_baseline(docs, texts, tokenizers):
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(scoring.read_ranks(scoring.vocabulary_file()))
