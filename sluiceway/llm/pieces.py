@@ -101,7 +101,7 @@ class Lattices(dict):
     """
 
     MOST = 3 << 17
-    BUILT_AT_ONCE = 1 << 13
+    BUILT_AT_ONCE = 1 << 12
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -176,9 +176,9 @@ class Lattices(dict):
         counts = np.bincount(start, minlength=len(letters))
         after = np.cumsum(counts)
         first = after - counts
-        share = weight / np.add.reduceat(weight, first[counts > 0]).repeat(counts[counts > 0])
-        # One sorting key: no share is as small as exp(-1000).
-        order = np.argsort(1000.0 * start - np.log(np.maximum(share, 1e-300)))
+        order = np.argsort(-weight, kind="stable")
+        # Small numbers sort faster.
+        order = order[np.argsort(start[order].astype(np.min_scalar_type(len(letters))), kind="stable")]
         end, piece, log, chance = end[order], piece[order], log[order], weight[order]
         for rank in range(1, counts.max()):
             more = first[counts > rank] + rank
