user_running_totals_stream: fold each user's rows with plain arrays

Symptom: nearly all CPU time of the stream goes to Python, which handles each user of a micro-batch in one call.
Evidence: over 2,427,810 rows (0.04 GB), 8,244 Python, 588 JVM and 18 GC seconds per input GB; a call took 1.2 ms in pandas for 20 rows, and all columns of the table were shuffled and converted for it.
Fix: only the key, order and value columns go to the stateful step, and the totals are computed with NumPy arrays instead of a chain of pandas operations.
Effect: at 1 GB of input CPU 2525 -> 1973 s, shuffle 1.15 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.58 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 138 MB; at 6 GB of input CPU 13503 -> 6353 s, shuffle 6.91 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 9.48 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 3247 -> 1662 s, shuffle 1.18 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.60 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +26,25 @@ def running_totals_stream(stream: DataFrame, key: str, order: str, value: str) -
     """Per key, after every row: the number of rows and the sum of non-null values so far.
 
     Output: ``order``, ``key``, events, amount (0.0 before any value).  The state
-    is one (count, sum) pair per key.
+    is one (count, sum) pair per key.  Only the three columns used are shuffled and
+    handed to Python, and most keys have few rows in a batch, so a key is folded with
+    plain arrays: each pandas operation costs more than its rows do.
     """
     ship_package(stream.sparkSession)
     keep_state_on_disk(stream.sparkSession)
     out_schema = f"{order} long, {key} string, events long, amount double"
 
     def fold(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        parts = [(rows[order].astype("int64").to_numpy(), rows[value].to_numpy()) for rows in batches]
+        orders, values = (np.concatenate(column) for column in zip(*parts))
+        by = np.argsort(orders, kind="stable")
         events, amount = state.get if state.exists else (0, 0.0)
-        counts = events + pd.Series(range(1, len(rows) + 1), index=rows.index)
-        sums = amount + rows[value].fillna(0.0).cumsum()
-        state.update((int(counts.iloc[-1]), float(sums.iloc[-1])))
-        yield pd.DataFrame({order: rows[order].astype("int64").values, key: keys[0],
-                            "events": counts.values, "amount": sums.values})
+        counts = np.arange(events + 1, events + len(by) + 1)
+        sums = amount + np.cumsum(np.where(np.isnan(values), 0.0, values)[by])
+        state.update((int(counts[-1]), float(sums[-1])))
+        yield pd.DataFrame({order: orders[by], key: keys[0], "events": counts, "amount": sums})
 
-    return stream.groupBy(key).applyInPandasWithState(
+    return stream.select(key, order, value).groupBy(key).applyInPandasWithState(
         fold, out_schema, "events long, amount double", "append", GroupStateTimeout.NoTimeout)
 
 

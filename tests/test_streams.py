@@ -7,6 +7,7 @@ which the file source reads as separate micro-batches.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -69,6 +70,29 @@ def test_running_totals_stream_equals_batch(spark):
     ]
 
 
+def test_running_totals_take_only_their_columns_and_keep_odd_rows(spark, tmp_path):
+    schema = "seq bigint, page string, user_id string, amount double, ts_ms bigint"
+    rounds = [[(3, "a", "u1", float("nan"), 1), (1, "b", "u1", 2.5, 2), (2, None, None, 1.0, 3), (2, None, None, 1.0, 3), (4, "c", "u1", None, 4)],
+              [(5, "a", None, None, 5), (7, "b", "u1", 0.25, 6), (6, "c", "u1", -1.0, 7)]]
+    table, name = str(tmp_path / "rows"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")  # a user's rows come in several pieces
+    try:
+        for rows in rounds:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table)
+            totals = running_totals_stream(spark.readStream.schema(schema).parquet(table), "user_id", "seq", "amount")
+            run_available(totals.writeStream.outputMode("append").format("parquet").option("path", str(tmp_path / "out"))
+                          .option("checkpointLocation", str(tmp_path / "checkpoint")))
+    finally:
+        spark.conf.set(name, before)
+    got = [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert sorted(got, key=lambda r: (r[1] or "", r[2])) == [
+        (2, None, 1, 1.0), (2, None, 2, 2.0), (5, None, 3, 2.0),
+        (1, "u1", 1, 2.5), (3, "u1", 2, 2.5), (4, "u1", 3, 2.5), (6, "u1", 4, 1.5), (7, "u1", 5, 1.75)]
+    plan = totals._jdf.queryExecution().analyzed().toString()
+    assert "fold(user_id, seq, amount)" in re.sub(r"#\d+L?", "", plan)
+
+
 def test_time_windows_on_a_stream(spark):
     from sluiceway.operators.windows import time_windows
     root = tempfile.mkdtemp(prefix="run-windows-")
