@@ -60,20 +60,26 @@ def track_carts(stream: DataFrame, root: str, checkpoint: str, open_ms: int = OP
         late = F.col("ts_ms") <= before - settled_ms
         near = rows.where(~late)
         if held is not None:
-            near = near.unionByName(held).dropDuplicates(["seq"])
-        # Rows further apart than a cart stays open never meet in one.
-        chained = assign_sessions(near, ["user_id"], "ts_ms", open_ms).persist()
-        done = (chained.groupBy("user_id", "session_start").agg(F.max("session_reach").alias("reach"))
-                .where(F.col("reach") <= now - settled_ms).select("user_id", "session_start"))
-        chain = ["user_id", "session_start"]
+            near = near.unionByName(held).dropDuplicates(["seq"]).persist()
+        # A chain of rows no further apart than a cart stays open holds whole carts.  It is settled once
+        # it ends by this time, so each user has one chain at most that goes on beyond it.
+        settled = now - settled_ms
+        old = near.where(F.col("ts_ms") <= settled)
+        unsettled = (assign_sessions(old, ["user_id"], "ts_ms", open_ms).where(F.col("session_reach") > settled)
+                     .groupBy("user_id").agg(F.min("session_start").alias("open_from"))).persist()
+        # Carts cut off at that time belong to such a chain, and go with it.
+        carts = unpaid_carts(old.where(F.col("user_id").isNotNull() & (F.col("ts_ms") + open_ms <= settled)), open_ms)
+        kept = F.col("user_id").isNull() | (F.col("ts_ms") > settled) | (F.col("ts_ms") >= F.col("open_from"))
         try:
             outputs.write(spark, batch_id, {
                 "rows": rows, "late": rows.where(late).select("user_id").distinct(),
-                "held": chained.join(done, chain, "left_anti").select("seq", "user_id", "ts_ms", "action"),
-                "settled": unpaid_carts(chained.join(done, chain, "left_semi").select("seq", "user_id", "ts_ms", "action"), open_ms),
+                "held": near.join(unsettled, "user_id", "left").where(kept).select("seq", "user_id", "ts_ms", "action"),
+                "settled": (carts.join(unsettled, "user_id", "left").where(F.col("open_from").isNull() | (F.col("opened_ms") < F.col("open_from")))
+                            .drop("open_from")),
                 "mark": spark.createDataFrame([(now,)], "mark bigint")})
         finally:
-            chained.unpersist()
+            unsettled.unpersist()
+            near.unpersist()
             rows.unpersist()
 
     run_available(foreach_batch(stream, step, checkpoint, mode="append"))

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from sluiceway.operators.sequences import assign_sessions
 from sluiceway.plans.search import count_words, look_up, write_index
+from sluiceway.streaming import carts
 from sluiceway.streaming.carts import read_unpaid_carts, track_carts
 
 SCHEMA = "seq bigint, user_id string, ts_ms bigint, action string"
@@ -44,6 +46,26 @@ def test_carts_do_not_depend_on_arrival(spark, tmp_path, settled_ms):
     assert got == plain_carts(rows, 30)
 
 
+def test_rows_are_chained_only_when_their_carts_can_be_settled(spark, tmp_path, monkeypatch):
+    chained = []
+
+    def counted(rows, *args):
+        chained.append(rows.count())
+        return assign_sessions(rows, *args)
+
+    monkeypatch.setattr(carts, "assign_sessions", counted)
+    rounds = [[(1, "a", 0, "cart"), (2, None, 5, "cart"), (2, None, 5, "cart"), (3, "b", 10, None)],
+              [(4, "a", 20, "cart"), (5, None, 8, "cart"), (6, "b", 90, "cart")],
+              [(1, "a", 0, "cart"), (7, "a", 1000, "pay"), (8, "b", 1000, "cart")]]
+    for low in range(3):
+        spark.createDataFrame(rounds[low], SCHEMA).write.mode("append").parquet(str(tmp_path / "feed"))
+        track_carts(spark.readStream.schema(SCHEMA).parquet(str(tmp_path / "feed")), str(tmp_path / "out"), str(tmp_path / "checkpoint"), 30, 200)
+    # Held rows wait until the newest row has left them behind.
+    assert chained == [0, 0, 5]
+    got = [tuple(r) for r in read_unpaid_carts(spark, str(tmp_path / "out"), 30).collect()]
+    assert sorted(got, key=str) == [("a", 0, 20, 2), ("b", 1000, 1000, 1), ("b", 90, 90, 1), (None, 5, 8, 2)]
+
+
 def test_a_lookup_reads_one_folder(spark, tmp_path):
     docs = spark.createDataFrame([(1, "Sun sun, moon"), (2, None), (3, ""), (4, "sun été 42")], "doc_id bigint, text string")
     write_index(docs, str(tmp_path / "index"), shards=8)
