@@ -11,6 +11,8 @@ from sluiceway.sources.tables import read_table
 # Letters, combining marks and digits of any script.
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SHARDS = 64
+# Bytes of text whose words one task counts.  Its table of counts takes some 20 times as much memory.
+TASK_TEXT = 8 << 20
 ENTRY = "word string, doc_id bigint, occurrences bigint, weight double"
 
 
@@ -18,9 +20,12 @@ def _shard(word: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(shards)).cast("int")
 
 
-def count_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(word, doc_id, occurrences).  Texts are dealt by document, so that words are counted where they are cut."""
-    dealt = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).repartition("doc_id")
+def count_words(docs: DataFrame, key: str = "doc_id", text: str = "text", tasks: int | None = None) -> DataFrame:
+    """(word, doc_id, occurrences).  Texts are dealt by document, so that words are counted where they are cut.
+
+    Without a number of ``tasks``, adaptive execution sets it by the size of the compressed texts.
+    """
+    dealt = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).repartition(*([tasks] if tasks else []), "doc_id")
     words = dealt.select("doc_id", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
     return words.groupBy("word", "doc_id").agg(F.count("*").alias("occurrences"))
 
@@ -32,9 +37,10 @@ def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
     folder and skips all row groups but those of its word.  A large folder is spread over
     several files.  Null and empty texts count as documents without words.
     """
-    total = docs.count()
+    total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_TEXT))
     # Stored, so that both sides of the join are plain shuffles, which adaptive execution can split at frequent words.
-    held = reliable_checkpoint(count_words(docs, key, text))
+    held = reliable_checkpoint(count_words(docs, key, text, tasks))
     spread = reliable_checkpoint(held.groupBy("word").agg(F.count("*").alias("documents")))
     weight = F.col("occurrences") * F.log(F.lit(float(total)) / F.col("documents"))
     entries = held.join(spread, "word").select("word", "doc_id", "occurrences", weight.alias("weight"), _shard(F.col("word"), shards).alias("shard"))

@@ -7,7 +7,9 @@ import random
 import pytest
 
 from sluiceway.operators.sequences import assign_sessions
+from sluiceway.plans import search
 from sluiceway.plans.search import count_words, look_up, write_index
+from sluiceway.session import reliable_checkpoint
 from sluiceway.streaming import carts
 from sluiceway.streaming.carts import read_unpaid_carts, track_carts
 
@@ -83,3 +85,20 @@ def test_words_are_counted_where_they_are_cut(spark):
     plan = count_words(docs)._jdf.queryExecution().executedPlan().toString()
     # Whole texts are shuffled once, before they are cut; single words never are.
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_words_of_more_text_are_counted_in_more_tasks(spark, tmp_path, monkeypatch):
+    held = []
+
+    def kept(frame):
+        held.append(frame)
+        return reliable_checkpoint(frame)
+
+    monkeypatch.setattr(search, "reliable_checkpoint", kept)
+    monkeypatch.setattr(search, "TASK_TEXT", 10)
+    docs = spark.createDataFrame([(n, "sun moon sun") for n in range(20)] + [(3, "sun"), (20, None), (21, "")], "doc_id bigint, text string")
+    write_index(docs, str(tmp_path / "index"), shards=2)
+    assert held[0].rdd.getNumPartitions() == 25  # 243 bytes
+    found = look_up(spark, str(tmp_path / "index"), "sun", shards=2).collect()
+    assert sorted((r["doc_id"], r["occurrences"]) for r in found) == [(n, 3 if n == 3 else 2) for n in range(20)]
+    write_index(docs.where("doc_id > 19"), str(tmp_path / "empty"), shards=2)
